@@ -56,17 +56,17 @@ def current_state(changes: DataFrame, key: str, image_fields: Sequence[str], ord
 
 
 def merge_changes(current: DataFrame, changes: DataFrame, key: str, image_fields: Sequence[str],
-                  order: str = "offset") -> DataFrame:
+                  order: str = "offset", table_key: str = "id") -> DataFrame:
     """Merge a batch of changes into a keyed table: insert, update, delete.
 
-    ``current`` has the image fields and ``last_<order>``; ``changes`` is a
-    batch of raw changes. A key's newest change (by order) wins over the
+    ``current`` has the image fields (its key is ``table_key``) and
+    ``last_<order>``; ``changes`` is a batch of raw changes keyed by ``key``. A key's newest change (by order) wins over the
     table row when it is newer; replaying a batch gives the same table.
     """
     last_col = f"last_{order}"
     last = F.max_by(F.struct(F.col("op"), F.col("after").alias("_img"), F.col(order).alias("_o")), F.col(order))
     batch = changes.groupBy(key).agg(last.alias("_chg"))
-    cur = current.select(F.col(key).alias("_key"), F.struct(*image_fields).alias("_row"), F.col(last_col))
+    cur = current.select(F.col(table_key).alias("_key"), F.struct(*image_fields).alias("_row"), F.col(last_col))
     joined = cur.join(batch, cur["_key"] == batch[key], "full_outer")
     take_change = F.col("_chg").isNotNull() & (F.col(last_col).isNull() | (F.col("_chg._o") >= F.col(last_col)))
     merged = joined.select(
