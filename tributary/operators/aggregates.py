@@ -75,3 +75,19 @@ def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                               F.col(f"`{c}__stddev`").alias("stddev"), F.col(f"`{c}__min`").alias("min"),
                               F.col(f"`{c}__max`").alias("max")) for c in cols])
     return wide.select(F.inline(rows))
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """The number of rows, and whether there are any."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).withColumn("any_rows", F.col("rows") > 0)
+
+
+def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
+    """Exact distinct non-null values per key (batch; streams use an estimate)."""
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
+
+
+def reaggregate(counts: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
+    """Sum finer counts up to coarser keys. The counts must be a current state (one row per fine key),
+    not an update stream, or values are counted again."""
+    return counts.groupBy(*keys).agg(F.sum(col).alias(name or col))

@@ -1,0 +1,45 @@
+"""Python on the data path, batched through Arrow: for logic the built-in
+expressions cannot state. Each helper is the standard PySpark form; the
+functions passed in run on executors, one Arrow batch or group at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def vector_udf(fn: Callable[[pd.Series], pd.Series], return_type: str) -> Callable[..., Column]:
+    """A vectorized column function: a pandas Series in, a Series of the same length out."""
+    return F.pandas_udf(fn, return_type)
+
+
+def map_batches(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                schema: str) -> DataFrame:
+    """A function over each partition's batches; it may change the row count (a filter, an expansion)."""
+    return df.mapInPandas(fn, schema)
+
+
+def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: str) -> DataFrame:
+    """A function per group; every group must fit in one task's memory."""
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def map_cogroups(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                 fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """A function per pair of groups with equal keys from two frames."""
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+
+
+def sql_udf(spark: SparkSession, name: str, fn: Callable, return_type: str):
+    """Register a function so SQL text and expression strings can call it by name."""
+    return spark.udf.register(name, fn, return_type)
+
+
+def sql_view(spark: SparkSession, df: DataFrame, name: str, query: str) -> DataFrame:
+    """Run Spark SQL over a frame (batch or stream) registered under a name."""
+    df.createOrReplaceTempView(name)
+    return spark.sql(query)

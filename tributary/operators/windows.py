@@ -71,3 +71,14 @@ def latest_window(df: DataFrame, start: str = "start") -> DataFrame:
     """
     newest = df.agg(F.max(F.col(start)))
     return df.where(F.col(start) == newest.scalar())
+
+
+def retain_windows(table: DataFrame, retention: str, end: str = "end", event_time_max: Column | None = None) -> DataFrame:
+    """Keep windows whose end lies within ``retention`` of the newest event time in the table."""
+    newest = event_time_max if event_time_max is not None else table.agg(F.max(F.col(end))).scalar()
+    return table.where(F.col(end) > newest - F.expr(f"INTERVAL {retention}"))
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first k rows by ``order`` (include a unique key last for a stable answer)."""
+    return df.orderBy(*order).limit(k)

@@ -145,3 +145,46 @@ def to_record_frame(df: DataFrame, key: Column | None, value: Column, topic: Col
     if timestamp is not None:
         cols.append(timestamp.alias("timestamp"))
     return df.select(*cols)
+
+
+def stream_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """Unbounded read of a live topic; ``startingOffsets`` defaults to the latest offsets."""
+    return spark.readStream.format("kafka").options(**options).load().select(*RECORD_COLUMNS)
+
+
+def typed_stream(records: DataFrame, schema, key_col: str | None = None, ts_col: str | None = None,
+                 ts_format: str | None = None, charset: str = "UTF-8") -> DataFrame:
+    """Declare a typed stream over records: JSON value columns, the key column from the record key,
+    and ``event_time`` from a named value column (read with ``ts_format``) or else the record time.
+
+    The record's partition and offset are kept for arrival order.
+    """
+    from tributary.functions.json import decode_json
+
+    value = decode_json(decode_text("value", charset), schema)
+    cols = [value.alias("_v"), "partition", "offset", "timestamp"]
+    if key_col is not None:
+        cols.append(decode_text("key", charset).alias("_key"))
+    staged = records.select(*cols)
+    fields = [f.name for f in staged.schema["_v"].dataType.fields]
+    out = [F.col("_v").getField(f).alias(f) for f in fields if f != key_col]
+    if key_col is not None:
+        out.insert(0, F.col("_key").alias(key_col))
+    if ts_col is not None:
+        ts = F.col("_v").getField(ts_col)
+        event_time = F.try_to_timestamp(ts, F.lit(ts_format)) if ts_format else ts.cast("timestamp")
+    else:
+        event_time = F.col("timestamp")
+    return staged.select(*out, event_time.alias("event_time"), "partition", "offset")
+
+
+def assign_key(df: DataFrame, key: str | Column | None = None, constant: str | None = None,
+               random: bool = False) -> DataFrame:
+    """Add a record key: a column as text, a constant, or a random UUID per row."""
+    if random:
+        value = F.expr("uuid()")
+    elif constant is not None:
+        value = F.lit(constant)
+    else:
+        value = (F.col(key) if isinstance(key, str) else key).cast("string")
+    return df.withColumn("key", value.cast("binary"))
