@@ -1,0 +1,99 @@
+"""The Arrow-batched Python surface against the native operators, and file round trips."""
+
+import os
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from conftest import same_rows
+from tributary.operators.asof import asof_join
+from tributary.operators.udfs import map_batches, map_cogroups, map_groups, sql_udf, sql_view, vector_udf
+from tributary.operators.windows import demean
+from tributary.sinks.files import csv_export, orc_roundtrip, write_documents, write_lines
+from tributary.sinks.jdbc import derby_url, read_table, write_table, DERBY_DRIVER
+from tributary.sources.files import csv_scan
+from tributary.sources.records import assign_key, typed_stream
+
+FRUIT = [("red", "banana", 1, 10), ("blue", "banana", 2, 20), ("red", "carrot", 3, 30), ("blue", "grape", 4, 40),
+         ("red", "carrot", 5, 50), ("black", "carrot", 6, 60), ("red", "banana", 7, 70), ("red", "grape", 8, 80)]
+
+
+def test_vector_udf_adds_one(spark):
+    plus_one = vector_udf(lambda s: s + 1, "long")
+    df = spark.range(5).select(plus_one("id").alias("x"))
+    assert [r.x for r in df.collect()] == [1, 2, 3, 4, 5]
+
+
+def test_map_batches_filters(spark):
+    df = spark.createDataFrame(FRUIT, "color string, fruit string, v1 long, v2 long")
+    out = map_batches(df, lambda it: (b[b.v1 > 4] for b in it), df.schema.simpleString())
+    assert sorted(r.v1 for r in out.collect()) == [5, 6, 7, 8]
+
+
+def test_map_groups_equals_native_demean(spark):
+    df = spark.createDataFrame(FRUIT, "color string, fruit string, v1 long, v2 long")
+
+    def subtract_mean(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.assign(d=pdf.v1 - pdf.v1.mean())[["color", "v1", "d"]]
+
+    python = map_groups(df, ["color"], subtract_mean, "color string, v1 long, d double")
+    native = demean(df, ["color"], "v1", "d").select("color", "v1", "d")
+    same_rows(python.collect(), native.collect())
+
+
+def test_map_cogroups_equals_native_asof(spark):
+    left = spark.createDataFrame([(20000101, 1, 1.0), (20000101, 2, 2.0), (20000102, 1, 3.0), (20000102, 2, 4.0)],
+                                 "time int, id int, v1 double")
+    right = spark.createDataFrame([(20000101, 1, "x"), (20000101, 2, "y")], "time int, id int, v2 string")
+
+    def merge(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        return pd.merge_asof(lp.sort_values("time"), rp.sort_values("time"), on="time", by="id")
+
+    python = map_cogroups(left, right, ["id"], merge, "time int, id int, v1 double, v2 string")
+    native = asof_join(left, right.withColumnRenamed("time", "rtime"), on="time", right_on="rtime", by=["id"],
+                       right_cols=["v2"])
+    same_rows(python.collect(), native.collect())
+
+
+def test_sql_udf_and_view(spark):
+    sql_udf(spark, "add_one", lambda x: x + 1, "long")
+    df = spark.range(3)
+    assert [r.y for r in df.selectExpr("add_one(id) AS y").collect()] == [1, 2, 3]
+    out = sql_view(spark, df, "numbers", "SELECT count(*) AS n FROM numbers WHERE id > 0")
+    assert out.first().n == 2
+
+
+def test_csv_round_trip_and_orc(spark, tmp_path):
+    df = spark.createDataFrame(FRUIT, "color string, fruit string, v1 long, v2 long")
+    csv_export(df, str(tmp_path / "csv"), single_file=True)
+    assert len([f for f in os.listdir(tmp_path / "csv") if f.endswith(".csv")]) == 1
+    back = csv_scan(spark, str(tmp_path / "csv"), "color string, fruit string, v1 long, v2 long")
+    same_rows(back.collect(), df.collect())
+    same_rows(orc_roundtrip(df, str(tmp_path / "orc")).collect(), df.collect())
+
+
+def test_documents_and_lines_written(spark, tmp_path):
+    docs = spark.createDataFrame([("ix", "1", '{"a": 1}'), ("ix", "2", '{"a": 2}')], "index string, doc_id string, doc string")
+    write_documents(docs, str(tmp_path / "docs"))
+    assert spark.read.json(str(tmp_path / "docs")).count() == 2
+    write_lines(spark.createDataFrame([("m a=1 0",)], "line string"), str(tmp_path / "lines"))
+    assert [r.value for r in spark.read.text(str(tmp_path / "lines")).collect()] == ["m a=1 0"]
+
+
+def test_jdbc_table_in_embedded_derby(spark, tmp_path):
+    df = spark.createDataFrame(FRUIT, "color string, fruit string, v1 long, v2 long")
+    url = derby_url(str(tmp_path / "derby"))
+    write_table(df, url, "fruit", driver=DERBY_DRIVER)
+    same_rows(read_table(spark, url, "fruit", driver=DERBY_DRIVER).collect(), df.collect())
+
+
+def test_typed_stream_and_keys(spark):
+    records = spark.createDataFrame([(b"k1", b'{"a": 1, "t": "2020-04-22T03:19:58"}', 0, 5, None)],
+                                    "key binary, value binary, partition int, offset bigint, timestamp timestamp")
+    typed = typed_stream(records, "a int, t string", key_col="k", ts_col="t", ts_format="yyyy-MM-dd'T'HH:mm:ss")
+    row = typed.first()
+    assert (row.k, row.a, row.event_time.isoformat(), row.offset) == ("k1", 1, "2020-04-22T03:19:58", 5)
+    keyed = assign_key(spark.range(2), random=True).collect()
+    assert len({r.key for r in keyed}) == 2
+    assert assign_key(spark.range(1), constant="key").first().key == b"key"
+    assert assign_key(spark.range(1).withColumn("u", F.lit(7)), key="u").first().key == b"7"
