@@ -19,14 +19,16 @@ _UNBOUNDED = Window.unboundedPreceding
 
 def asof_join(left: DataFrame, right: DataFrame, on: str, by: Sequence[str] = (),
               right_cols: Sequence[str] | None = None, prefer: Sequence[Column] = (),
-              bucket: str | None = None, right_on: str | None = None) -> DataFrame:
+              bucket: str | None = None, right_on: str | None = None, materialize_steps: bool = False) -> DataFrame:
     """Left rows, each with the right row of the same ``by`` key whose time is the greatest at or before its own.
 
     Right rows sharing a time are ranked by ``prefer`` (greatest first); left
     rows without a match get nulls. ``bucket`` (a duration, when ``on`` is a
     timestamp) sets the granularity of the two-level scan. The right columns
     come back under their own names, plus ``right_on`` (default ``on``) as
-    the matched right time when it differs from ``on``.
+    the matched right time when it differs from ``on``. With
+    ``materialize_steps`` the tagged union, which feeds both the scan and the
+    carry-in table, is written once to the checkpoint folder.
     """
     by = list(by)
     right_on = right_on or on
@@ -41,6 +43,10 @@ def asof_join(left: DataFrame, right: DataFrame, on: str, by: Sequence[str] = ()
     tagged = r.unionByName(l)
     if bucket is not None:
         tagged = tagged.withColumn("_b", F.window("_t", bucket).start)
+        if materialize_steps:
+            from tributary.session import materialize
+
+            tagged = materialize(tagged)
         part = [*by, "_b"]
     else:
         tagged = tagged.withColumn("_b", F.lit(0))

@@ -10,6 +10,7 @@ from tributary.functions.time import parse_timestamp
 from tributary.operators.aggregates import collect_ordered, latest_by_order
 from tributary.operators.relational import split_valid
 from tributary.operators.windows import first_per_group
+from tributary.sources.records import collapse_copies
 from tributary.tables import read_table
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
@@ -30,7 +31,7 @@ def typed_transactions(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     timed = records.withColumn("event_time", parse_timestamp("timestamp", EVENT_TIME_FORMAT))
     good, bad = split_valid(timed, F.col("event_time").isNotNull())
     good = good.select("tx_id", "email_address", "card_number", "amount", "event_time", "partition", "offset")
-    return good.dropDuplicates(["partition", "offset"]), bad.dropDuplicates(["partition", "offset"])
+    return collapse_copies(good), collapse_copies(bad)
 
 
 def card_transactions_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -104,7 +104,8 @@ def vibration_with_room(messages: DataFrame, bucket: str = "1 hour") -> DataFram
         "room_ts", F.col("j.temperature").alias("room_temperature"), F.col("j.humidity").alias("room_humidity"))
     return asof_join(engine, room, on="ts", right_on="room_ts",
                      right_cols=["room_ts", "room_temperature", "room_humidity"],
-                     prefer=[F.col("room_temperature"), F.col("room_humidity")], bucket=bucket)
+                     prefer=[F.col("room_temperature"), F.col("room_humidity")], bucket=bucket,
+                     materialize_steps=True)
 
 
 def vibration_room_asof(spark: SparkSession, source_dir: str) -> DataFrame:

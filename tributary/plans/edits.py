@@ -12,7 +12,7 @@ from tributary.functions.time import epoch_seconds_to_timestamp
 from tributary.operators.relational import flatten, split_valid
 from tributary.operators.windows import first_per_group, latest_window
 from tributary.sources.records import distinct_records, offset_range, select_topics, text_view
-from tributary.tables import read_table
+from tributary.tables import read_table, spread
 
 _S, _I, _L, _B = StringType(), IntegerType(), LongType(), BooleanType()
 # Declared schema of a change event; 'timestamp' is epoch seconds (a number or digit text).
@@ -43,27 +43,33 @@ def edit_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "edit_events")
 
 
+def lake_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread(edit_records(spark, source_dir))
+
+
 def decode_edits(records: DataFrame, collapse_copies: bool = True) -> tuple[DataFrame, DataFrame]:
     """(lake rows, quarantine): change events flattened to 33 columns; non-objects quarantined."""
     parsed, ok = decode_json_object(value_text("value"), EDIT_SCHEMA)
-    staged = records.select("key", "topic", "partition", "offset", "timestamp", "value", parsed.alias("j"),
-                            ok.alias("ok"))
-    good, bad = split_valid(staged, F.col("ok"))
-    if collapse_copies:
-        good, bad = good.dropDuplicates(["partition", "offset"]), bad.dropDuplicates(["partition", "offset"])
-    flat = flatten(good.select(F.col("key").alias("event_key"), F.col("topic").alias("event_topic"),
-                               F.col("timestamp").alias("event_timestamp"), F.col("j").dropFields("_corrupt_record")
-                               .alias("j")), "j")
+    staged = records.select(F.col("partition").alias("_partition"), F.col("offset").alias("_offset"),
+                            F.col("key").alias("event_key"), F.col("topic").alias("event_topic"),
+                            F.col("timestamp").alias("event_timestamp"), F.col("value").alias("_raw"),
+                            parsed.dropFields("_corrupt_record").alias("j"), ok.alias("_ok"))
+    flat = flatten(staged, "j")
     change_ts = epoch_seconds_to_timestamp(F.col("timestamp"))
-    lake = flat.withColumnRenamed("$schema", "schema").withColumn("change_timestamp", change_ts).withColumn(
+    rows = flat.withColumnRenamed("$schema", "schema").withColumn("change_timestamp", change_ts).withColumn(
         "change_timestamp_date", F.to_date(change_ts))
-    quarantine = bad.select("partition", "offset", F.col("timestamp").alias("record_time"),
-                            F.col("value").alias("raw_value"))
-    return lake.select(*LAKE_COLUMNS), quarantine
+    rows = rows.select(*LAKE_COLUMNS, "_partition", "_offset", "_raw", "_ok")
+    # Copies are collapsed before the object test so each value is parsed once.
+    if collapse_copies:
+        rows = rows.dropDuplicates(["_partition", "_offset"])
+    good, bad = split_valid(rows, F.col("_ok"))
+    quarantine = bad.select(F.col("_partition").alias("partition"), F.col("_offset").alias("offset"),
+                            F.col("event_timestamp").alias("record_time"), F.col("_raw").alias("raw_value"))
+    return good.select(*LAKE_COLUMNS), quarantine
 
 
 def lake_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode_edits(edit_records(spark, source_dir))[0]
+    return decode_edits(lake_source(spark, source_dir))[0]
 
 
 def edit_lake_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tributary.functions.text import encode_text, upper_case
 from tributary.functions.time import format_in_zone
 from tributary.operators.aggregates import profile
 from tributary.operators.windows import demean
+from tributary.sources.records import collapse_copies
 from tributary.tables import read_table
 
 READING_THRESHOLD = 41
@@ -30,19 +31,19 @@ def high_priority(readings: DataFrame, threshold: int = READING_THRESHOLD) -> Da
 def high_priority_readings(spark: SparkSession, source_dir: str, threshold: int = READING_THRESHOLD) -> DataFrame:
     """The derived stream of sensor readings above 41."""
     readings = read_table(spark, source_dir, "sensor_readings")
-    return high_priority(readings, threshold).dropDuplicates(["partition", "offset"])
+    return collapse_copies(high_priority(readings, threshold))
 
 
 def users_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sign-up events with the platform upper-cased alongside."""
-    users = read_table(spark, source_dir, "signup_events").dropDuplicates(["partition", "offset"])
+    users = collapse_copies(read_table(spark, source_dir, "signup_events"))
     return users.withColumn("platform_upper", upper_case("platform"))
 
 
 def users_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sign-up events per platform and hour of record time (events, not distinct users)."""
     users = read_table(spark, source_dir, "signup_events").select("platform", "timestamp", "partition", "offset")
-    users = users.where(F.col("platform").isNotNull()).dropDuplicates(["partition", "offset"])
+    users = collapse_copies(users.where(F.col("platform").isNotNull()))
     agg = users.groupBy(F.window("timestamp", "1 hour").alias("w"), "platform").agg(
         F.count(F.lit(1)).alias("users_amount"))
     return agg.select(format_in_zone("w.start", "yyyy-MM-dd'T'HH:mm:ss", "GMT").alias("window_start_ts"),

@@ -61,3 +61,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write a frame to the shared checkpoint folder and continue from there.
+
+    Used where an expensive frame (decoded JSON, say) feeds two branches of a
+    plan: it is computed once, and a lost executor re-reads the written
+    files instead of recomputing the lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

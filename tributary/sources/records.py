@@ -65,6 +65,16 @@ def distinct_records(records: DataFrame, address: Sequence[str] = ("partition",
     return records.dropDuplicates(list(address))
 
 
+def collapse_copies(rows: DataFrame, address: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """One row per record, for rows derived from archive records that carry their address.
+
+    Keyed on the address alone (not on whole rows), so columns a later step
+    does not use are pruned before the shuffle instead of being decoded and
+    hashed.
+    """
+    return rows.dropDuplicates(list(address))
+
+
 def select_topics(records: DataFrame, topics: Iterable[str] | None = None, pattern: str | None = None) -> DataFrame:
     """Records of the named topics, or of topics whose whole name matches the pattern (case-sensitive)."""
     if topics is not None:

@@ -25,6 +25,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the session has cores before CPU-heavy decoding.
+
+    A small archive is often one file with one row group, hence one task;
+    large inputs already come in many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_schema(spark: SparkSession, source_dir: str, name: str):
     return read_table(spark, source_dir, name).schema
 
