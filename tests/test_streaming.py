@@ -103,3 +103,43 @@ def test_backfill_steps_are_bounded_and_exactly_once(spark, data_root, tmp_path)
     assert all(p["numInputRows"] <= 40 for p in query.recentProgress)
     run_until_done(start_machine_backfill(spark, source, staging, out, checkpoint, rows_per_step=40))
     same_rows(spark.read.parquet(out).collect(), machine_publish(spark, source).collect())
+
+
+def test_purchase_ingest_stream_equals_batch(spark, data_root, tmp_path):
+    from tributary.streaming.retail import start_purchase_ingest
+
+    source = os.path.join(data_root, "sf0.001")
+    lines, quarantine, checkpoint = (_fresh(tmp_path, n) for n in ("lines", "quarantine", "ckpt"))
+    run_until_done(start_purchase_ingest(spark, source, lines, quarantine, checkpoint))
+    got_lines = spark.read.parquet(lines).drop("batch_id")
+    got_bad = spark.read.parquet(quarantine).drop("batch_id")
+    exp_lines, exp_bad = retail.decode_purchases(spark.read.parquet(f"{source}/purchase_records.parquet"))
+    same_rows(got_lines.collect(), exp_lines.collect())
+    same_rows(got_bad.collect(), exp_bad.collect())
+
+
+def test_card_anomalies_stream_equals_batch(spark, data_root):
+    from tributary.plans.cards import card_anomalies
+    from tributary.streaming.cards import run_card_anomalies
+
+    source = os.path.join(data_root, "sf0.01")
+    same_rows(run_card_anomalies(spark, source).collect(), card_anomalies(spark, source).collect())
+
+
+def test_current_state_stream_equals_batch(spark, data_root, tmp_path):
+    from tributary.plans.orders import order_current_state
+    from tributary.streaming.orders import start_order_current_state
+    from tributary.streaming.runner import latest_version
+
+    source = os.path.join(data_root, "sf0.001")
+    path, checkpoint = _fresh(tmp_path, "table"), _fresh(tmp_path, "ckpt")
+    run_until_done(start_order_current_state(spark, source, path, checkpoint))
+    same_rows(latest_version(spark, path).collect(), order_current_state(spark, source).collect())
+
+
+def test_hourly_documents_stream_equals_batch(spark, data_root):
+    from tributary.plans.orders import orders_by_hour_documents
+    from tributary.streaming.orders import run_orders_by_hour_documents
+
+    source = os.path.join(data_root, "sf0.001")
+    same_rows(run_orders_by_hour_documents(spark, source).collect(), orders_by_hour_documents(spark, source).collect())

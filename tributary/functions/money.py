@@ -41,3 +41,18 @@ def format_amount(amount: Column | str, digits: int = 2) -> Column:
 def parse_amount(text: Column | str, scale: int = 2, precision: int = 10) -> Column:
     """Trimmed text read as a decimal number rounded to `scale` places; anything else is null."""
     return strip_space(text).try_cast(f"decimal(38,{max(scale, 10)})").try_cast(f"decimal({precision},{scale})")
+
+
+def exact_sum(amount: Column | str) -> Column:
+    """Sum of double amounts computed exactly in decimal, returned as a double.
+
+    A plain double sum depends on the order rows meet in, hence on the
+    partitioning; an exact sum gives the same answer on any cluster.
+    """
+    return F.sum(_col(amount).try_cast("decimal(38,10)")).cast("double")
+
+
+def exact_avg(amount: Column | str) -> Column:
+    """Mean of double amounts over an exact decimal sum, as a double; nulls ignored."""
+    c = _col(amount).try_cast("decimal(38,10)")
+    return (F.sum(c) / F.count(c)).cast("double")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.money import cents
+from tributary.functions.money import cents, exact_avg, exact_sum
 from tributary.functions.text import upper_case
 from tributary.functions.time import format_in_zone, parse_date_multi
 from tributary.operators.aggregates import conditional_share, share_of_total
@@ -93,7 +93,7 @@ def order_totals_by_make(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def windowed_by_make(orders: DataFrame, size: str, exact_cents: bool = False) -> DataFrame:
     """Count and total per make and epoch-aligned window of record time."""
-    total = F.sum(cents("order_total_usd", 13)) if exact_cents else F.sum("order_total_usd")
+    total = F.sum(cents("order_total_usd", 13)) if exact_cents else exact_sum("order_total_usd")
     agg = orders.where(F.col("make").isNotNull()).groupBy(F.window("timestamp", size).alias("w"), "make").agg(
         F.count(F.lit(1)).alias("order_count"), total.alias("total_value_usd"))
     return agg.select(F.col("w.start").alias("window_start"), "make", "order_count", "total_value_usd")
@@ -155,7 +155,7 @@ def high_value_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def average_by(orders: DataFrame, key: str, value: str) -> DataFrame:
-    return orders.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg(value).cast("double").alias("usd_rate"))
+    return orders.where(F.col(key).isNotNull()).groupBy(key).agg(exact_avg(value).alias("usd_rate"))
 
 
 def average_value_by_make(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,8 +181,8 @@ def monthly(localized_orders: DataFrame) -> DataFrame:
     """Monthly counts, sums, means, shares of the whole and maker fractions."""
     dated = localized_orders.where(F.col("date").isNotNull())
     agg = dated.groupBy(F.date_format("date", "yyyy-MM").alias("id")).agg(
-        F.count(F.lit(1)).alias("total_orders"), F.sum("valor_total_usd").alias("total_usd"),
-        (F.avg("valor_total_usd") * F.lit(100.0)).alias("avg_usd_x100"),
+        F.count(F.lit(1)).alias("total_orders"), exact_sum("valor_total_usd").alias("total_usd"),
+        (exact_avg("valor_total_usd") * F.lit(100.0)).alias("avg_usd_x100"),
         *[conditional_share(F.col("fabricante") == F.lit(name)).alias(col)
           for col, name in MONTHLY_SHARE_MAKERS.items()])
     agg = share_of_total(agg, "total_orders", "total_orders_percent")

@@ -55,7 +55,7 @@ def current_state(changes: DataFrame, key: str, image_fields: Sequence[str], ord
                        F.col("_last._o").alias(f"last_{order}"))
 
 
-def merge_changes(current: DataFrame, changes: DataFrame, key: str, image_fields: Sequence[str],
+def merge_changes(current: DataFrame | None, changes: DataFrame, key: str, image_fields: Sequence[str],
                   order: str = "offset", table_key: str = "id") -> DataFrame:
     """Merge a batch of changes into a keyed table: insert, update, delete.
 
@@ -64,6 +64,8 @@ def merge_changes(current: DataFrame, changes: DataFrame, key: str, image_fields
     table row when it is newer; replaying a batch gives the same table.
     """
     last_col = f"last_{order}"
+    if current is None:
+        return current_state(changes, key, image_fields, order)
     last = F.max_by(F.struct(F.col("op"), F.col("after").alias("_img"), F.col(order).alias("_o")), F.col(order))
     batch = changes.groupBy(key).agg(last.alias("_chg"))
     cur = current.select(F.col(table_key).alias("_key"), F.struct(*image_fields).alias("_row"), F.col(last_col))

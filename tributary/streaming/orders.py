@@ -64,3 +64,37 @@ def run_orders_by_hour_push(spark: SparkSession, source_dir: str, make: str = "F
     changes = read_batches(spark, out)
     return changes.where(F.col("make") == F.lit(make)).select(
         "batch_id", "window_start", "window_start_ts", "make", "order_count", "total_value_usd")
+
+
+def start_order_current_state(spark: SparkSession, source_dir: str, path: str, checkpoint: str,
+                              until_done: bool = True):
+    """Merge every batch of ORDERS changes into the current table (insert, update, delete), one version per batch."""
+    from tributary.sources.cdc import merge_changes
+    from tributary.streaming.runner import merge_batches
+
+    changes = stream_table(spark, source_dir, "order_changes").where(F.col("source_table") == F.lit(ORDERS_TABLE))
+    changes = changes.select("order_id", "op", "after", "offset")
+
+    def merge(current, batch):
+        return merge_changes(current, batch, "order_id", ORDER_FIELDS)
+
+    return merge_batches(changes, path, checkpoint, merge, until_done=until_done)
+
+
+def hourly_document_changes(changes: DataFrame) -> DataFrame:
+    """Documents for changed hourly rows; the newest version of each document id wins."""
+    from tributary.plans.orders import DATE_TIME as PATTERN
+
+    doc = F.to_json(F.struct(F.col("window_start_ts_gmt").alias("WINDOW_START_TS"), F.col("make").alias("MAKE"),
+                             F.col("order_count").alias("ORDER_COUNT"),
+                             F.col("total_value_usd").alias("TOTAL_VALUE_USD")))
+    doc_id = F.to_json(F.struct(F.col("make"), F.date_format("window_start", PATTERN).alias("start")))
+    return changes.select("make", "window_start", doc_id.alias("doc_id"), doc.alias("doc"), "batch_id")
+
+
+def run_orders_by_hour_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert one document per make and hour from the hourly table's changes (last write wins)."""
+    out, checkpoint = new_run(spark, "orders_by_hour_documents")
+    run_until_done(start_orders_by_hour(spark, source_dir, out, checkpoint, "GMT"))
+    changes = read_batches(spark, out).withColumnRenamed("window_start_ts", "window_start_ts_gmt")
+    return latest_rows(hourly_document_changes(changes), ["doc_id"]).select("make", "window_start", "doc_id", "doc")

@@ -107,3 +107,54 @@ def new_run(spark: SparkSession, job: str) -> tuple[str, str]:
     """Fresh (output folder, checkpoint folder) for one run of a job."""
     base = run_folder(spark, job)
     return f"{base}/out", f"{base}/checkpoint"
+
+
+def write_split_batches(df: DataFrame, flag: str, good_path: str, bad_path: str, checkpoint: str,
+                        until_done: bool = True, processing_time: str | None = None,
+                        good_cols: Sequence[str] | None = None, bad_cols: Sequence[str] | None = None) -> StreamingQuery:
+    """Append each micro-batch's rows to two tables by a boolean column (kept rows, quarantine).
+
+    Every batch lands in ``batch_id=N`` folders written with overwrite, so a
+    replayed batch replaces its own output and nothing is repeated.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good = batch.where(F.col(flag)).drop(flag)
+        bad = batch.where(~F.col(flag)).drop(flag)
+        (good.select(*good_cols) if good_cols else good).write.mode("overwrite").parquet(
+            f"{good_path}/batch_id={batch_id}")
+        (bad.select(*bad_cols) if bad_cols else bad).write.mode("overwrite").parquet(
+            f"{bad_path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, until_done, processing_time).start()
+
+
+def merge_batches(df: DataFrame, path: str, checkpoint: str,
+                  merge: Callable[[DataFrame | None, DataFrame], DataFrame], until_done: bool = True,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Maintain a keyed table from a stream of changes, one version folder per batch.
+
+    Version N is ``merge(version N-1, batch N)``, written to ``version=N``; a
+    replayed batch recomputes the same version, so the merge is idempotent.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = None
+        if batch_id > 0:
+            previous = spark.read.parquet(f"{path}/version={batch_id - 1}")
+        merge(previous, batch).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, until_done, processing_time).start()
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version written by ``merge_batches``."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
+           if s.isDirectory() and s.getPath().getName().startswith("version=")]
+    return spark.read.parquet(f"{path}/version={max(ids)}")
