@@ -245,3 +245,21 @@ def test_documents_parse_back(spark):
     assert json.loads(d.doc) == {"id": 5, "order_total_usd": 1.5, "make": "Ford", "model": "T",
                                  "delivery_city": "X", "delivery_company": "Y", "delivery_address": "Z",
                                  "CREATE_TS": "2025-03-01"}
+
+
+def test_restock_with_returns_equals_loop(spark):
+    rng = random.Random(5)
+    cases = {f"r{i}": (rng.randrange(0, 30), [rng.randrange(-3, 6) for _ in range(rng.randrange(1, 40))])
+             for i in range(40)}
+    cases.update({f"n{i}": (rng.randrange(0, 30), [rng.randrange(0, 6) for _ in range(30)]) for i in range(10)})
+    sales, opening = _sales_frame(spark, cases)
+    got = {}
+    for r in restock_events(sales, opening).collect():
+        got.setdefault(r.product_id, []).append((r.offset + 1, r.existing_level, r.stock_quantity, r.new_level))
+    by_product = {}
+    for r in sales.collect():
+        by_product.setdefault(r.product_id, []).append((r.event_time, r.partition, r.offset, r.quantity))
+    for pid, (o, _) in cases.items():
+        ordered = sorted(by_product.get(pid, []))
+        expected = [(ordered[i - 1][2] + 1, e, a, n) for i, e, a, n in restock_loop([q for *_, q in ordered], o)]
+        assert sorted(got.get(pid, [])) == sorted(expected), pid

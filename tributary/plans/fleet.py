@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.functions.money import exact_sum
 from tributary.tables import read_table
 
 REPORT_COLUMNS = ["vehicle_id", "latitude", "longitude", "time_received", "distance_along_trip",
@@ -54,7 +55,7 @@ def _counted():
 
 
 def distance(segs: DataFrame, key: str = "vehicle_id") -> DataFrame:
-    return segs.groupBy(key).agg(F.coalesce(F.sum(_forward()), F.lit(0.0)).alias("distance_m"))
+    return segs.groupBy(key).agg(F.coalesce(exact_sum(_forward()), F.lit(0.0)).alias("distance_m"))
 
 
 def fleet_distance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,8 +65,8 @@ def fleet_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def average_speed(segs: DataFrame, key: str = "vehicle_id") -> DataFrame:
     counted = _counted()
-    return segs.groupBy(key).agg(F.try_divide(F.sum(F.when(counted, F.col("increment"))),
-                                              F.sum(F.when(counted, F.col("seconds")))).alias("avg_speed_mps"))
+    return segs.groupBy(key).agg(F.try_divide(exact_sum(F.when(counted, F.col("increment"))),
+                                              exact_sum(F.when(counted, F.col("seconds")))).alias("avg_speed_mps"))
 
 
 def fleet_average_speed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,8 +92,8 @@ def day_summary(segs: DataFrame) -> DataFrame:
     counted = _counted()
     return segs.groupBy("report_date").agg(
         F.count_distinct("vehicle_id").alias("vehicles"), F.count_distinct("next_scheduled_stop_id").alias("stops"),
-        F.coalesce(F.sum(_forward()), F.lit(0.0)).alias("distance_m"),
-        F.try_divide(F.sum(F.when(counted, F.col("increment"))), F.sum(F.when(counted, F.col("seconds")))).alias(
+        F.coalesce(exact_sum(_forward()), F.lit(0.0)).alias("distance_m"),
+        F.try_divide(exact_sum(F.when(counted, F.col("increment"))), exact_sum(F.when(counted, F.col("seconds")))).alias(
             "avg_speed_mps"))
 
 

@@ -75,7 +75,8 @@ def route(points_df: DataFrame, rules: DataFrame) -> DataFrame:
         "output", "measurement", "tags", "fields", "ts")
 
 
-def _escape_tag(c: Column) -> Column:
+def _escape(c: Column) -> Column:
+    """Backslash before commas, equals signs and spaces, as keys and tag values need."""
     return F.regexp_replace(c, r"([,= ])", r"\\$1")
 
 
@@ -83,9 +84,9 @@ def line_protocol(points_df: DataFrame) -> DataFrame:
     """One text line per point: measurement,tags fields time-in-nanoseconds; tags and fields sorted by key."""
     tags = F.array_sort(F.map_entries("tags"))
     fields = F.array_sort(F.map_entries("fields"))
-    tag_text = F.array_join(F.transform(tags, lambda e: F.concat(e["key"], F.lit("="), _escape_tag(e["value"]))),
+    tag_text = F.array_join(F.transform(tags, lambda e: F.concat(_escape(e["key"]), F.lit("="), _escape(e["value"]))),
                             ",")
-    field_text = F.array_join(F.transform(fields, lambda e: F.concat(e["key"], F.lit("="),
+    field_text = F.array_join(F.transform(fields, lambda e: F.concat(_escape(e["key"]), F.lit("="),
                                                                      e["value"].cast("string"))), ",")
     nanos = (F.unix_micros("ts") * F.lit(1000)).cast("string")
     line = F.concat(F.col("measurement"), F.when(F.size(tags) > 0, F.concat(F.lit(","), tag_text)).otherwise(F.lit("")),
