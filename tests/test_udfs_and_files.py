@@ -97,3 +97,26 @@ def test_typed_stream_and_keys(spark):
     assert len({r.key for r in keyed}) == 2
     assert assign_key(spark.range(1), constant="key").first().key == b"key"
     assert assign_key(spark.range(1).withColumn("u", F.lit(7)), key="u").first().key == b"7"
+
+
+def test_small_helpers(spark, tmp_path):
+    from tributary.functions.money import format_amount, parse_formatted_amount
+    from tributary.operators.relational import cast_columns, filter_rows, prefix_class
+    from tributary.plans.telemetry import publish_csv
+    from tributary.sinks.files import append_rows
+
+    df = spark.createDataFrame([("1234.5", "SF01"), ("x", "sc02"), (None, "SC03")], "a string, p string")
+    out = cast_columns(df, {"a": "double"}).select("a", prefix_class("p", ["SF", "SC"]).alias("g")).collect()
+    assert [(r.a, r.g) for r in out] == [(1234.5, 1), (None, 2), (None, 1)]
+    assert filter_rows(df, "a IS NOT NULL").count() == 2
+    amounts = spark.createDataFrame([(1234.5,)], "v double").select(format_amount("v").alias("t"))
+    assert str(amounts.select(parse_formatted_amount("t")).first()[0]) == "1234.50"
+    path = str(tmp_path / "rows")
+    append_rows(spark, [(1, "a")], "id int, s string", path)
+    append_rows(spark, [(2, "b")], "id int, s string", path)
+    assert spark.read.parquet(path).count() == 2
+    csv = tmp_path / "heart.csv"
+    csv.write_text("idx,age,chol\n0,63,233\n1,37,\n")
+    records = publish_csv(spark, str(csv), "idx int, age int, chol int", key=None, drop=["idx"]).collect()
+    assert sorted(r.value for r in records) == ['{"age":37}', '{"age":63,"chol":233}']
+    assert all(r.key is None for r in records)

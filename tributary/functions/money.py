@@ -56,3 +56,8 @@ def exact_avg(amount: Column | str) -> Column:
     """Mean of double amounts over an exact decimal sum, as a double; nulls ignored."""
     c = _col(amount).try_cast("decimal(38,10)")
     return (F.sum(c) / F.count(c)).cast("double")
+
+
+def parse_formatted_amount(text: Column | str, scale: int = 2) -> Column:
+    """The reverse of ``format_amount``: '1,234.50' back to a decimal; anything else is null."""
+    return F.regexp_replace(_col(text), ",", "").try_cast(f"decimal(38,{scale})")

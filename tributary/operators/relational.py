@@ -67,3 +67,23 @@ def split_valid(df: DataFrame, is_valid: Column) -> tuple[DataFrame, DataFrame]:
 def distinct_by(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """One row per key where rows with equal keys are whole copies of one record."""
     return df.dropDuplicates(list(keys))
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows meeting the predicate (a column or SQL text); a null predicate drops the row."""
+    return df.where(predicate)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str], safe: bool = True) -> DataFrame:
+    """Cast named columns; ``safe`` gives null instead of an error for values that do not convert."""
+    return df.withColumns({c: (F.col(f"`{c}`").try_cast(t) if safe else F.col(f"`{c}`").cast(t))
+                           for c, t in types.items()})
+
+
+def prefix_class(c: Column | str, prefixes: Iterable[str], inside: int = 1, outside: int = 2) -> Column:
+    """``inside`` when the text starts with one of the prefixes (case-sensitive), else ``outside``."""
+    col = F.col(c) if isinstance(c, str) else c
+    hit = F.lit(False)
+    for p in prefixes:
+        hit = hit | col.startswith(p)
+    return F.when(hit, F.lit(inside)).otherwise(F.lit(outside))

@@ -162,3 +162,12 @@ def traffic_publish(spark: SparkSession, source_dir: str, limit: int = 500000) -
     from tributary.streaming.telemetry import run_traffic_publish
 
     return run_traffic_publish(spark, source_dir, limit)
+
+
+def publish_csv(spark: SparkSession, path: str, schema, key: str | None = None,
+                drop: Sequence[str] = ()) -> DataFrame:
+    """CSV rows of a landed file as JSON records keyed by a chosen column (or unkeyed), columns dropped first."""
+    from tributary.sources.files import csv_scan
+
+    rows = csv_scan(spark, path, schema).drop(*drop)
+    return as_json_records(rows, key, rows.columns)

@@ -77,3 +77,20 @@ def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
                    mode: str = "append") -> StreamingQuery:
     """Run a function on every micro-batch (it receives the batch as a DataFrame and its id)."""
     return df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn).start()
+
+
+def write_topic_stream(records: DataFrame, bootstrap_servers: str, checkpoint: str,
+                       topic: str | None = None) -> StreamingQuery:
+    """Streaming publish of key and value to a live topic (at least once, resumable from the checkpoint)."""
+    writer = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("checkpointLocation", checkpoint))
+    if topic is not None:
+        writer = writer.option("topic", topic)
+    return writer.start()
+
+
+def append_rows(spark: SparkSession, rows, schema, path: str) -> DataFrame:
+    """Append literal rows (tuples, Rows or a pandas frame) to a table, as an INSERT ... VALUES does."""
+    df = spark.createDataFrame(rows, schema)
+    df.write.mode("append").parquet(path)
+    return df
