@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tributary.functions.money import line_total
 from tributary.functions.time import format_in_zone, parse_date_multi
@@ -221,6 +222,7 @@ def test_json_member_types(spark):
     from tributary.plans.retail import decode_purchases
 
     values = [b'{"price": "2.5", "quantity": "1", "product_id": "A", "total_purchase": 1.005}',
+              b'{"product_id": 12, "transaction_id": true, "transaction_time": {"a": 1}, "quantity": 1}',
               b'{"price": 2.5, "quantity": 2, "supplement_price": 0, "member_discount": 0.1, "product_id": "B"}',
               b'null', b'[1]', b'{"cut": ', None]
     df = spark.createDataFrame([(None, v, "t", 0, i, dt.datetime(2025, 3, 1)) for i, v in enumerate(values)],
@@ -228,9 +230,10 @@ def test_json_member_types(spark):
                                "timestamp timestamp")
     lines, quarantine = decode_purchases(df)
     got = {r.offset: r for r in lines.collect()}
-    assert set(got) == {0, 1} and sorted(r.offset for r in quarantine.collect()) == [2, 3, 4, 5]
+    assert set(got) == {0, 1, 2} and sorted(r.offset for r in quarantine.collect()) == [3, 4, 5, 6]
     assert got[0].price is None and got[0].quantity is None and got[0].total_purchase == Decimal("1.01")
-    assert got[1].total_purchase == Decimal("4.50")
+    assert (got[1].product_id, got[1].transaction_id, got[1].quantity) == ("12", "true", 1)
+    assert got[2].total_purchase == Decimal("4.50")
 
 
 def test_documents_parse_back(spark):
@@ -263,3 +266,16 @@ def test_restock_with_returns_equals_loop(spark):
         ordered = sorted(by_product.get(pid, []))
         expected = [(ordered[i - 1][2] + 1, e, a, n) for i, e, a, n in restock_loop([q for *_, q in ordered], o)]
         assert sorted(got.get(pid, [])) == sorted(expected), pid
+
+
+def test_strict_text_members(spark):
+    from tributary.functions.json import decode_json_object
+
+    schema = StructType([StructField("a", StringType()), StructField("n", StructType([StructField("b", StringType())]))])
+    df = spark.createDataFrame([('{"a": "x", "n": {"b": 5}}',), ('{"a": 7, "n": {"b": true}}',), ('{"a": [1]}',)],
+                               "s string")
+    strict, _ = decode_json_object(F.col("s"), schema, strict_text=True)
+    digits, _ = decode_json_object(F.col("s"), schema, strict_text=True, numbers_as_text=True)
+    got = [(r.s1.a, r.s1.n.b if r.s1.n else None, r.s2.a, r.s2.n.b if r.s2.n else None)
+           for r in df.select(strict.alias("s1"), digits.alias("s2")).collect()]
+    assert got == [("x", None, "x", "5"), (None, None, "7", None), (None, None, None, None)]

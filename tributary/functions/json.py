@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from tributary.functions.text import decode_text
 
@@ -22,18 +22,56 @@ def is_json_object(text: Column | str) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def decode_json_object(text: Column | str, schema: StructType) -> tuple[Column, Column]:
+_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
+def _text_as_variant(dtype: DataType) -> DataType:
+    if isinstance(dtype, StructType):
+        return StructType([StructField(f.name, _text_as_variant(f.dataType), True) for f in dtype.fields])
+    return VariantType() if isinstance(dtype, StringType) else dtype
+
+
+def _text_member(v: Column, numbers_as_text: bool) -> Column:
+    kind = F.schema_of_variant(v)
+    allowed = kind == F.lit("STRING")
+    if numbers_as_text:
+        allowed = allowed | kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+    return F.when(allowed, F.variant_get(v, "$", "string"))
+
+
+def _restore(c: Column, dtype: DataType, numbers_as_text: bool) -> Column:
+    if isinstance(dtype, StructType):
+        inner = F.struct(*[_restore(c[f.name], f.dataType, numbers_as_text).alias(f.name) for f in dtype.fields])
+        return F.when(c.isNotNull(), inner)
+    return _text_member(c, numbers_as_text) if isinstance(dtype, StringType) else c
+
+
+def decode_json_object(text: Column | str, schema: StructType, strict_text: bool = False,
+                       numbers_as_text: bool = False) -> tuple[Column, Column]:
     """Typed struct from JSON text, and a flag that the text is a JSON object.
 
+    A member that is missing, null or of another JSON type than declared is
+    null. Text members are read natively by default: a number keeps its
+    digits, and a flag or object its JSON text. With ``strict_text`` they are
+    read as variants first, so only JSON strings (and with
+    ``numbers_as_text`` numbers) give text; that costs several times the
+    plain parse, so it is an option.
+
     One parse serves both for well-formed rows: the corrupt-record slot is
     empty for them. Only rows it flags (a cut-off text, a scalar, an array, or
     an object with a member of another type) get a second, key-only look to
     tell a real object from the rest.
     """
     text = F.col(text) if isinstance(text, str) else text
-    with_slot = StructType(list(schema.fields)).add("_corrupt_record", "string")
-    parsed = F.from_json(text, with_slot, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    is_object = parsed.isNotNull() & (parsed["_corrupt_record"].isNull() | is_json_object(text))
+    fields = _text_as_variant(schema).fields if strict_text else schema.fields
+    with_slot = StructType(list(fields)).add("_corrupt_record", "string")
+    raw = F.from_json(text, with_slot, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    is_object = raw.isNotNull() & (raw["_corrupt_record"].isNull() | is_json_object(text))
+    if not strict_text:
+        return raw, F.coalesce(is_object, F.lit(False))
+    parsed = F.when(raw.isNotNull(), F.struct(
+        *[_restore(raw[f.name], f.dataType, numbers_as_text).alias(f.name) for f in schema.fields],
+        raw["_corrupt_record"].alias("_corrupt_record")))
     return parsed, F.coalesce(is_object, F.lit(False))
 
 
