@@ -87,8 +87,13 @@ ENGINE_SCHEMA = "sensor_id string, vibration int, timestamp string"
 ROOM_SCHEMA = "temperature int, humidity int, timestamp string"
 
 
-def vibration_with_room(messages: DataFrame, bucket: str = "1 hour") -> DataFrame:
-    """Every engine vibration message with the latest room reading at or before its time."""
+def vibration_with_room(messages: DataFrame, bucket: str = "1 minute") -> DataFrame:
+    """Every engine vibration message with the latest room reading at or before its time.
+
+    The join has no key, so time buckets alone spread the work: a minute of
+    messages per scan task, with the latest earlier room reading carried in
+    from a table of one row per minute.
+    """
     text = value_text("payload")
     topic = F.col("mqtt_topic")
     engine_msgs = messages.where(topic_filter_match(topic, ["engine_measures/#"]))
