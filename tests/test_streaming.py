@@ -143,3 +143,24 @@ def test_hourly_documents_stream_equals_batch(spark, data_root):
 
     source = os.path.join(data_root, "sf0.001")
     same_rows(run_orders_by_hour_documents(spark, source).collect(), orders_by_hour_documents(spark, source).collect())
+
+
+def test_edit_lake_resumes_and_counts_live(spark, data_root, tmp_path):
+    from tributary.streaming.edits import live_row_count, start_edit_lake
+    from tributary.streaming.runner import latest_batch
+
+    source = os.path.join(data_root, "sf0.001")
+    staged = _fresh(tmp_path, "source")
+    records = spark.read.parquet(f"{source}/edit_events.parquet")
+    cut = records.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    records.where(F.col("timestamp") < cut).coalesce(1).write.parquet(f"{staged}/edit_events.parquet")
+    lake, checkpoint = _fresh(tmp_path, "lake"), _fresh(tmp_path, "ckpt")
+    run_until_done(start_edit_lake(spark, staged, lake, checkpoint))
+    records.where(F.col("timestamp") >= cut).coalesce(1).write.mode("append").parquet(f"{staged}/edit_events.parquet")
+    run_until_done(start_edit_lake(spark, staged, lake, checkpoint))
+    run_until_done(start_edit_lake(spark, staged, lake, checkpoint))
+    batch = decode_edits(records)[0]
+    same_rows(read_lake(spark, lake, batch.schema).collect(), batch.collect())
+    counts, count_ckpt = _fresh(tmp_path, "counts"), _fresh(tmp_path, "count-ckpt")
+    run_until_done(live_row_count(spark, lake, batch.schema, counts, count_ckpt))
+    assert latest_batch(spark, counts).first().rows == batch.count()

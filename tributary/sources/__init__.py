@@ -1,0 +1 @@
+"""Inputs: topic archives and live topics as record frames, change capture, landed files, feeds and Avro."""

@@ -40,9 +40,18 @@ def start_high_value_stream(spark: SparkSession, source_dir: str, out: str, chec
 
 
 def start_orders_by_hour(spark: SparkSession, source_dir: str, out: str, checkpoint: str, zone: str = "GMT",
-                         until_done: bool = True):
-    """The hourly table per make, maintained in update mode; every batch of changes lands in its folder."""
-    agg = windowed_by_make(order_event_stream(spark, source_dir), "1 hour")
+                         until_done: bool = True, retention: str | None = None):
+    """The hourly table per make, maintained in update mode; every batch of changes lands in its folder.
+
+    Without ``retention`` every window stays open, as a maintained table
+    does; with it, windows older than the retention behind the newest record
+    time are closed and their state dropped (later records for them are
+    left out).
+    """
+    events = order_event_stream(spark, source_dir)
+    if retention is not None:
+        events = events.withWatermark("timestamp", retention)
+    agg = windowed_by_make(events, "1 hour")
     table = agg.select(format_in_zone("window_start", DATE_TIME, zone).alias("window_start_ts"), "make",
                        "order_count", "total_value_usd", "window_start")
     return write_batches(table, out, checkpoint, "update", until_done=until_done)
