@@ -31,7 +31,7 @@ def typed_transactions(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     timed = records.withColumn("event_time", parse_timestamp("timestamp", EVENT_TIME_FORMAT))
     good, bad = split_valid(timed, F.col("event_time").isNotNull())
     good = good.select("tx_id", "email_address", "card_number", "amount", "event_time", "partition", "offset")
-    return collapse_copies(good), collapse_copies(bad)
+    return collapse_copies(good), collapse_copies(bad.drop("event_time"))
 
 
 def card_transactions_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

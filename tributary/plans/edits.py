@@ -12,6 +12,7 @@ from tributary.functions.time import epoch_seconds_to_timestamp
 from tributary.operators.relational import flatten, split_valid
 from tributary.operators.windows import first_per_group, latest_window
 from tributary.sources.records import distinct_records, offset_range, select_topics, text_view
+from tributary.session import materialize
 from tributary.tables import read_table, spread
 
 _S, _I, _L, _B = StringType(), IntegerType(), LongType(), BooleanType()
@@ -47,7 +48,8 @@ def lake_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return spread(edit_records(spark, source_dir))
 
 
-def decode_edits(records: DataFrame, collapse_copies: bool = True) -> tuple[DataFrame, DataFrame]:
+def decode_edits(records: DataFrame, collapse_copies: bool = True,
+                 columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(lake rows, quarantine): change events flattened to 33 columns; non-objects quarantined."""
     parsed, ok = decode_json_object(value_text("value"), EDIT_SCHEMA)
     staged = records.select(F.col("partition").alias("_partition"), F.col("offset").alias("_offset"),
@@ -58,6 +60,11 @@ def decode_edits(records: DataFrame, collapse_copies: bool = True) -> tuple[Data
     change_ts = epoch_seconds_to_timestamp(F.col("timestamp"))
     rows = flat.withColumnRenamed("$schema", "schema").withColumn("change_timestamp", change_ts).withColumn(
         "change_timestamp_date", F.to_date(change_ts))
+    if columns is not None:
+        # Narrow: hash-collapse the address and the kept columns; the object test is an aggregate,
+        # so it is not pushed into the scan to parse each value again.
+        narrow = rows.groupBy("_partition", "_offset", *columns).agg(F.max("_ok").alias("_ok"))
+        return narrow.where(F.col("_ok")).select(*columns), None
     rows = rows.select(*LAKE_COLUMNS, "_partition", "_offset", "_raw", "_ok")
     # Copies are collapsed before the object test so each value is parsed once.
     if collapse_copies:
@@ -68,8 +75,9 @@ def decode_edits(records: DataFrame, collapse_copies: bool = True) -> tuple[Data
     return good.select(*LAKE_COLUMNS), quarantine
 
 
-def lake_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode_edits(lake_source(spark, source_dir))[0]
+def lake_rows(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Decoded changes, one per record; with ``columns``, only those columns."""
+    return decode_edits(lake_source(spark, source_dir), columns=columns)[0]
 
 
 def edit_lake_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,17 +110,16 @@ def edits_per_user_window(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_editors_of(lake: DataFrame, k: int = TOP_EDITORS) -> DataFrame:
     """The k users with most changes in the newest window (ties by user, nulls last).
 
-    The newest window is found first (a scalar maximum), and only its changes
-    are counted.
+    Changes are counted per window and user in one pass; that table, far
+    smaller than the feed, is written once, and the newest window is taken
+    from it (a scalar maximum) without decoding the feed a second time.
     """
-    timed = changes(lake).select("user", F.window("change_timestamp", WINDOW).alias("w"))
-    newest = latest_window(timed.select("user", F.col("w.start").alias("start"), F.col("w.end").alias("end")))
-    counts = newest.groupBy("start", "end", "user").agg(F.count(F.lit(1)).alias("count"))
-    return counts.orderBy(F.col("count").desc(), F.col("user").asc_nulls_last()).limit(k)
+    counts = materialize(per_user_windows(lake))
+    return latest_window(counts).orderBy(F.col("count").desc(), F.col("user").asc_nulls_last()).limit(k)
 
 
 def top_editors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_editors_of(lake_rows(spark, source_dir))
+    return top_editors_of(lake_rows(spark, source_dir, ["user", "change_timestamp"]))
 
 
 def window_summary(lake: DataFrame, exact: bool = True) -> DataFrame:
@@ -125,7 +132,7 @@ def window_summary(lake: DataFrame, exact: bool = True) -> DataFrame:
 
 def edit_window_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes and distinct users per 10-minute window, newest first."""
-    return window_summary(lake_rows(spark, source_dir)).orderBy(F.col("start").desc())
+    return window_summary(lake_rows(spark, source_dir, ["user", "change_timestamp"])).orderBy(F.col("start").desc())
 
 
 def edit_window_summary_approx(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tributary.functions.time import format_in_zone, parse_date_multi
 from tributary.operators.aggregates import conditional_share, share_of_total
 from tributary.operators.relational import recode
 from tributary.sources.cdc import current_state, rename_topic, unwrap
+from tributary.sources.records import collapse_copies
 from tributary.tables import read_table
 
 ORDER_FIELDS = ["id", "customer_id", "order_total_usd", "make", "model", "delivery_city", "delivery_company",
@@ -48,8 +49,14 @@ def order_events(changes: DataFrame) -> DataFrame:
                   [ORDERS_TABLE]).drop("source_table", "op")
 
 
-def events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_events(order_changes(spark, source_dir))
+def events(spark: SparkSession, source_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Order events, one per change address; with ``columns``, only the address and those columns."""
+    if columns is None:
+        return order_events(order_changes(spark, source_dir))
+    changes = order_changes(spark, source_dir).select("source_table", "op", "after", "partition", "offset",
+                                                      "timestamp")
+    flat = unwrap(changes, [ORDERS_TABLE], address=())
+    return collapse_copies(flat.select("partition", "offset", *[c for c in columns if c not in ("partition", "offset")]))
 
 
 def orders_topic(source_table: Column) -> Column:
@@ -78,7 +85,7 @@ def orders_for_make_of(orders: DataFrame, make: str) -> DataFrame:
 
 def orders_for_make(spark: SparkSession, source_dir: str, make: str = "Ford") -> DataFrame:
     """Id, make, model and creation text of every order event of one make."""
-    return orders_for_make_of(events(spark, source_dir), make)
+    return orders_for_make_of(events(spark, source_dir, ["id", "make", "model", "CREATE_TS"]), make)
 
 
 def totals_by_make(orders: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def totals_by_make(orders: DataFrame) -> DataFrame:
 
 def order_totals_by_make(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order events and their totals in exact cents per make."""
-    return totals_by_make(events(spark, source_dir))
+    return totals_by_make(events(spark, source_dir, ["make", "order_total_usd"]))
 
 
 def windowed_by_make(orders: DataFrame, size: str, exact_cents: bool = False) -> DataFrame:
@@ -107,7 +114,7 @@ def make_windows_5min(orders: DataFrame, make: str = "Ford", zone: str = "Europe
 
 def make_orders_5min(spark: SparkSession, source_dir: str, make: str = "Ford") -> DataFrame:
     """One make's order count and exact total per 5-minute window, labelled in Brussels time."""
-    return make_windows_5min(events(spark, source_dir), make)
+    return make_windows_5min(events(spark, source_dir, ["make", "order_total_usd", "timestamp"]), make)
 
 
 def labelled_windows(orders: DataFrame, size: str, zone: str) -> DataFrame:
@@ -129,7 +136,7 @@ def orders_by_hour(spark: SparkSession, source_dir: str, zone: str = "GMT") -> D
 
 def orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order count and total per make and UTC day."""
-    return labelled_windows(events(spark, source_dir), "24 hours", "GMT")
+    return labelled_windows(events(spark, source_dir, ["make", "order_total_usd", "timestamp"]), "24 hours", "GMT")
 
 
 def high_value(orders: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
@@ -147,11 +154,14 @@ def high_value_orders(spark: SparkSession, source_dir: str, threshold: float = H
 
 
 def high_value_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return labelled_windows(high_value(events(spark, source_dir)), "24 hours", "GMT")
+    narrow = events(spark, source_dir, ["make", "order_total_usd", "timestamp"])
+    return labelled_windows(narrow.where(F.col("order_total_usd") > F.lit(HIGH_VALUE_THRESHOLD)), "24 hours", "GMT")
 
 
 def high_value_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return labelled_windows(high_value(events(spark, source_dir)), "1 hour", "Europe/London")
+    narrow = events(spark, source_dir, ["make", "order_total_usd", "timestamp"])
+    return labelled_windows(narrow.where(F.col("order_total_usd") > F.lit(HIGH_VALUE_THRESHOLD)), "1 hour",
+                            "Europe/London")
 
 
 def average_by(orders: DataFrame, key: str, value: str) -> DataFrame:
@@ -160,7 +170,7 @@ def average_by(orders: DataFrame, key: str, value: str) -> DataFrame:
 
 def average_value_by_make(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean order value per make over all order events."""
-    return average_by(events(spark, source_dir), "make", "order_total_usd")
+    return average_by(events(spark, source_dir, ["make", "order_total_usd"]), "make", "order_total_usd")
 
 
 def localized(orders: DataFrame) -> DataFrame:
@@ -300,7 +310,7 @@ def hourly_for_make(orders: DataFrame, make: str, zone: str = "Europe/Brussels")
 
 def orders_by_hour_lookup(spark: SparkSession, source_dir: str, make: str = "Ford") -> DataFrame:
     """One-off lookup of one make's current rows of the hourly orders table."""
-    return hourly_for_make(events(spark, source_dir), make)
+    return hourly_for_make(events(spark, source_dir, ["make", "order_total_usd", "timestamp"]), make)
 
 
 def orders_by_hour_push(spark: SparkSession, source_dir: str, make: str = "Ford") -> DataFrame:
@@ -321,4 +331,4 @@ def hourly_documents(orders: DataFrame) -> DataFrame:
 
 
 def orders_by_hour_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hourly_documents(events(spark, source_dir))
+    return hourly_documents(events(spark, source_dir, ["make", "order_total_usd", "timestamp"]))

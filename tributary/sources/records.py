@@ -65,14 +65,15 @@ def distinct_records(records: DataFrame, address: Sequence[str] = ("partition",
     return records.dropDuplicates(list(address))
 
 
-def collapse_copies(rows: DataFrame, address: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """One row per record, for rows derived from archive records that carry their address.
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per record, for narrow rows derived from archive records that carry their address.
 
-    Keyed on the address alone (not on whole rows), so columns a later step
-    does not use are pruned before the shuffle instead of being decoded and
-    hashed.
+    Copies of a record are whole and equal, so once the address is part of
+    each row, equal rows and equal addresses coincide, and a ``distinct`` (a
+    hash aggregation on the row) collapses them. Select the columns a job
+    uses first: every column of the row is hashed and shuffled.
     """
-    return rows.dropDuplicates(list(address))
+    return rows.distinct()
 
 
 def select_topics(records: DataFrame, topics: Iterable[str] | None = None, pattern: str | None = None) -> DataFrame:
