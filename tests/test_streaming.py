@@ -164,3 +164,50 @@ def test_edit_lake_resumes_and_counts_live(spark, data_root, tmp_path):
     counts, count_ckpt = _fresh(tmp_path, "counts"), _fresh(tmp_path, "count-ckpt")
     run_until_done(live_row_count(spark, lake, batch.schema, counts, count_ckpt))
     assert latest_batch(spark, counts).first().rows == batch.count()
+
+
+def _split_by_record_time(spark, source, staged, table, parts):
+    records = spark.read.parquet(f"{source}/{table}.parquet")
+    cuts = records.agg(F.percentile_approx("timestamp", [i / parts for i in range(1, parts)])).first()[0]
+    bounds = [None, *cuts, None]
+    for i in range(parts):
+        part = records
+        if bounds[i] is not None:
+            part = part.where(F.col("timestamp") >= bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("timestamp") < bounds[i + 1])
+        part.coalesce(1).write.mode("append").parquet(f"{staged}/{table}.parquet")
+
+
+def test_multi_batch_streams_equal_batch(spark, data_root, tmp_path):
+    from tributary.plans.orders import labelled_windows, events
+    from tributary.streaming.orders import start_orders_by_hour
+
+    source = os.path.join(data_root, "sf0.01")
+    staged = _fresh(tmp_path, "source")
+    for table in ("purchase_records", "order_changes"):
+        _split_by_record_time(spark, source, staged, table, 4)
+    spark.read.parquet(f"{source}/product_rows.parquet").write.parquet(f"{staged}/product_rows.parquet")
+
+    out, ckpt = _fresh(tmp_path, "sliding"), _fresh(tmp_path, "sliding-ckpt")
+    query = retail_stream.start_sliding_sales(spark, staged, out, ckpt, max_files_per_trigger=1)
+    run_until_done(query)
+    assert len(query.recentProgress) >= 4
+    from tributary.streaming.runner import latest_batch
+
+    streamed = retail.format_sliding_sales(latest_batch(spark, out).drop("batch_id")).collect()
+    batch = retail.format_sliding_sales(retail.sliding_sales_table(retail.purchase_lines(spark, source))).collect()
+    same_rows(streamed, batch, ordered=True)
+
+    out, ckpt = _fresh(tmp_path, "restock"), _fresh(tmp_path, "restock-ckpt")
+    run_until_done(retail_stream.start_restock_stream(spark, staged, out, ckpt, max_files_per_trigger=1))
+    expected = retail.restock_events(spark, source)
+    same_rows(spark.read.parquet(out).select(*expected.columns).collect(), expected.collect())
+
+    out, ckpt = _fresh(tmp_path, "hourly"), _fresh(tmp_path, "hourly-ckpt")
+    run_until_done(start_orders_by_hour(spark, staged, out, ckpt, max_files_per_trigger=1))
+    changes = read_batches(spark, out).drop("window_start")
+    assert changes.select("batch_id").distinct().count() >= 4
+    final = latest_rows(changes, ["window_start_ts", "make"]).select("window_start_ts", "make", "order_count",
+                                                                    "total_value_usd")
+    same_rows(final.collect(), labelled_windows(events(spark, source), "1 hour", "GMT").collect())

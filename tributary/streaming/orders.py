@@ -14,9 +14,15 @@ from tributary.streaming.runner import (append_to_files, dedupe_stream, latest_r
 from tributary.tables import stream_table
 
 
-def order_event_stream(spark: SparkSession, source_dir: str, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Order events as a stream: ORDERS creates, reads and updates, copies dropped within the delay."""
-    changes = stream_table(spark, source_dir, "order_changes")
+def order_event_stream(spark: SparkSession, source_dir: str, dedupe_delay: str = "1 hour",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Order events as a stream: ORDERS creates, reads and updates, copies dropped within the delay.
+
+    The delay is in record time, which rises with arrival; it also bounds
+    how late (in arrival) a record may be and still count in stateful
+    tables downstream.
+    """
+    changes = stream_table(spark, source_dir, "order_changes", max_files_per_trigger)
     changes = dedupe_stream(changes, ["partition", "offset"], "timestamp", dedupe_delay)
     flat = unwrap(changes.select("source_table", "op", "after", "partition", "offset", "timestamp"),
                   [ORDERS_TABLE], address=())
@@ -40,7 +46,8 @@ def start_high_value_stream(spark: SparkSession, source_dir: str, out: str, chec
 
 
 def start_orders_by_hour(spark: SparkSession, source_dir: str, out: str, checkpoint: str, zone: str = "GMT",
-                         until_done: bool = True, retention: str | None = None):
+                         until_done: bool = True, retention: str | None = None,
+                         max_files_per_trigger: int | None = None):
     """The hourly table per make, maintained in update mode; every batch of changes lands in its folder.
 
     Without ``retention`` every window stays open, as a maintained table
@@ -48,7 +55,7 @@ def start_orders_by_hour(spark: SparkSession, source_dir: str, out: str, checkpo
     time are closed and their state dropped (later records for them are
     left out).
     """
-    events = order_event_stream(spark, source_dir)
+    events = order_event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     if retention is not None:
         events = events.withWatermark("timestamp", retention)
     agg = windowed_by_make(events, "1 hour")
