@@ -211,3 +211,13 @@ def test_multi_batch_streams_equal_batch(spark, data_root, tmp_path):
     final = latest_rows(changes, ["window_start_ts", "make"]).select("window_start_ts", "make", "order_count",
                                                                     "total_value_usd")
     same_rows(final.collect(), labelled_windows(events(spark, source), "1 hour", "GMT").collect())
+
+
+def test_high_priority_stream_equals_batch(spark, data_root, tmp_path):
+    from tributary.plans.telemetry import high_priority_readings
+    from tributary.streaming.telemetry import start_high_priority_stream
+
+    source = os.path.join(data_root, "odd")
+    out, ckpt = _fresh(tmp_path, "hp"), _fresh(tmp_path, "hp-ckpt")
+    run_until_done(start_high_priority_stream(spark, source, out, ckpt))
+    same_rows(spark.read.parquet(out).collect(), high_priority_readings(spark, source).collect())

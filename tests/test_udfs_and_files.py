@@ -120,3 +120,39 @@ def test_small_helpers(spark, tmp_path):
     records = publish_csv(spark, str(csv), "idx int, age int, chol int", key=None, drop=["idx"]).collect()
     assert sorted(r.value for r in records) == ['{"age":37}', '{"age":63,"chol":233}']
     assert all(r.key is None for r in records)
+
+
+def test_job_outputs_land(spark, data_root, tmp_path):
+    from tributary.plans import devices, fleet, retail
+    from tributary.plans.orders import localized
+    from tributary.streaming.orders import start_derived_orders, start_orders_windowed
+    from tributary.streaming.runner import latest_rows, read_batches, run_until_done
+
+    source = os.path.join(data_root, "sf0.001")
+    retail.publish_restocks(spark, source, str(tmp_path / "inventories"))
+    assert spark.read.parquet(str(tmp_path / "inventories")).count() == retail.restock_events(spark, source).count()
+    retail.publish_products(spark, source, str(tmp_path / "products"))
+    assert spark.read.parquet(str(tmp_path / "products")).count() == 51
+    devices.land_bridge(spark, source, str(tmp_path / "bridge"))
+    assert {d for d in os.listdir(tmp_path / "bridge") if d.startswith("topic=")} <= {
+        "topic=room_env_measures", "topic=engine.vibration"}
+    devices.store_metrics(spark, source, str(tmp_path / "points"))
+    assert os.listdir(tmp_path / "points") and "output=3" in os.listdir(tmp_path / "points")
+    url = derby_url(str(tmp_path / "fleet_db"))
+    fleet.store(spark, source, url, driver=DERBY_DRIVER)
+    same_rows(read_table(spark, url, "fleet_distance", driver=DERBY_DRIVER).collect(),
+              fleet.fleet_distance(spark, source).collect())
+    run_until_done(start_derived_orders(spark, source, str(tmp_path / "localized"), str(tmp_path / "c1"), localized))
+    assert spark.read.parquet(str(tmp_path / "localized")).count() == retail_count(spark, source)
+    run_until_done(start_orders_windowed(spark, source, str(tmp_path / "daily"), str(tmp_path / "c2")))
+    daily = latest_rows(read_batches(spark, str(tmp_path / "daily")).drop("window_start"), ["window_start_ts", "make"])
+    from tributary.plans.orders import orders_by_day
+
+    same_rows(daily.select("window_start_ts", "make", "order_count", "total_value_usd").collect(),
+              orders_by_day(spark, source).collect())
+
+
+def retail_count(spark, source):
+    from tributary.plans.orders import orders_localized
+
+    return orders_localized(spark, source).count()

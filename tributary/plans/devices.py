@@ -115,3 +115,17 @@ def vibration_with_room(messages: DataFrame, bucket: str = "1 minute") -> DataFr
 
 def vibration_room_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     return vibration_with_room(device_messages(spark, source_dir))
+
+
+def land_bridge(spark: SparkSession, source_dir: str, archive: str) -> None:
+    """Append bridged device records, each under its own log topic's folder."""
+    from tributary.sinks.files import append_archive
+
+    append_archive(device_bridge(spark, source_dir), archive, by_topic=True)
+
+
+def store_metrics(spark: SparkSession, source_dir: str, path: str) -> None:
+    """Store routed device points partitioned by output."""
+    from tributary.sinks.metrics import write_points
+
+    write_points(device_metrics(spark, source_dir), path)

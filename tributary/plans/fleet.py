@@ -100,3 +100,16 @@ def day_summary(segs: DataFrame) -> DataFrame:
 def fleet_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: vehicles, stops, distance and average speed across the fleet."""
     return day_summary(with_segments(fleet_reports(spark, source_dir)))
+
+
+FLEET_TABLES = {"fleet_reports": fleet_reports, "fleet_distance": fleet_distance,
+                "fleet_average_speed": fleet_average_speed, "fleet_speed_excesses": fleet_speed_excesses,
+                "fleet_day_summary": fleet_day_summary}
+
+
+def store(spark: SparkSession, source_dir: str, url: str, driver: str | None = None) -> None:
+    """Store the reports and every fleet result in relational tables of the same names."""
+    from tributary.sinks.jdbc import write_table
+
+    for table, job in FLEET_TABLES.items():
+        write_table(job(spark, source_dir), url, table, driver=driver)

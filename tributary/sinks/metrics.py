@@ -92,3 +92,8 @@ def line_protocol(points_df: DataFrame) -> DataFrame:
     line = F.concat(F.col("measurement"), F.when(F.size(tags) > 0, F.concat(F.lit(","), tag_text)).otherwise(F.lit("")),
                     F.lit(" "), field_text, F.lit(" "), nanos)
     return points_df.select(line.alias("line"))
+
+
+def write_points(routed: DataFrame, path: str) -> None:
+    """Store routed points, one folder per metric output."""
+    routed.write.mode("append").partitionBy("output").parquet(path)

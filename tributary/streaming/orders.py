@@ -45,6 +45,25 @@ def start_high_value_stream(spark: SparkSession, source_dir: str, out: str, chec
                            until_done=until_done)
 
 
+def start_derived_orders(spark: SparkSession, source_dir: str, out: str, checkpoint: str, transform,
+                         until_done: bool = True):
+    """Write a stateless derivation of the orders stream (high-value, localized, ...) for later jobs to read."""
+    return append_to_files(transform(order_event_stream(spark, source_dir)), out, checkpoint, until_done=until_done)
+
+
+def start_orders_windowed(spark: SparkSession, source_dir: str, out: str, checkpoint: str, size: str = "24 hours",
+                          zone: str = "GMT", until_done: bool = True, retention: str | None = None,
+                          max_files_per_trigger: int | None = None):
+    """Count and total per make and window of any size, maintained in update mode (a daily table by default)."""
+    events = order_event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    if retention is not None:
+        events = events.withWatermark("timestamp", retention)
+    agg = windowed_by_make(events, size)
+    table = agg.select(format_in_zone("window_start", DATE_TIME, zone).alias("window_start_ts"), "make",
+                       "order_count", "total_value_usd", "window_start")
+    return write_batches(table, out, checkpoint, "update", until_done=until_done)
+
+
 def start_orders_by_hour(spark: SparkSession, source_dir: str, out: str, checkpoint: str, zone: str = "GMT",
                          until_done: bool = True, retention: str | None = None,
                          max_files_per_trigger: int | None = None):
