@@ -156,3 +156,11 @@ def retail_count(spark, source):
     from tributary.plans.orders import orders_localized
 
     return orders_localized(spark, source).count()
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from tributary.__main__ import main
+
+    out = str(tmp_path / "board")
+    assert main(["product_leaderboard", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 25
