@@ -35,15 +35,21 @@ def fleet_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def with_segments(reps: DataFrame) -> DataFrame:
-    """Every report, with ``increment`` and ``seconds`` of the segment that ends at it (null if none)."""
-    on_trip = F.col("inferred_trip_id").isNotNull() & F.col("distance_along_trip").isNotNull()
-    w = Window.partitionBy("vehicle_id", "inferred_trip_id").orderBy("time_received", "distance_along_trip")
-    seg = reps.where(on_trip).withColumn(
-        "increment", F.col("distance_along_trip") - F.lag("distance_along_trip").over(w)).withColumn(
-        "seconds", (F.unix_micros("time_received") - F.unix_micros(F.lag("time_received").over(w))) / F.lit(1e6))
-    off_trip = reps.where(~on_trip | on_trip.isNull()).withColumn("increment", F.lit(None).cast("double")).withColumn(
-        "seconds", F.lit(None).cast("double"))
-    return seg.unionByName(off_trip)
+    """Every report, with ``increment`` and ``seconds`` of the segment that ends at it (null if none).
+
+    One window pass: reports on a trip are partitioned by (vehicle, trip);
+    every other report gets a key of its own, so it forms a partition of one
+    instead of all of a vehicle's off-trip reports meeting in one task.
+    """
+    on_trip = F.coalesce(F.col("inferred_trip_id").isNotNull() & F.col("distance_along_trip").isNotNull(),
+                         F.lit(False))
+    keyed = reps.withColumn("_on", on_trip).withColumn(
+        "_alone", F.when(~F.col("_on"), F.monotonically_increasing_id()))
+    w = Window.partitionBy("vehicle_id", "inferred_trip_id", "_alone").orderBy("time_received", "distance_along_trip")
+    increment = F.col("distance_along_trip") - F.lag("distance_along_trip").over(w)
+    seconds = (F.unix_micros("time_received") - F.unix_micros(F.lag("time_received").over(w))) / F.lit(1e6)
+    return keyed.withColumn("increment", F.when(F.col("_on"), increment)).withColumn(
+        "seconds", F.when(F.col("_on"), seconds)).drop("_on", "_alone")
 
 
 def _forward(c: str = "increment"):
