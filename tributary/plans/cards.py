@@ -11,7 +11,7 @@ from tributary.operators.aggregates import collect_ordered, latest_by_order
 from tributary.operators.relational import split_valid
 from tributary.operators.windows import first_per_group
 from tributary.sources.records import collapse_copies
-from tributary.tables import read_table
+from tributary.tables import read_table, spread
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 BURST_WINDOW = "30 seconds"
@@ -19,7 +19,7 @@ BURST_MIN_COUNT = 3
 
 
 def card_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "card_transactions")
+    return spread(read_table(spark, source_dir, "card_transactions"))
 
 
 def typed_transactions(records: DataFrame) -> tuple[DataFrame, DataFrame]:
