@@ -44,9 +44,13 @@ def order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_events(changes: DataFrame) -> DataFrame:
-    """Creates, snapshot reads and updates of ORDERS as flat rows, one per change address."""
-    return unwrap(changes.select("source_table", "op", "after", "partition", "offset", "timestamp"),
-                  [ORDERS_TABLE]).drop("source_table", "op")
+    """Creates, snapshot reads and updates of ORDERS as flat rows, one per change address.
+
+    Order rows are short, so copies are collapsed by hashing whole rows.
+    """
+    flat = unwrap(changes.select("source_table", "op", "after", "partition", "offset", "timestamp"),
+                  [ORDERS_TABLE], address=())
+    return collapse_copies(flat.drop("source_table", "op"))
 
 
 def events(spark: SparkSession, source_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -67,9 +71,10 @@ def orders_topic(source_table: Column) -> Column:
 def order_cdc_unwrap(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders stream from captured changes: allow-listed table, deletes dropped, new row image."""
     changes = order_changes(spark, source_dir)
-    flat = unwrap(changes.select("source_table", "op", "after", "partition", "offset", "timestamp"), [ORDERS_TABLE])
-    return flat.select(*ORDER_FIELDS, "partition", "offset", "timestamp",
-                       orders_topic(F.col("source_table")).alias("topic"))
+    flat = unwrap(changes.select("source_table", "op", "after", "partition", "offset", "timestamp"), [ORDERS_TABLE],
+                  address=())
+    return collapse_copies(flat.select(*ORDER_FIELDS, "partition", "offset", "timestamp",
+                                       orders_topic(F.col("source_table")).alias("topic")))
 
 
 def order_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
