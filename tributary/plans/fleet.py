@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.money import exact_sum
+from tributary.session import materialize
 from tributary.tables import read_table
 
 REPORT_COLUMNS = ["vehicle_id", "latitude", "longitude", "time_received", "distance_along_trip",
@@ -34,22 +35,37 @@ def fleet_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports(read_table(spark, source_dir, "bus_positions"))
 
 
-def with_segments(reps: DataFrame) -> DataFrame:
+def with_segments(reps: DataFrame, chunk: str = "1 hour") -> DataFrame:
     """Every report, with ``increment`` and ``seconds`` of the segment that ends at it (null if none).
 
-    One window pass: reports on a trip are partitioned by (vehicle, trip);
-    every other report gets a key of its own, so it forms a partition of one
-    instead of all of a vehicle's off-trip reports meeting in one task.
+    The previous report of a trip is found in two levels, so that even a
+    trip holding a large share of all reports is spread over many tasks:
+    ``lag`` within (vehicle, trip, hour of the report); the first report of
+    an hour takes its predecessor from a small table of each hour's last
+    report, carried forward to the next hour present. Reports off a trip get
+    a key of their own and no segment.
     """
     on_trip = F.coalesce(F.col("inferred_trip_id").isNotNull() & F.col("distance_along_trip").isNotNull(),
                          F.lit(False))
+    keys = ["vehicle_id", "inferred_trip_id", "_alone"]
     keyed = reps.withColumn("_on", on_trip).withColumn(
-        "_alone", F.when(~F.col("_on"), F.monotonically_increasing_id()))
-    w = Window.partitionBy("vehicle_id", "inferred_trip_id", "_alone").orderBy("time_received", "distance_along_trip")
-    increment = F.col("distance_along_trip") - F.lag("distance_along_trip").over(w)
-    seconds = (F.unix_micros("time_received") - F.unix_micros(F.lag("time_received").over(w))) / F.lit(1e6)
-    return keyed.withColumn("increment", F.when(F.col("_on"), increment)).withColumn(
-        "seconds", F.when(F.col("_on"), seconds)).drop("_on", "_alone")
+        "_alone", F.when(~F.col("_on"), F.monotonically_increasing_id())).withColumn(
+        "_chunk", F.window("time_received", chunk).start)
+    keyed = materialize(keyed)
+    point = F.struct(F.col("time_received").alias("t"), F.col("distance_along_trip").alias("d"))
+    within = Window.partitionBy(*keys, "_chunk").orderBy("time_received", "distance_along_trip")
+    rows = keyed.withColumn("_prev", F.lag(point).over(within))
+    last = keyed.where(F.col("_on")).groupBy(*keys, "_chunk").agg(F.max(point).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_chunk")
+    carry = last.select(*[F.col(k).alias(f"_c{i}") for i, k in enumerate(keys)], F.col("_chunk").alias("_cc"),
+                        F.lag("_last").over(before).alias("_carry"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_c{i}")) for i, k in enumerate(keys)] + [F.col("_chunk") == F.col("_cc")]
+    joined = rows.join(carry, on=cond, how="left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    increment = F.col("distance_along_trip") - prev["d"]
+    seconds = (F.unix_micros("time_received") - F.unix_micros(prev["t"])) / F.lit(1e6)
+    return joined.select(*reps.columns, F.when(F.col("_on"), increment).alias("increment"),
+                         F.when(F.col("_on"), seconds).alias("seconds"))
 
 
 def _forward(c: str = "increment"):
