@@ -221,3 +221,24 @@ def test_high_priority_stream_equals_batch(spark, data_root, tmp_path):
     out, ckpt = _fresh(tmp_path, "hp"), _fresh(tmp_path, "hp-ckpt")
     run_until_done(start_high_priority_stream(spark, source, out, ckpt))
     same_rows(spark.read.parquet(out).collect(), high_priority_readings(spark, source).collect())
+
+
+def test_sliding_sales_with_rocksdb_state(spark, data_root, tmp_path):
+    from tributary.streaming.runner import latest_batch, state_in_rocksdb
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    state_in_rocksdb(spark)
+    try:
+        source = os.path.join(data_root, "sf0.001")
+        out, ckpt = _fresh(tmp_path, "out"), _fresh(tmp_path, "ckpt")
+        run_until_done(retail_stream.start_sliding_sales(spark, source, out, ckpt))
+        streamed = retail.format_sliding_sales(latest_batch(spark, out).drop("batch_id")).collect()
+        batch = retail.format_sliding_sales(retail.sliding_sales_table(retail.purchase_lines(spark, source)))
+        same_rows(streamed, batch.collect(), ordered=True)
+        assert "RocksDB" in spark.conf.get(key)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -25,7 +25,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.session import run_folder
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def state_in_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed with the query) unless the session chose.
+
+    Complete-mode tables, long retention windows and de-duplication keep
+    state that outgrows executor memory at scale; RocksDB keeps it off heap.
+    The choice is recorded in each query's checkpoint, so it stays fixed
+    across restarts.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_STATE)
+
+
 def _trigger(writer, until_done: bool, processing_time: str | None):
+    if not until_done:
+        # A continuous query's state grows for as long as it runs; keep it in RocksDB.
+        state_in_rocksdb(SparkSession.getActiveSession())
     if until_done:
         return writer.trigger(availableNow=True)
     if processing_time:
