@@ -279,3 +279,18 @@ def test_strict_text_members(spark):
     got = [(r.s1.a, r.s1.n.b if r.s1.n else None, r.s2.a, r.s2.n.b if r.s2.n else None)
            for r in df.select(strict.alias("s1"), digits.alias("s2")).collect()]
     assert got == [("x", None, "x", "5"), (None, None, "7", None), (None, None, None, None)]
+
+
+def test_vectorized_restock_step_equals_loop():
+    import numpy as np
+
+    from tributary.streaming.retail import _restocks
+
+    rng = random.Random(3)
+    for _ in range(300):
+        level = rng.randrange(-10, 40)
+        qs = [rng.randrange(-2 if rng.random() < 0.2 else 0, 6) for _ in range(rng.randrange(1, 50))]
+        fire, existing, closing = _restocks(level, np.array(qs, dtype=np.int64))
+        got = [(j + 1, int(existing[j]), 15, int(existing[j]) + 15) for j in range(len(qs)) if fire[j]]
+        assert got == restock_loop(qs, level)
+        assert closing == level - sum(qs) + 15 * len(got)
