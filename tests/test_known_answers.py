@@ -284,13 +284,13 @@ def test_strict_text_members(spark):
 def test_vectorized_restock_step_equals_loop():
     import numpy as np
 
-    from tributary.streaming.retail import _restocks
+    from tributary.operators.restock import restock_step
 
     rng = random.Random(3)
     for _ in range(300):
         level = rng.randrange(-10, 40)
         qs = [rng.randrange(-2 if rng.random() < 0.2 else 0, 6) for _ in range(rng.randrange(1, 50))]
-        fire, existing, closing = _restocks(level, np.array(qs, dtype=np.int64))
+        fire, existing, closing = restock_step(level, np.array(qs, dtype=np.int64))
         got = [(j + 1, int(existing[j]), 15, int(existing[j]) + 15) for j in range(len(qs)) if fire[j]]
         assert got == restock_loop(qs, level)
         assert closing == level - sum(qs) + 15 * len(got)
