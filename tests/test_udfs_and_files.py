@@ -9,7 +9,7 @@ from conftest import same_rows
 from tributary.operators.asof import asof_join
 from tributary.operators.udfs import map_batches, map_cogroups, map_groups, sql_udf, sql_view, vector_udf
 from tributary.operators.windows import demean
-from tributary.sinks.files import csv_export, orc_roundtrip, write_documents, write_lines
+from tributary.sinks.files import csv_export, orc_roundtrip, read_documents, write_documents, write_lines
 from tributary.sinks.jdbc import derby_url, read_table, write_table, DERBY_DRIVER
 from tributary.sources.files import csv_scan
 from tributary.sources.records import assign_key, typed_stream
@@ -75,7 +75,10 @@ def test_csv_round_trip_and_orc(spark, tmp_path):
 def test_documents_and_lines_written(spark, tmp_path):
     docs = spark.createDataFrame([("ix", "1", '{"a": 1}'), ("ix", "2", '{"a": 2}')], "index string, doc_id string, doc string")
     write_documents(docs, str(tmp_path / "docs"))
-    assert spark.read.json(str(tmp_path / "docs")).count() == 2
+    write_documents(spark.createDataFrame([("ix", "2", '{"a": 3}')], "index string, doc_id string, doc string"),
+                    str(tmp_path / "docs"))
+    current = {r.doc_id: r.doc for r in read_documents(spark, str(tmp_path / "docs")).collect()}
+    assert current == {"1": '{"a": 1}', "2": '{"a": 3}'}
     write_lines(spark.createDataFrame([("m a=1 0",)], "line string"), str(tmp_path / "lines"))
     assert [r.value for r in spark.read.text(str(tmp_path / "lines")).collect()] == ["m a=1 0"]
 

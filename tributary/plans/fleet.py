@@ -129,9 +129,13 @@ FLEET_TABLES = {"fleet_reports": fleet_reports, "fleet_distance": fleet_distance
                 "fleet_day_summary": fleet_day_summary}
 
 
-def store(spark: SparkSession, source_dir: str, url: str, driver: str | None = None) -> None:
-    """Store the reports and every fleet result in relational tables of the same names."""
+def store(spark: SparkSession, source_dir: str, url: str, driver: str | None = None,
+          mode: str = "errorifexists") -> None:
+    """Store the reports and every fleet result in relational tables of the same names.
+
+    Existing tables are refused unless the caller passes another mode.
+    """
     from tributary.sinks.jdbc import write_table
 
     for table, job in FLEET_TABLES.items():
-        write_table(job(spark, source_dir), url, table, driver=driver)
+        write_table(job(spark, source_dir), url, table, driver=driver, mode=mode)

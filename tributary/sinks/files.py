@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -29,27 +30,47 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema, sep: str = "
     spark.read.csv(src, schema=schema, sep=sep, header=True).write.mode("errorifexists").parquet(dst)
 
 
-def csv_export(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
-    """CSV output; one file only on request, since it funnels all rows through one task."""
+def csv_export(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
+               mode: str = "errorifexists") -> None:
+    """CSV output; one file only on request, since it funnels all rows through one task.
+
+    An existing target is refused unless the caller passes another mode.
+    """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").csv(path, header=header)
+    out.write.mode(mode).csv(path, header=header)
 
 
-def orc_roundtrip(df: DataFrame, path: str) -> DataFrame:
+def orc_roundtrip(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ORC and read it back."""
-    df.write.mode("overwrite").orc(path)
+    df.write.mode(mode).orc(path)
     return df.sparkSession.read.orc(path)
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
-    """One JSON document per row under ``path/index=<index>``; a re-run replaces the indexes it writes."""
-    (documents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("index").json(path))
+    """Append one JSON document per row under ``path/index=<index>/written=<time of this write>``.
+
+    Nothing written earlier is touched; ``read_documents`` keeps the newest
+    version of each document id, so a re-run replaces documents by id.
+    """
+    import time
+
+    written = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
+    (documents.withColumn("written", F.lit(written)).write.mode("append")
+     .partitionBy("index", "written").json(path))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The current documents: the newest written version of each (index, doc_id)."""
+    docs = spark.read.json(path)
+    newest = F.max_by(F.struct(*[F.col(c) for c in docs.columns if c not in ("index", "doc_id", "written")]),
+                      F.col("written"))
+    latest = docs.groupBy("index", "doc_id").agg(newest.alias("_d"))
+    return latest.select("index", "doc_id", "_d.*")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Text lines, one per row."""
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.mode(mode).text(path)
 
 
 def preview(df: DataFrame, kind: str = "console", name: str | None = None, rows: int = 25,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
-def write_table(df: DataFrame, url: str, table: str, mode: str = "overwrite", driver: str | None = None,
+def write_table(df: DataFrame, url: str, table: str, mode: str = "errorifexists", driver: str | None = None,
                 batch_size: int = 10000) -> None:
     props = {"batchsize": str(batch_size)}
     if driver:
