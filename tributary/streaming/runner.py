@@ -42,15 +42,12 @@ def state_in_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_STATE)
 
 
-def _trigger(writer, until_done: bool, processing_time: str | None):
-    if not until_done:
-        # A continuous query's state grows for as long as it runs; keep it in RocksDB.
-        state_in_rocksdb(SparkSession.getActiveSession())
+def _trigger(df: DataFrame, writer, until_done: bool, processing_time: str | None):
     if until_done:
         return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
+    # A continuous query's state grows for as long as it runs; keep it in RocksDB.
+    state_in_rocksdb(df.sparkSession)
+    return writer.trigger(processingTime=processing_time) if processing_time else writer
 
 
 def dedupe_stream(df: DataFrame, keys: Sequence[str], event_time: str = "timestamp",
@@ -71,7 +68,7 @@ def append_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: Seq
         "checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, until_done, processing_time).start()
+    return _trigger(df, writer, until_done, processing_time).start()
 
 
 def write_batches(df: DataFrame, path: str, checkpoint: str, mode: str, until_done: bool = True,
@@ -83,7 +80,7 @@ def write_batches(df: DataFrame, path: str, checkpoint: str, mode: str, until_do
         out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, until_done, processing_time).start()
+    return _trigger(df, writer, until_done, processing_time).start()
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -148,7 +145,7 @@ def write_split_batches(df: DataFrame, flag: str, good_path: str, bad_path: str,
         batch.unpersist()
 
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, until_done, processing_time).start()
+    return _trigger(df, writer, until_done, processing_time).start()
 
 
 def merge_batches(df: DataFrame, path: str, checkpoint: str,
@@ -167,7 +164,7 @@ def merge_batches(df: DataFrame, path: str, checkpoint: str,
         merge(previous, batch).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
 
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, until_done, processing_time).start()
+    return _trigger(df, writer, until_done, processing_time).start()
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
