@@ -49,13 +49,19 @@ def collect_ordered(value: Column | str, order: Column) -> Column:
 
 
 def share_of_total(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Adds value * 100 divided by the sum of ``value`` over all rows of the frame.
+    """Adds value * 100 divided by the sum of ``value`` over all rows of the frame."""
+    return shares_of_total(df, {name: value})
 
-    The total is a scalar subquery (partial sums, then one row), never a
-    window over the whole frame.
+
+def shares_of_total(df: DataFrame, shares: dict[str, str]) -> DataFrame:
+    """Adds, for each {name: value}, value * 100 divided by the sum of ``value`` over all rows.
+
+    All totals come from one scalar subquery (partial sums, then one row)
+    returning a struct, so the frame is computed once more, not once per
+    share, and never gathered into a window over all rows.
     """
-    total = df.agg(F.sum(F.col(value)))
-    return df.withColumn(name, F.try_divide(F.col(value) * F.lit(100.0), total.scalar()))
+    totals = df.agg(F.struct(*[F.sum(F.col(v)).alias(n) for n, v in shares.items()])).scalar()
+    return df.withColumns({n: F.try_divide(F.col(v) * F.lit(100.0), totals.getField(n)) for n, v in shares.items()})
 
 
 def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tributary.functions.money import cents, exact_avg, exact_sum
 from tributary.functions.text import upper_case
 from tributary.functions.time import format_in_zone, parse_date_multi
-from tributary.operators.aggregates import conditional_share, share_of_total
+from tributary.operators.aggregates import conditional_share, shares_of_total
 from tributary.operators.relational import recode
 from tributary.sources.cdc import current_state, rename_topic, unwrap
 from tributary.sources.records import collapse_copies
@@ -200,8 +200,7 @@ def monthly(localized_orders: DataFrame) -> DataFrame:
         (exact_avg("valor_total_usd") * F.lit(100.0)).alias("avg_usd_x100"),
         *[conditional_share(F.col("fabricante") == F.lit(name)).alias(col)
           for col, name in MONTHLY_SHARE_MAKERS.items()])
-    agg = share_of_total(agg, "total_orders", "total_orders_percent")
-    agg = share_of_total(agg, "total_usd", "total_usd_percent")
+    agg = shares_of_total(agg, {"total_orders_percent": "total_orders", "total_usd_percent": "total_usd"})
     return agg.select("id", "total_orders", "total_usd", "avg_usd_x100", "total_orders_percent",
                       "total_usd_percent", *MONTHLY_SHARE_MAKERS)
 
