@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.text import email_local_part
@@ -57,10 +57,32 @@ def anomalies(transactions: DataFrame, size: str = BURST_WINDOW, min_count: int
         "total_amount", "tx_ids", F.col("w.start").alias("start_boundary"), F.col("w.end").alias("end_boundary"))
 
 
+def bursts(transactions: DataFrame, size: str = BURST_WINDOW, min_count: int = BURST_MIN_COUNT) -> DataFrame:
+    """Batch form of ``anomalies`` that builds id lists only for groups that reach ``min_count``.
+
+    Rows are shuffled once by (card, window start): a count over that
+    partition drops the many single-transaction groups, and the final
+    aggregation reuses the same partitioning, so no further shuffle occurs.
+    A group is one card's transactions in one window, bounded by the window.
+    """
+    keyed = transactions.where(F.col("card_number").isNotNull()).withColumn(
+        "_w", F.window("event_time", size).start)
+    group = Window.partitionBy("card_number", "_w")
+    candidates = keyed.withColumn("_n", F.count(F.lit(1)).over(group)).where(F.col("_n") >= min_count)
+    arrival = F.struct(F.col("offset"), F.col("partition"))
+    agg = candidates.groupBy("card_number", "_w").agg(
+        latest_by_order("email_address", arrival).alias("email_address"),
+        F.count(F.lit(1)).alias("n_attempts"), F.sum("amount").alias("total_amount"),
+        collect_ordered("tx_id", arrival).alias("tx_ids"))
+    return agg.select(F.col("card_number").alias("card_number_key"), "card_number", "email_address", "n_attempts",
+                      "total_amount", "tx_ids", F.col("_w").alias("start_boundary"),
+                      (F.col("_w") + F.expr(f"INTERVAL {size}")).alias("end_boundary"))
+
+
 def card_anomalies(spark: SparkSession, source_dir: str, size: str = BURST_WINDOW,
                    min_count: int = BURST_MIN_COUNT) -> DataFrame:
     """Cards with three or more transactions inside one 30-second window."""
-    return anomalies(card_transactions_ingest(spark, source_dir), size, min_count)
+    return bursts(card_transactions_ingest(spark, source_dir), size, min_count)
 
 
 def transaction_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
