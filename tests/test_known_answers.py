@@ -13,7 +13,7 @@ from tributary.functions.time import format_in_zone, parse_date_multi
 from tributary.operators.asof import asof_join
 from tributary.operators.restock import restock_events, restock_loop
 from tributary.operators.windows import demean, first_per_group
-from tributary.plans.cards import anomalies, typed_transactions
+from tributary.plans.cards import anomalies, bursts, typed_transactions
 from tributary.plans.retail import nearest_match
 from tributary.plans.telemetry import high_priority
 from tributary.sinks.metrics import line_protocol, numeric_members
@@ -32,7 +32,9 @@ def test_card_burst_found_once(spark):
             for i, (tx, card, t, a) in enumerate(CARD_ROWS)]
     df = spark.createDataFrame(rows, "tx_id string, email_address string, card_number string, timestamp string, "
                                      "amount decimal(12,2), partition int, offset bigint")
-    out = anomalies(typed_transactions(df)[0]).collect()
+    typed = typed_transactions(df)[0]
+    assert sorted(tuple(r) for r in bursts(typed).collect()) == sorted(tuple(r) for r in anomalies(typed).collect())
+    out = anomalies(typed).collect()
     assert len(out) == 1
     r = out[0]
     assert (r.card_number, r.n_attempts, r.total_amount, r.tx_ids) == ("A", 3, Decimal("232.41"), ["t1", "t4", "t7"])
