@@ -29,11 +29,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-def duck(folder):
+def duck(folder, zone="UTC"):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{zone}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con

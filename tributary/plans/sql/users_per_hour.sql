@@ -1,4 +1,4 @@
-SELECT strftime(to_timestamp(floor(epoch("timestamp") / 3600) * 3600), '%Y-%m-%dT%H:%M:%S') || '+0000'
+SELECT strftime(make_timestamp(((floor(epoch("timestamp") / 3600) * 3600) * 1000000)::BIGINT), '%Y-%m-%dT%H:%M:%S') || '+0000'
            AS window_start_ts,
        platform, count(*) AS users_amount
 FROM (SELECT DISTINCT ON (partition, "offset") * FROM signup_events)
