@@ -60,7 +60,8 @@ def run_edits_per_user_window(spark: SparkSession, source_dir: str) -> DataFrame
     lake, schema = land_lake(spark, source_dir)
     out, checkpoint = new_run(spark, "edits_per_user_window")
     run_until_done(start_edits_per_user_window(spark, lake, schema, out, checkpoint))
-    return latest_rows(read_batches(spark, out), ["start", "user"]).select("start", "end", "user", "count")
+    changes = read_batches(spark, out, "start timestamp, end timestamp, user string, count bigint")
+    return latest_rows(changes, ["start", "user"]).select("start", "end", "user", "count")
 
 
 def start_window_summary_approx(spark: SparkSession, source_dir: str, out: str, checkpoint: str,

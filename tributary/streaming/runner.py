@@ -83,19 +83,33 @@ def write_batches(df: DataFrame, path: str, checkpoint: str, mode: str, until_do
     return _trigger(df, writer, until_done, processing_time).start()
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All batch folders written by ``write_batches``, with their ``batch_id``."""
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ids of the ``prefix=N`` folders under ``path`` (none when the path does not exist yet)."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
+            if s.isDirectory() and s.getPath().getName().startswith(f"{prefix}=")]
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All batch folders written by ``write_batches``, with their ``batch_id``.
+
+    Before any batch is written the result is empty, with ``schema`` (the
+    stream's columns) when given.
+    """
+    if not _folders(spark, path, "batch_id") and schema is not None:
+        return spark.createDataFrame([], f"{schema}, batch_id int")
     return spark.read.parquet(path)
 
 
-def latest_batch(spark: SparkSession, path: str) -> DataFrame:
+def latest_batch(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The newest batch written by ``write_batches`` (the current result of a complete-mode job)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
-           if s.isDirectory() and s.getPath().getName().startswith("batch_id=")]
+    ids = _folders(spark, path, "batch_id")
     if not ids:
+        if schema is not None:
+            return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"no batch written under {path}")
     return spark.read.parquet(f"{path}/batch_id={max(ids)}")
 
@@ -169,9 +183,7 @@ def merge_batches(df: DataFrame, path: str, checkpoint: str,
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest version written by ``merge_batches``."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
-           if s.isDirectory() and s.getPath().getName().startswith("version=")]
+    ids = _folders(spark, path, "version")
+    if not ids:
+        raise FileNotFoundError(f"no version written under {path}")
     return spark.read.parquet(f"{path}/version={max(ids)}")
