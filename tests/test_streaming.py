@@ -242,3 +242,23 @@ def test_sliding_sales_with_rocksdb_state(spark, data_root, tmp_path):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_purchase_ingest_resumes_without_loss_or_repeats(spark, data_root, tmp_path):
+    from tributary.streaming.retail import start_purchase_ingest
+
+    source = os.path.join(data_root, "odd")
+    staged = _fresh(tmp_path, "source")
+    records = spark.read.parquet(f"{source}/purchase_records.parquet")
+    cut = records.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    # Slices land in record-time order, as an archive of a log does.
+    records.where(F.col("timestamp") < cut).coalesce(1).write.parquet(f"{staged}/purchase_records.parquet")
+    lines, quarantine, checkpoint = (_fresh(tmp_path, n) for n in ("lines", "quarantine", "ckpt"))
+    run_until_done(start_purchase_ingest(spark, staged, lines, quarantine, checkpoint))
+    records.where(F.col("timestamp") >= cut).coalesce(1).write.mode("append").parquet(
+        f"{staged}/purchase_records.parquet")
+    run_until_done(start_purchase_ingest(spark, staged, lines, quarantine, checkpoint))
+    run_until_done(start_purchase_ingest(spark, staged, lines, quarantine, checkpoint))
+    exp_lines, exp_bad = retail.decode_purchases(spark.read.parquet(f"{source}/purchase_records.parquet"))
+    same_rows(spark.read.parquet(lines).drop("batch_id").collect(), exp_lines.collect())
+    same_rows(spark.read.parquet(quarantine).drop("batch_id").collect(), exp_bad.collect())
