@@ -262,3 +262,21 @@ def test_purchase_ingest_resumes_without_loss_or_repeats(spark, data_root, tmp_p
     exp_lines, exp_bad = retail.decode_purchases(spark.read.parquet(f"{source}/purchase_records.parquet"))
     same_rows(spark.read.parquet(lines).drop("batch_id").collect(), exp_lines.collect())
     same_rows(spark.read.parquet(quarantine).drop("batch_id").collect(), exp_bad.collect())
+
+
+def test_hourly_table_pull_and_push(spark, data_root, tmp_path):
+    from tributary.plans.orders import orders_by_hour_lookup
+    from tributary.streaming.orders import follow_hourly, lookup_hourly, start_orders_by_hour
+
+    source = os.path.join(data_root, "sf0.001")
+    out, ckpt = _fresh(tmp_path, "hourly"), _fresh(tmp_path, "ckpt")
+    run_until_done(start_orders_by_hour(spark, source, out, ckpt))
+    pulled = lookup_hourly(spark, out, "Ford").select("window_start", "order_count", "total_value_usd")
+    same_rows(pulled.collect(), orders_by_hour_lookup(spark, source).select(
+        "window_start", "order_count", "total_value_usd").collect())
+    pushed, push_ckpt = _fresh(tmp_path, "pushed"), _fresh(tmp_path, "push-ckpt")
+    from tributary.streaming.runner import append_to_files
+
+    run_until_done(append_to_files(follow_hourly(spark, out, "Ford"), pushed, push_ckpt))
+    assert spark.read.parquet(pushed).where(F.col("make") != "Ford").count() == 0
+    assert spark.read.parquet(pushed).count() == pulled.count()

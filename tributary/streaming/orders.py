@@ -133,3 +133,24 @@ def run_orders_by_hour_documents(spark: SparkSession, source_dir: str) -> DataFr
     run_until_done(start_orders_by_hour(spark, source_dir, out, checkpoint, "GMT"))
     changes = read_batches(spark, out).withColumnRenamed("window_start_ts", "window_start_ts_gmt")
     return latest_rows(hourly_document_changes(changes), ["doc_id"]).select("make", "window_start", "doc_id", "doc")
+
+
+HOURLY_SCHEMA = "window_start_ts string, make string, order_count bigint, total_value_usd double, window_start timestamp"
+
+
+def current_hourly(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a stored hourly table (its changelog reduced to the newest row per key)."""
+    changes = read_batches(spark, path, HOURLY_SCHEMA)
+    return latest_rows(changes, ["window_start_ts", "make"])
+
+
+def lookup_hourly(spark: SparkSession, path: str, make: str) -> DataFrame:
+    """One make's current rows of a stored hourly table (a pull query: the key filter runs first)."""
+    changes = read_batches(spark, path, HOURLY_SCHEMA).where(F.col("make") == F.lit(make))
+    return latest_rows(changes, ["window_start_ts", "make"])
+
+
+def follow_hourly(spark: SparkSession, path: str, make: str) -> DataFrame:
+    """A stream of the changes to one make's hourly rows as batches are emitted (a push query)."""
+    schema = f"{HOURLY_SCHEMA}, batch_id int"
+    return spark.readStream.schema(schema).parquet(path).where(F.col("make") == F.lit(make))
