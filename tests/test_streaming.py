@@ -280,3 +280,18 @@ def test_hourly_table_pull_and_push(spark, data_root, tmp_path):
     run_until_done(append_to_files(follow_hourly(spark, out, "Ford"), pushed, push_ckpt))
     assert spark.read.parquet(pushed).where(F.col("make") != "Ford").count() == 0
     assert spark.read.parquet(pushed).count() == pulled.count()
+
+
+def test_card_anomalies_published_as_records(spark, data_root, tmp_path):
+    import json
+
+    from tributary.plans.cards import card_anomalies
+    from tributary.streaming.cards import start_card_anomalies
+
+    source = os.path.join(data_root, "sf0.01")
+    out, ckpt = _fresh(tmp_path, "records"), _fresh(tmp_path, "ckpt")
+    run_until_done(start_card_anomalies(spark, source, out, ckpt, as_records=True))
+    records = spark.read.parquet(out).collect()
+    cards = {json.loads(bytes(r.value))["card_number_key"] for r in records}
+    assert cards == {r.card_number_key for r in card_anomalies(spark, source).collect()}
+    assert all(bytes(r.key).decode() == json.loads(bytes(r.value))["card_number_key"] for r in records)

@@ -97,3 +97,12 @@ def email_user_names(spark: SparkSession, source_dir: str) -> DataFrame:
     emails = card_records(spark, source_dir).select("email_address").where(
         F.col("email_address").isNotNull()).distinct()
     return emails.select("email_address", email_local_part("email_address").alias("user_name"))
+
+
+def anomalies_as_records(anomaly_rows: DataFrame, topic: str = "anomalies") -> DataFrame:
+    """Burst rows as records for the anomalies topic: key card number, JSON value of the row."""
+    from tributary.functions.json import encode_json
+
+    return anomaly_rows.select(F.col("card_number_key").cast("binary").alias("key"),
+                               encode_json(*anomaly_rows.columns).cast("binary").alias("value"),
+                               F.lit(topic).alias("topic"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.time import parse_timestamp
-from tributary.plans.cards import BURST_MIN_COUNT, BURST_WINDOW, EVENT_TIME_FORMAT, anomalies
+from tributary.plans.cards import (BURST_MIN_COUNT, BURST_WINDOW, EVENT_TIME_FORMAT, anomalies,
+                                   anomalies_as_records)
 from tributary.streaming.runner import (latest_rows, new_run, read_batches, run_until_done, write_batches,
                                         write_split_batches)
 from tributary.tables import stream_table
@@ -29,17 +30,17 @@ def start_transaction_ingest(spark: SparkSession, source_dir: str, out: str, qua
 
 
 def start_card_anomalies(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                         retention: str = "1000 days", until_done: bool = True):
+                         retention: str = "1000 days", until_done: bool = True, as_records: bool = False):
     """Maintain the burst table per card and window in update mode.
 
     Windows are kept for ``retention`` of event time (the watermark), which
     also bounds the state; each emitted change lands in its batch folder,
-    the anomalies archive.
+    the anomalies archive (as key and JSON value records with ``as_records``).
     """
     typed = transaction_stream(spark, source_dir).where(F.col("event_time").isNotNull())
     typed = typed.withWatermark("event_time", retention).dropDuplicatesWithinWatermark(["partition", "offset"])
     return write_batches(anomalies(typed, BURST_WINDOW, BURST_MIN_COUNT), out, checkpoint, "update",
-                         until_done=until_done)
+                         until_done=until_done, transform=anomalies_as_records if as_records else None)
 
 
 def run_card_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
