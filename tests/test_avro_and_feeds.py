@@ -49,7 +49,7 @@ def test_tombstones_and_unknown_schemas_skipped(spark):
 
 
 def test_event_feed_keeps_messages_with_json(spark):
-    # Made-up feed events for the test.
+    # Made-up feed events for the test, one with deliberately invalid data.
     events = spark.createDataFrame([("message", '{"$schema": "s", "title": "A", "log_params": "x"}'),
                                     ("message", "not json"), ("heartbeat", '{"title": "B"}'),
                                     ("message", '{"title": "C"}')], "event string, data string")

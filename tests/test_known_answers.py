@@ -43,6 +43,7 @@ def test_card_burst_found_once(spark):
 
 
 def test_card_time_quarantine(spark):
+    # Made-up transactions for the test, two with unreadable times.
     df = spark.createDataFrame([("x", None, "A", "2020-04-22 03:19:58", Decimal(1), 0, 0),
                                 ("y", None, "A", None, Decimal(1), 0, 1),
                                 ("z", None, "A", "2020-04-22T03:19:58", Decimal(1), 0, 2)],
@@ -187,6 +188,7 @@ def test_topic_rename_anchored(spark):
 
 
 def test_numeric_members_only(spark):
+    # Made-up payloads for the test, the last one deliberately cut off.
     df = spark.createDataFrame([('{"a":1,"b":"2","c":true,"d":1.5,"e":null}',), ("[1]",), ("{bad",)], "s string")
     got = [r.f for r in df.select(numeric_members(F.col("s")).alias("f")).collect()]
     assert got[0] == {"a": 1.0, "d": 1.5} and got[1] is None and got[2] is None
@@ -223,6 +225,7 @@ def test_first_per_group_keeps_whole_row(spark):
 def test_json_member_types(spark):
     from tributary.plans.retail import decode_purchases
 
+    # Made-up record values for the test, some deliberately corrupted (wrong member types, cut-off JSON).
     values = [b'{"price": "2.5", "quantity": "1", "product_id": "A", "total_purchase": 1.005}',
               b'{"product_id": 12, "transaction_id": true, "transaction_time": {"a": 1}, "quantity": 1}',
               b'{"price": 2.5, "quantity": 2, "supplement_price": 0, "member_discount": 0.1, "product_id": "B"}',
