@@ -61,6 +61,7 @@ def test_event_feed_keeps_messages_with_json(spark):
 
 
 def test_snapshot_explode(spark):
+    # Made-up snapshot documents for the test.
     docs = spark.createDataFrame([('{"data": {"stations": [{"station_id": "7", "last_reported": 60, "bikes": 3, '
                                    '"ok": true}, {"station_id": "8", "last_reported": 120, "bikes": "2"}]}}',)],
                                  "doc string")

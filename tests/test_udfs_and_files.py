@@ -118,6 +118,7 @@ def test_small_helpers(spark, tmp_path):
     append_rows(spark, [(1, "a")], "id int, s string", path)
     append_rows(spark, [(2, "b")], "id int, s string", path)
     assert spark.read.parquet(path).count() == 2
+    # Made-up rows for the test, not measurements of anyone.
     csv = tmp_path / "heart.csv"
     csv.write_text("idx,age,chol\n0,63,233\n1,37,\n")
     records = publish_csv(spark, str(csv), "idx int, age int, chol int", key=None, drop=["idx"]).collect()
