@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 _RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Time text is read with whole-string patterns; the legacy parser would accept trailing text.
+    "spark.sql.legacy.timeParserPolicy": "CORRECTED",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,7 +24,7 @@ _RUNTIME_SETTINGS = {
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and keep adaptive execution on."""
+    """Pin the session to UTC and strict time parsing, and keep adaptive execution on."""
     for key, value in _RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
