@@ -168,3 +168,33 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     out = str(tmp_path / "board")
     assert main(["product_leaderboard", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 25
+
+
+def test_file_streams_and_batch_callback(spark, tmp_path):
+    import pytest as _pytest
+
+    from tributary.sinks.files import csv_to_parquet, for_each_batch
+    from tributary.sources.files import csv_infer, csv_stream, parquet_stream
+    from tributary.streaming.runner import run_until_done
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_text("udi,torque\n1,40.5\n2,\n")
+    (folder / "b.csv").write_text("udi,torque\n3,41.0\n")
+    assert dict(csv_infer(spark, str(folder)).dtypes) == {"udi": "int", "torque": "double"}
+    seen = []
+    stream = csv_stream(spark, str(folder), "udi long, torque double", max_files_per_trigger=1)
+    query = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "c1")).foreachBatch(
+        lambda batch, batch_id: seen.append((batch_id, batch.count()))).start()
+    run_until_done(query)
+    assert sorted(n for _, n in seen) == [1, 2]
+    out = str(tmp_path / "parquet")
+    csv_to_parquet(spark, str(folder), out, "udi long, torque double")
+    with _pytest.raises(Exception):
+        csv_to_parquet(spark, str(folder), out, "udi long, torque double")
+    counted = []
+    query = for_each_batch(parquet_stream(spark, out), lambda batch, batch_id: counted.append(batch.count()),
+                           str(tmp_path / "c3"))
+    query.processAllAvailable()
+    query.stop()
+    assert sum(counted) == 3
