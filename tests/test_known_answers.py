@@ -175,6 +175,13 @@ def test_zone_labels(spark):
     assert got == ["01:30:00+0100", "03:30:00+0200"]
 
 
+def test_zone_labels_negative_and_half_hour(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 15, 12, 0),)], "ts timestamp")
+    got = df.select(format_in_zone("ts", "HH:mm", "America/St_Johns").alias("a"),
+                    format_in_zone("ts", "HH:mm", "Asia/Kolkata").alias("b")).first()
+    assert (got.a, got.b) == ("08:30-0330", "17:30+0530")
+
+
 def test_line_total(spark):
     df = spark.createDataFrame([(2, 4.99, 1.99, 0.10), (1, 3.25, 0.0, 0.10), (None, 1.0, 0.0, 0.0)],
                                "q int, p double, s double, d double")
