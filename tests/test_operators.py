@@ -75,3 +75,17 @@ def test_preview_in_memory(spark):
 
     preview(spark.range(3), kind="memory", name="preview_numbers")
     assert spark.table("preview_numbers").count() == 3
+
+
+def test_graph_sets_aside_incomplete_identities(spark):
+    from tributary.plans.orders import ORDER_FIELDS, graph_vertices, rejected_vertices
+
+    schema = ", ".join(f"{c} {t}" for c, t in zip(ORDER_FIELDS, ["bigint", "bigint", "double"] + ["string"] * 7))
+    rows = [(1, 7, 10.0, "Ford", "T", "Lyon", "Acme", "1 Road", None, None),
+            (2, 8, 11.0, None, "T", "Lyon", "Acme", "2 Road", None, None),
+            (3, None, 12.0, "Ford", "T", "Nice", "Acme", "3 Road", None, None)]
+    df = spark.createDataFrame(rows, schema)
+    assert sorted(r.id for r in rejected_vertices(df).collect()) == [2, 3]
+    labels = sorted((r.label, r.city, r.customer_id) for r in graph_vertices(df).collect())
+    assert labels == [("City", "Lyon", None), ("City", "Nice", None), ("Customer", "Lyon", 7), ("Customer", "Lyon", 8),
+                      ("Vehicle", None, None)]
