@@ -295,3 +295,23 @@ def test_card_anomalies_published_as_records(spark, data_root, tmp_path):
     cards = {json.loads(bytes(r.value))["card_number_key"] for r in records}
     assert cards == {r.card_number_key for r in card_anomalies(spark, source).collect()}
     assert all(bytes(r.key).decode() == json.loads(bytes(r.value))["card_number_key"] for r in records)
+
+
+def test_machine_count_streams_equal_batch(spark, data_root, tmp_path):
+    from tributary.plans import telemetry
+    from tributary.streaming.runner import latest_batch, latest_rows
+    from tributary.streaming.telemetry import start_machine_counts
+
+    source = os.path.join(data_root, "sf0.001")
+    cases = [({"size": "30 minutes", "slide": "5 minutes"}, "complete", telemetry.machine_count_30min_sliding),
+             ({"size": None}, "complete", telemetry.machine_count_by_type),
+             ({"size": "5 minutes", "by_type": True}, "update", telemetry.machine_count_5min_by_type)]
+    for i, (kwargs, mode, batch_job) in enumerate(cases):
+        out, ckpt = _fresh(tmp_path, f"out{i}"), _fresh(tmp_path, f"ckpt{i}")
+        run_until_done(start_machine_counts(spark, source, out, ckpt, mode=mode, **kwargs))
+        expected = batch_job(spark, source)
+        if mode == "complete":
+            got = latest_batch(spark, out).drop("batch_id")
+        else:
+            got = latest_rows(read_batches(spark, out), ["start", "machine_type"])
+        same_rows(got.select(*expected.columns).collect(), expected.collect())
