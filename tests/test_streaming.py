@@ -315,3 +315,22 @@ def test_machine_count_streams_equal_batch(spark, data_root, tmp_path):
         else:
             got = latest_rows(read_batches(spark, out), ["start", "machine_type"])
         same_rows(got.select(*expected.columns).collect(), expected.collect())
+
+
+def test_maintained_make_tables_equal_batch(spark, data_root, tmp_path):
+    from tributary.plans import orders
+    from tributary.streaming.orders import start_orders_table
+    from tributary.streaming.runner import latest_rows
+
+    source = os.path.join(data_root, "sf0.01")
+    staged = _fresh(tmp_path, "source")
+    _split_by_record_time(spark, source, staged, "order_changes", 3)
+    cases = [(orders.totals_by_make, orders.order_totals_by_make),
+             (lambda ev: orders.average_by(ev, "make", "order_total_usd"), orders.average_value_by_make)]
+    for i, (aggregate, batch_job) in enumerate(cases):
+        out, ckpt = _fresh(tmp_path, f"out{i}"), _fresh(tmp_path, f"ckpt{i}")
+        query = start_orders_table(spark, staged, out, ckpt, aggregate)
+        run_until_done(query)
+        expected = batch_job(spark, source)
+        got = latest_rows(read_batches(spark, out), ["make"]).select(*expected.columns)
+        same_rows(got.collect(), expected.collect())

@@ -154,3 +154,10 @@ def follow_hourly(spark: SparkSession, path: str, make: str) -> DataFrame:
     """A stream of the changes to one make's hourly rows as batches are emitted (a push query)."""
     schema = f"{HOURLY_SCHEMA}, batch_id int"
     return spark.readStream.schema(schema).parquet(path).where(F.col("make") == F.lit(make))
+
+
+def start_orders_table(spark: SparkSession, source_dir: str, out: str, checkpoint: str, aggregate,
+                       until_done: bool = True):
+    """Maintain any aggregate of the orders stream in update mode (totals per make, mean value per make, ...)."""
+    return write_batches(aggregate(order_event_stream(spark, source_dir)), out, checkpoint, "update",
+                         until_done=until_done)
