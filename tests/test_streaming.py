@@ -334,3 +334,20 @@ def test_maintained_make_tables_equal_batch(spark, data_root, tmp_path):
         expected = batch_job(spark, source)
         got = latest_rows(read_batches(spark, out), ["make"]).select(*expected.columns)
         same_rows(got.collect(), expected.collect())
+
+
+def test_signup_streams_equal_batch(spark, data_root, tmp_path):
+    from tributary.plans.telemetry import users_normalized, users_per_hour
+    from tributary.streaming.runner import latest_rows
+    from tributary.streaming.telemetry import start_users_normalized, start_users_per_hour
+
+    source = os.path.join(data_root, "odd")
+    out, ckpt = _fresh(tmp_path, "norm"), _fresh(tmp_path, "norm-ckpt")
+    run_until_done(start_users_normalized(spark, source, out, ckpt))
+    expected = users_normalized(spark, source)
+    same_rows(spark.read.parquet(out).select(*expected.columns).collect(), expected.collect())
+    out, ckpt = _fresh(tmp_path, "hourly"), _fresh(tmp_path, "hourly-ckpt")
+    run_until_done(start_users_per_hour(spark, source, out, ckpt))
+    got = latest_rows(read_batches(spark, out), ["window_start_ts", "platform"])
+    same_rows(got.select("window_start_ts", "platform", "users_amount").collect(),
+              users_per_hour(spark, source).collect())
