@@ -351,3 +351,17 @@ def test_signup_streams_equal_batch(spark, data_root, tmp_path):
     got = latest_rows(read_batches(spark, out), ["window_start_ts", "platform"])
     same_rows(got.select("window_start_ts", "platform", "users_amount").collect(),
               users_per_hour(spark, source).collect())
+
+
+def test_derived_table_stream(spark, data_root, tmp_path):
+    from tributary.plans.orders import row_mean
+    from tributary.plans.telemetry import tank_temperature_mean
+    from tributary.streaming.telemetry import start_derived_table
+
+    source = os.path.join(data_root, "sf0.001")
+    out, ckpt = _fresh(tmp_path, "tank"), _fresh(tmp_path, "ckpt")
+    run_until_done(start_derived_table(
+        spark, source, "tank_readings", lambda df: df.withColumn("temperature_mean", row_mean([f"t{i}" for i in range(10)])),
+        out, ckpt))
+    expected = tank_temperature_mean(spark, source)
+    same_rows(spark.read.parquet(out).select(*expected.columns).collect(), expected.collect())
