@@ -365,3 +365,33 @@ def test_derived_table_stream(spark, data_root, tmp_path):
         out, ckpt))
     expected = tank_temperature_mean(spark, source)
     same_rows(spark.read.parquet(out).select(*expected.columns).collect(), expected.collect())
+
+
+def test_order_and_card_streams_equal_batch(spark, data_root, tmp_path):
+    import json
+
+    from tributary.plans.cards import typed_transactions
+    from tributary.plans.orders import high_value_orders, order_cdc_unwrap
+    from tributary.streaming.cards import start_transaction_ingest
+    from tributary.streaming.orders import start_high_value_stream, start_orders_stream
+
+    source = os.path.join(data_root, "odd")
+    out, ckpt = _fresh(tmp_path, "orders"), _fresh(tmp_path, "orders-ckpt")
+    run_until_done(start_orders_stream(spark, source, out, ckpt))
+    records = spark.read.parquet(out).collect()
+    expected = {(r.partition, r.offset): r for r in order_cdc_unwrap(spark, source).collect()}
+    assert len(records) == len(expected)
+    for r in records:
+        want = expected[(r.partition, r.offset)]
+        assert r.topic == want.topic and json.loads(bytes(r.value)).get("make") == want.make
+
+    out, ckpt = _fresh(tmp_path, "high"), _fresh(tmp_path, "high-ckpt")
+    run_until_done(start_high_value_stream(spark, source, out, ckpt))
+    expected = high_value_orders(spark, source)
+    same_rows(spark.read.parquet(out).select(*expected.columns).collect(), expected.collect())
+
+    good, bad, ckpt = _fresh(tmp_path, "tx"), _fresh(tmp_path, "tx-bad"), _fresh(tmp_path, "tx-ckpt")
+    run_until_done(start_transaction_ingest(spark, source, good, bad, ckpt))
+    exp_good, exp_bad = typed_transactions(spark.read.parquet(f"{source}/card_transactions.parquet"))
+    same_rows(spark.read.parquet(good).drop("batch_id").select(*exp_good.columns).collect(), exp_good.collect())
+    assert spark.read.parquet(bad).count() == exp_bad.count()

@@ -22,9 +22,16 @@ def transaction_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def start_transaction_ingest(spark: SparkSession, source_dir: str, out: str, quarantine: str, checkpoint: str,
-                             until_done: bool = True):
-    """Write the typed stream; records whose time cannot be read go to quarantine."""
-    typed = transaction_stream(spark, source_dir).withColumn("_ok", F.col("event_time").isNotNull())
+                             until_done: bool = True, retention: str = "1000 days"):
+    """Write the typed stream; records whose time cannot be read go to quarantine.
+
+    Copies of a record are dropped. The archive carries no record time, so
+    the de-duplication state is bounded by a watermark on event time with
+    the same retention as the burst table.
+    """
+    typed = transaction_stream(spark, source_dir).withWatermark("event_time", retention)
+    typed = typed.dropDuplicatesWithinWatermark(["partition", "offset"]).withColumn(
+        "_ok", F.col("event_time").isNotNull())
     return write_split_batches(typed, "_ok", out, quarantine, checkpoint, until_done=until_done,
                                good_cols=TRANSACTION_COLUMNS)
 
