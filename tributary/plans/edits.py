@@ -119,6 +119,7 @@ def top_editors_of(lake: DataFrame, k: int = TOP_EDITORS) -> DataFrame:
 
 
 def top_editors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten users with most changes in the newest 10-minute window."""
     return top_editors_of(lake_rows(spark, source_dir, ["user", "change_timestamp"]))
 
 

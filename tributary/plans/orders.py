@@ -159,11 +159,13 @@ def high_value_orders(spark: SparkSession, source_dir: str, threshold: float = H
 
 
 def high_value_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and total per make and UTC day over orders above 100,000 dollars."""
     narrow = events(spark, source_dir, ["make", "order_total_usd", "timestamp"])
     return labelled_windows(narrow.where(F.col("order_total_usd") > F.lit(HIGH_VALUE_THRESHOLD)), "24 hours", "GMT")
 
 
 def high_value_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and total per make and hour over orders above 100,000 dollars, labelled in London time."""
     narrow = events(spark, source_dir, ["make", "order_total_usd", "timestamp"])
     return labelled_windows(narrow.where(F.col("order_total_usd") > F.lit(HIGH_VALUE_THRESHOLD)), "1 hour",
                             "Europe/London")
@@ -189,6 +191,7 @@ def localized(orders: DataFrame) -> DataFrame:
 
 
 def orders_localized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order events in the localized schema with maker names mapped and the creation date parsed."""
     return localized(events(spark, source_dir))
 
 
@@ -206,10 +209,12 @@ def monthly(localized_orders: DataFrame) -> DataFrame:
 
 
 def orders_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly order figures: counts, sums, means, shares of the whole and maker fractions."""
     return monthly(localized(events(spark, source_dir)))
 
 
 def average_value_by_manufacturer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean order value per localized manufacturer name."""
     return average_by(localized(events(spark, source_dir)), "fabricante", "valor_total_usd")
 
 
@@ -238,6 +243,7 @@ def documents(orders: DataFrame, source_table: str = ORDERS_TABLE) -> DataFrame:
 
 
 def order_documents_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One search document per order record, identified by its topic, partition and offset."""
     return documents(events(spark, source_dir))
 
 
@@ -278,6 +284,7 @@ def rejected_vertices(orders: DataFrame) -> DataFrame:
 
 
 def order_graph_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct city, customer and vehicle nodes of the purchase graph."""
     return graph_vertices(events(spark, source_dir).select(*ORDER_FIELDS))
 
 
@@ -302,6 +309,7 @@ def graph_edges(orders: DataFrame) -> DataFrame:
 
 
 def order_graph_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customer-to-city and customer-to-vehicle edges of the purchase graph."""
     return graph_edges(events(spark, source_dir).select(*ORDER_FIELDS))
 
 
@@ -335,4 +343,5 @@ def hourly_documents(orders: DataFrame) -> DataFrame:
 
 
 def orders_by_hour_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One document per make and hour of the hourly table, keyed by the table key."""
     return hourly_documents(events(spark, source_dir, ["make", "order_total_usd", "timestamp"]))

@@ -72,19 +72,23 @@ def window_counts(readings: DataFrame, size: str, slide: str | None = None,
 
 
 def machine_count_5min(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Machine readings per 5-minute window of record time."""
     return window_counts(machines(spark, source_dir).select("timestamp"), "5 minutes")
 
 
 def machine_count_5min_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Machine readings per 5-minute window of record time and engine type."""
     return window_counts(machines(spark, source_dir).select("timestamp", "machine_type"), "5 minutes",
                          keys=["machine_type"])
 
 
 def machine_count_30min_sliding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Machine readings per 30-minute window sliding every 5 minutes, in window order."""
     return window_counts(machines(spark, source_dir).select("timestamp"), "30 minutes", "5 minutes").orderBy("start")
 
 
 def machine_count_1h_sliding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Machine readings per one-hour window sliding every 30 minutes, in window order."""
     return window_counts(machines(spark, source_dir).select("timestamp"), "1 hour", "30 minutes").orderBy("start")
 
 
