@@ -89,3 +89,29 @@ def test_graph_sets_aside_incomplete_identities(spark):
     labels = sorted((r.label, r.city, r.customer_id) for r in graph_vertices(df).collect())
     assert labels == [("City", "Lyon", None), ("City", "Nice", None), ("Customer", "Lyon", 7), ("Customer", "Lyon", 8),
                       ("Vehicle", None, None)]
+
+
+def test_small_text_and_frame_helpers(spark, tmp_path):
+    from tributary.functions.text import joined_address, regex_find
+    from tributary.operators.windows import tumbling, window_bounds
+    from tributary.sources.files import parquet_scan
+    from tributary.sources.records import to_record_frame
+
+    df = spark.createDataFrame([("1 Road", None, "Lyon", "k-1"), ("2 Lane", "Flat 3", "Nice", None)],
+                               "street string, unit string, city string, k string")
+    got = [r.a for r in df.select(joined_address("street", "unit", "city").alias("a")).collect()]
+    assert got == ["1 Road, Lyon", "2 Lane, Flat 3, Nice"]
+    assert [r.m for r in df.select(regex_find("street", r"\d+ R").alias("m")).collect()] == [True, False]
+    records = to_record_frame(df, F.col("k").cast("binary"), F.col("city").cast("binary"), topic="cities",
+                              timestamp=F.lit(dt.datetime(2025, 3, 1)))
+    assert records.columns == ["key", "value", "topic", "timestamp"]
+    assert [(r.key, r.value, r.topic) for r in records.collect()] == [(b"k-1", b"Lyon", "cities"), (None, b"Nice", "cities")]
+
+    t = dt.datetime(2025, 3, 1)
+    events = spark.createDataFrame([(t, 1), (t + dt.timedelta(minutes=4), 2), (t + dt.timedelta(minutes=5), 3)],
+                                   "ts timestamp, v int")
+    counted = window_bounds(tumbling(events, "ts", "5 minutes", [], [F.sum("v").alias("s")]))
+    assert sorted((r.start.minute, r.end.minute, r.s) for r in counted.collect()) == [(0, 5, 3), (5, 10, 3)]
+    path = str(tmp_path / "p")
+    events.write.parquet(path)
+    assert parquet_scan(spark, path, "ts timestamp, v int").count() == 3
