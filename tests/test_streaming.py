@@ -131,10 +131,11 @@ def test_current_state_stream_equals_batch(spark, data_root, tmp_path):
     from tributary.streaming.orders import start_order_current_state
     from tributary.streaming.runner import latest_version
 
-    source = os.path.join(data_root, "sf0.001")
-    path, checkpoint = _fresh(tmp_path, "table"), _fresh(tmp_path, "ckpt")
-    run_until_done(start_order_current_state(spark, source, path, checkpoint))
-    same_rows(latest_version(spark, path).collect(), order_current_state(spark, source).collect())
+    for folder in ("sf0.001", "odd"):
+        source = os.path.join(data_root, folder)
+        path, checkpoint = _fresh(tmp_path, "table"), _fresh(tmp_path, "ckpt")
+        run_until_done(start_order_current_state(spark, source, path, checkpoint))
+        same_rows(latest_version(spark, path).collect(), order_current_state(spark, source).collect())
 
 
 def test_hourly_documents_stream_equals_batch(spark, data_root):
