@@ -396,3 +396,29 @@ def test_order_and_card_streams_equal_batch(spark, data_root, tmp_path):
     exp_good, exp_bad = typed_transactions(spark.read.parquet(f"{source}/card_transactions.parquet"))
     same_rows(spark.read.parquet(good).drop("batch_id").select(*exp_good.columns).collect(), exp_good.collect())
     assert spark.read.parquet(bad).count() == exp_bad.count()
+
+
+def test_card_bursts_across_batches(spark, data_root, tmp_path):
+    from tributary.plans.cards import card_anomalies
+    from tributary.streaming.cards import start_card_anomalies
+    from tributary.streaming.runner import latest_rows
+
+    source = os.path.join(data_root, "sf0.01")
+    staged = _fresh(tmp_path, "source")
+    records = spark.read.parquet(f"{source}/card_transactions.parquet")
+    cuts = records.agg(F.percentile_approx("offset", [0.33, 0.66])).first()[0]
+    bounds = [None, *cuts, None]
+    for i in range(3):
+        part = records
+        if bounds[i] is not None:
+            part = part.where(F.col("offset") >= bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("offset") < bounds[i + 1])
+        part.coalesce(1).write.mode("append").parquet(f"{staged}/card_transactions.parquet")
+    out, ckpt = _fresh(tmp_path, "out"), _fresh(tmp_path, "ckpt")
+    query = start_card_anomalies(spark, staged, out, ckpt, max_files_per_trigger=1)
+    run_until_done(query)
+    assert len(query.recentProgress) >= 3
+    got = latest_rows(read_batches(spark, out), ["card_number_key", "start_boundary"])
+    expected = card_anomalies(spark, source)
+    same_rows(got.select(*expected.columns).collect(), expected.collect())

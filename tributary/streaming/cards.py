@@ -15,9 +15,9 @@ from tributary.tables import stream_table
 TRANSACTION_COLUMNS = ["tx_id", "email_address", "card_number", "amount", "event_time", "partition", "offset"]
 
 
-def transaction_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Card transactions as a stream with their event time read from the text column."""
-    records = stream_table(spark, source_dir, "card_transactions")
+    records = stream_table(spark, source_dir, "card_transactions", max_files_per_trigger)
     return records.withColumn("event_time", parse_timestamp("timestamp", EVENT_TIME_FORMAT))
 
 
@@ -37,14 +37,15 @@ def start_transaction_ingest(spark: SparkSession, source_dir: str, out: str, qua
 
 
 def start_card_anomalies(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                         retention: str = "1000 days", until_done: bool = True, as_records: bool = False):
+                         retention: str = "1000 days", until_done: bool = True, as_records: bool = False,
+                         max_files_per_trigger: int | None = None):
     """Maintain the burst table per card and window in update mode.
 
     Windows are kept for ``retention`` of event time (the watermark), which
     also bounds the state; each emitted change lands in its batch folder,
     the anomalies archive (as key and JSON value records with ``as_records``).
     """
-    typed = transaction_stream(spark, source_dir).where(F.col("event_time").isNotNull())
+    typed = transaction_stream(spark, source_dir, max_files_per_trigger).where(F.col("event_time").isNotNull())
     typed = typed.withWatermark("event_time", retention).dropDuplicatesWithinWatermark(["partition", "offset"])
     return write_batches(anomalies(typed, BURST_WINDOW, BURST_MIN_COUNT), out, checkpoint, "update",
                          until_done=until_done, transform=anomalies_as_records if as_records else None)
