@@ -422,3 +422,19 @@ def test_card_bursts_across_batches(spark, data_root, tmp_path):
     got = latest_rows(read_batches(spark, out), ["card_number_key", "start_boundary"])
     expected = card_anomalies(spark, source)
     same_rows(got.select(*expected.columns).collect(), expected.collect())
+
+
+def test_traffic_cap_holds_across_batches(spark, data_root, tmp_path):
+    from tributary.streaming.telemetry import start_traffic_publish
+
+    source = os.path.join(data_root, "sf0.01")
+    staged = _fresh(tmp_path, "source")
+    rows = spark.read.parquet(f"{source}/traffic_counts.parquet")
+    for part in rows.randomSplit([1.0, 1.0, 1.0], seed=7):
+        part.coalesce(1).write.mode("append").parquet(f"{staged}/traffic_counts.parquet")
+    cap = rows.count() // 2 + 1
+    out, ckpt = _fresh(tmp_path, "out"), _fresh(tmp_path, "ckpt")
+    query = start_traffic_publish(spark, staged, out, ckpt, limit=cap, max_files_per_trigger=1)
+    run_until_done(query)
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 2
+    assert spark.read.parquet(out).count() == cap
