@@ -438,3 +438,14 @@ def test_traffic_cap_holds_across_batches(spark, data_root, tmp_path):
     run_until_done(query)
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 2
     assert spark.read.parquet(out).count() == cap
+
+
+def test_edit_quarantine_stream_equals_batch(spark, data_root, tmp_path):
+    from tributary.streaming.edits import start_edit_quarantine
+
+    source = os.path.join(data_root, "odd")
+    out, ckpt = _fresh(tmp_path, "bad"), _fresh(tmp_path, "ckpt")
+    run_until_done(start_edit_quarantine(spark, source, out, ckpt))
+    expected = decode_edits(spark.read.parquet(f"{source}/edit_events.parquet"))[1]
+    assert expected.count() > 0
+    same_rows(spark.read.parquet(out).select(*expected.columns).collect(), expected.collect())

@@ -77,3 +77,15 @@ def run_window_summary_approx(spark: SparkSession, source_dir: str) -> DataFrame
     out, checkpoint = new_run(spark, "edit_window_summary_approx")
     run_until_done(start_window_summary_approx(spark, source_dir, out, checkpoint))
     return latest_batch(spark, out).select("start", "end", "qty_lines", "qty_users")
+
+
+def start_edit_quarantine(spark: SparkSession, source_dir: str, out: str, checkpoint: str, until_done: bool = True,
+                          dedupe_delay: str = "1 hour"):
+    """Append the edit records that are not JSON objects (address, record time, raw value) to a quarantine table.
+
+    It runs beside the lake stream with its own checkpoint, so each output is
+    written exactly once.
+    """
+    records = dedupe_stream(stream_table(spark, source_dir, "edit_events"), ["partition", "offset"], "timestamp",
+                            dedupe_delay)
+    return append_to_files(decode_edits(records, collapse_copies=False)[1], out, checkpoint, until_done=until_done)
