@@ -198,3 +198,16 @@ def test_file_streams_and_batch_callback(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert sum(counted) == 3
+
+
+def test_machine_and_tank_records_land(spark, data_root, tmp_path):
+    from tributary.plans.telemetry import publish_machines, publish_tank
+
+    source = os.path.join(data_root, "sf0.001")
+    publish_machines(spark, source, str(tmp_path / "machines"))
+    publish_tank(spark, source, str(tmp_path / "tank"))
+    machines = spark.read.parquet(str(tmp_path / "machines"))
+    assert machines.count() == spark.read.parquet(f"{source}/machine_readings.parquet").count()
+    assert dict(machines.dtypes) == {"key": "binary", "value": "binary", "topic": "string"}
+    assert spark.read.parquet(str(tmp_path / "tank")).count() == spark.read.parquet(
+        f"{source}/tank_readings.parquet").count()
