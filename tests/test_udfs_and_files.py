@@ -211,3 +211,16 @@ def test_machine_and_tank_records_land(spark, data_root, tmp_path):
     assert dict(machines.dtypes) == {"key": "binary", "value": "binary", "topic": "string"}
     assert spark.read.parquet(str(tmp_path / "tank")).count() == spark.read.parquet(
         f"{source}/tank_readings.parquet").count()
+
+
+def test_lines_and_documents_land(spark, data_root, tmp_path):
+    from tributary.plans.devices import export_lines, metric_line_export
+    from tributary.plans.orders import order_documents_append, store_order_documents
+
+    source = os.path.join(data_root, "sf0.001")
+    export_lines(spark, source, str(tmp_path / "lines"))
+    assert spark.read.text(str(tmp_path / "lines")).count() == metric_line_export(spark, source).count()
+    store_order_documents(spark, source, str(tmp_path / "docs"))
+    store_order_documents(spark, source, str(tmp_path / "docs"))
+    current = read_documents(spark, str(tmp_path / "docs"))
+    assert current.count() == order_documents_append(spark, source).count()

@@ -130,3 +130,10 @@ def store_metrics(spark: SparkSession, source_dir: str, path: str) -> None:
     from tributary.sinks.metrics import write_points
 
     write_points(device_metrics(spark, source_dir), path)
+
+
+def export_lines(spark: SparkSession, source_dir: str, path: str) -> None:
+    """Write every device point as a line-protocol text line."""
+    from tributary.sinks.files import write_lines
+
+    write_lines(metric_line_export(spark, source_dir), path)

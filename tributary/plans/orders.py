@@ -345,3 +345,10 @@ def hourly_documents(orders: DataFrame) -> DataFrame:
 def orders_by_hour_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One document per make and hour of the hourly table, keyed by the table key."""
     return hourly_documents(events(spark, source_dir, ["make", "order_total_usd", "timestamp"]))
+
+
+def store_order_documents(spark: SparkSession, source_dir: str, path: str) -> None:
+    """Append the order documents under their index; readers keep the newest version of each id."""
+    from tributary.sinks.files import write_documents
+
+    write_documents(order_documents_append(spark, source_dir), path)
