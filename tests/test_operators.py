@@ -115,3 +115,16 @@ def test_small_text_and_frame_helpers(spark, tmp_path):
     path = str(tmp_path / "p")
     events.write.parquet(path)
     assert parquet_scan(spark, path, "ts timestamp, v int").count() == 3
+
+
+def test_unwrap_can_keep_deletes(spark, data_root):
+    import os
+
+    from tributary.plans.orders import order_cdc_unwrap
+
+    source = os.path.join(data_root, "sf0.001")
+    kept = order_cdc_unwrap(spark, source, keep_deletes=True)
+    changes = spark.read.parquet(f"{source}/order_changes.parquet").where("source_table = 'ORDERS'")
+    deletes = changes.where("op = 'd'").dropDuplicates(["partition", "offset"]).count()
+    assert kept.where("op = 'd'").count() == deletes > 0
+    assert kept.count() == order_cdc_unwrap(spark, source).count() + deletes

@@ -68,13 +68,18 @@ def orders_topic(source_table: Column) -> Column:
     return rename_topic(F.concat(F.lit(f"{SOURCE_DATABASE}."), source_table), "(.*)", f"{TOPIC_PREFIX}$1")
 
 
-def order_cdc_unwrap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The orders stream from captured changes: allow-listed table, deletes dropped, new row image."""
+def order_cdc_unwrap(spark: SparkSession, source_dir: str, keep_deletes: bool = False) -> DataFrame:
+    """The orders stream from captured changes: allow-listed table, deletes dropped, new row image.
+
+    With ``keep_deletes`` a delete is kept with its old row image and an
+    ``op`` column tells changes apart.
+    """
     changes = order_changes(spark, source_dir)
-    flat = unwrap(changes.select("source_table", "op", "after", "partition", "offset", "timestamp"), [ORDERS_TABLE],
-                  address=())
+    columns = ["source_table", "op", "after", "partition", "offset", "timestamp"] + (["before"] if keep_deletes else [])
+    flat = unwrap(changes.select(*columns), [ORDERS_TABLE], keep_deletes=keep_deletes, address=())
+    extra = [F.col("op")] if keep_deletes else []
     return collapse_copies(flat.select(*ORDER_FIELDS, "partition", "offset", "timestamp",
-                                       orders_topic(F.col("source_table")).alias("topic")))
+                                       orders_topic(F.col("source_table")).alias("topic"), *extra))
 
 
 def order_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
