@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.llm.keys import KEYS, keyed
 from tributary.llm.prefix import null_safe_join, running_total
 from tributary.tables import read_table
 
@@ -73,21 +74,20 @@ def sized(docs: DataFrame) -> DataFrame:
     """Documents as ``doc_id, source, size``: words in the text, null text having none."""
     return docs.select("doc_id", "source",
                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                       *[c for c in ("__id", "__content") if c in docs.columns])
+                       *[c for c in KEYS if c in docs.columns])
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it was taken.
 
-    Rows equal in id, source and text are one document given several times: each
-    is sampled by itself, and one of them stands for all that were taken. Null
-    ids, sources and texts are values like any other. Columns stay as they are.
+    Rows equal in id and text are one document given several times: each is
+    sampled by itself, and one of them stands for all that were taken. Null ids,
+    sources and texts are values like any other. Columns stay as they are.
     """
-    content = F.xxhash64(F.struct("text", "source", F.isnull("doc_id"), F.isnull("source"), F.isnull("text")))
-    keyed = docs.withColumns({"__id": F.coalesce("doc_id", F.lit(0)), "__content": content})
-    taken = (sampled_copies(sized(keyed), seed, **shares).groupBy("__id", "__content")
+    rows = keyed(docs)
+    taken = (sampled_copies(sized(rows), seed, **shares).groupBy(*KEYS)
              .agg(F.sum("copies").cast("int").alias("__copies")).filter("__copies > 0"))
-    return (keyed.dropDuplicates(["__id", "__content"]).join(taken, ["__id", "__content"])
+    return (rows.dropDuplicates(KEYS).join(taken, KEYS)
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns))
 
 
