@@ -62,8 +62,8 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a column of texts, one after the other, and where each begins, with the end. Null is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """The bytes of a column of texts (or of bytes), one after the other, and where each begins, with the end. Null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
     whole = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)

@@ -160,8 +160,10 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                    .select("x.size", F.col("x.interval").alias("one"), F.col("y.interval").alias("other")).distinct(), "intervals")
 
     whole = stored(classes.join(ranked.select("vec_id", "size", "interval"), "vec_id"), "grid_vectors")
-    left, right = (whole.withColumnRenamed("interval", side).join(pairs, ["size", side])
-                   .select("size", "one", "other", "vec_id", "copies", "vector") for side in ("one", "other"))
+    def side(name: str) -> DataFrame:
+        """The vectors of one side of every pair of intervals; read anew, so that the two sides have columns of their own."""
+        columns = ["size", "one", "other", "vec_id", "copies", "vector"]
+        return (whole.withColumnRenamed("interval", name).join(pairs, ["size", name]).select(*[F.col(c).alias(c) for c in columns]))
 
     def join(key: tuple, one: pa.Table, other: pa.Table) -> pa.Table:
         size, a, b = (k.as_py() for k in key)
@@ -176,7 +178,7 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         return _interval_links(ids_a, ids_b, units_a, units_b, copies_a, copies_b, near_a, near_b, cosine, a == b)
 
     keys = ["size", "one", "other"]
-    found = stored(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(join, "vec_id long, n_links long, leads_to long"), "vector_links")
+    found = stored(side("one").groupBy(*keys).cogroup(side("other").groupBy(*keys)).applyInArrow(join, "vec_id long, n_links long, leads_to long"), "vector_links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("linked"))
 
     members = usable.join(classes.withColumnRenamed("vec_id", "rep"), "vector").select("vec_id", "rep", "copies")
