@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.keys import KEYS, keyed
+from tributary.llm.store import stored
 from tributary.tables import read_table
 
 #: Words are runs of digits, letters and everything beyond ASCII.
@@ -54,30 +54,29 @@ def _template_pairs(spark: SparkSession) -> DataFrame:
             .withColumn("pair", F.xxhash64("first", "second")))
 
 
-def license_spans(rows: DataFrame) -> DataFrame:
-    """Notices in keyed documents: ``label, whole, start, coverage`` with ``start`` counted in words from 0.
+def _votes(docs: DataFrame) -> DataFrame:
+    """Votes per document, notice and diagonal (``start``), and for every document at least one row without a notice or with.
 
-    ``rows`` has the keys and ``words``. Votes are kept as bits of the places in
-    a notice, so a document that is given twice doesn't vote twice.
+    Votes are kept as bits of the places in a notice, so a document that is given
+    twice doesn't vote twice; ``copies`` says how often it was given.
     """
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = docs.select("doc_id", F.xxhash64("text", F.isnull("text")).alias("content"),
+                        F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array()).alias("words"))
     neighbours = F.arrays_zip(F.col("words").alias("first"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("second"))
-    pairs = (rows.filter(F.size("words") > 1).select(*KEYS, F.posexplode(neighbours).alias("place", "w"))
-             .select(*KEYS, "place", F.col("w.first").alias("word"), F.col("w.second").alias("next"))
-             .withColumn("pair", F.xxhash64("word", "next")))
-    templates = F.broadcast(_template_pairs(rows.sparkSession))
-    votes = (pairs.join(templates, "pair").filter("word = first and next = second")
-             .groupBy(*KEYS, "notice", "label", "whole", "pairs", (F.col("place") - F.col("at")).alias("start"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("votes"))
-             # A notice found to three quarters has runs of at least three pairs; shorter ones are chance.
-             .filter("bit_count(votes) >= if(whole, pairs, 3)"))
-    phrases = votes.filter("whole").select(*KEYS, "label", "whole", "start", F.lit(1.0).alias("coverage"))
-    by_notice = Window.partitionBy(*KEYS, "notice").orderBy("start")
-    near = F.when(F.col("start") - F.lag("start").over(by_notice) <= DRIFT, 0).otherwise(1)
-    spans = (votes.filter("not whole").withColumn("fresh", near).withColumn("span", F.sum("fresh").over(by_notice))
-             .groupBy(*KEYS, "notice", "label", "whole", "pairs", "span")
-             .agg(F.min("start").alias("start"), F.bit_or("votes").alias("votes"))
-             .withColumn("coverage", F.bit_count("votes") / F.col("pairs")).filter(F.col("coverage") >= COVERAGE))
-    return phrases.unionByName(spans.select(phrases.columns))
+    pairs = (words.withColumn("n_words", F.size("words").cast("long"))
+             .select("doc_id", "content", "n_words", F.posexplode_outer(neighbours).alias("place", "w"))
+             .select("doc_id", "content", "n_words", F.coalesce("place", F.lit(0)).alias("place"),
+                     F.col("w.first").alias("word"), F.col("w.second").alias("next"))
+             .withColumn("hash", F.xxhash64("word", "next"))).alias("p")
+    templates = F.broadcast(_template_pairs(docs.sparkSession)).alias("t")
+    same = F.expr("p.hash = t.pair and p.word = t.first and p.next = t.second")
+    return (pairs.join(templates, same, "left").filter("notice is not null or place = 0")
+            .groupBy("doc_id", "content", "n_words", "notice", "label", "whole", "pairs", (F.col("place") - F.col("at")).alias("start"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("votes"), F.count_if(F.col("place") == 0).alias("copies"))
+            # A notice found to three quarters has runs of at least three pairs; shorter ones are chance.
+            .withColumn("counts", F.coalesce(F.expr("bit_count(votes) >= if(whole, pairs, 3)"), F.lit(False)))
+            .filter("counts or copies > 0"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -89,20 +88,25 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     none) and score, the greatest share of any notice that was found. Only A to Z
     are lower-cased. A null text has no words.
     """
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    rows = keyed(docs.select("doc_id", "text"))
-    words = rows.select(*KEYS, F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)).alias("words"))
+    document = ["doc_id", "content", "n_words"]
+    votes = stored(_votes(docs), "license_votes")
+    by_notice = Window.partitionBy(*document, "notice").orderBy("start")
+    apart = F.when(F.col("start") - F.lag("start").over(by_notice) <= DRIFT, 0).otherwise(1)
+    spans = (votes.filter("counts and not whole").withColumn("apart", apart).withColumn("span", F.sum("apart").over(by_notice))
+             .groupBy(*document, "notice", "label", "whole", "pairs", "span")
+             .agg(F.min("start").alias("start"), (F.bit_count(F.bit_or("votes")) / F.first("pairs")).alias("coverage"))
+             .filter(F.col("coverage") >= COVERAGE).withColumn("copies", F.lit(0).cast("long")))
+    phrase = F.expr("coalesce(counts and whole, false)")
+    rest = votes.select(*document, "copies", *[F.when(phrase, F.col(c)).alias(c) for c in ("label", "whole", "start")],
+                        F.when(phrase, F.lit(1.0)).alias("coverage"))
     base = F.when(F.col("whole"), F.col("start"))
-    found = license_spans(words).groupBy(*KEYS).agg(
-        F.count(base).alias("n_base"), F.min(base).cast("long").alias("first_word"), F.max(base).cast("long").alias("last_word"),
+    return (rest.unionByName(spans.select(rest.columns)).groupBy(*document).agg(
+        F.max("copies").cast("int").alias("copies"), F.count(base).alias("n_base"),
+        F.min(base).cast("long").alias("first_word"), F.max(base).cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.collect_set(F.when(F.col("whole"), F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"), F.max("coverage").alias("score"))
-    letters = WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
-    counted = rows.select("doc_id", *KEYS, F.coalesce(F.regexp_count("text", F.lit(letters)), F.lit(0)).cast("long").alias("n_words"))
-    return counted.join(found, KEYS, "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"))
+        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"), F.coalesce(F.max("coverage"), F.lit(0.0)).alias("score"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"))
 
 
 def scan_document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
