@@ -1,51 +1,20 @@
-"""Avro framing round trips and matches the Avro library's own reader; feed sources."""
+"""Registry frames around Avro bodies; feed sources."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from conftest import same_rows
-from tributary.sources.avro import avro_export, avro_ingest, record_schema, split_frame
-from tributary.sources.feed import event_feed_ingest, snapshot_explode
+from tributary.sources.avro import frame, split_frame
+from tributary.sources.feed import feed_changes, snapshot_explode
 
-ROWS = [(1, "a", 1.5, True, 2.25), (None, "ünï", None, False, -3.0), (2**40, None, 0.1, None, None)]
-DDL = "n long, s string, d double, b boolean, f float"
 
-
-def test_avro_round_trip(spark):
-    df = spark.createDataFrame(ROWS, DDL)
-    schema_json = record_schema("t", df.schema)
-    framed = avro_export(df, schema_json, schema_id=42)
-    assert {r.sid for r in split_frame(framed).select(F.col("schema_id").alias("sid")).collect()} == {42}
-    assert all(len(r.key) == 36 for r in framed.collect())
-    schemas = spark.createDataFrame([(42, schema_json)], "schema_id int, schema_json string")
-    same_rows(avro_ingest(framed, schemas, schema_json).collect(), df.collect())
-
-
-def test_avro_bytes_read_by_avro_library(spark):
-    df = spark.createDataFrame(ROWS, DDL)
-    schema_json = record_schema("t", df.schema)
-    bodies = [r.value for r in avro_export(df, schema_json).collect()]
-    jvm = spark._jvm
-    schema = jvm.org.apache.avro.Schema.Parser().parse(schema_json)
-    reader = jvm.org.apache.avro.generic.GenericDatumReader(schema)
-    decoded = []
-    for body in bodies:
-        decoder = jvm.org.apache.avro.io.DecoderFactory.get().binaryDecoder(bytearray(body), None)
-        decoded.append(json.loads(str(reader.read(None, decoder).toString())))
-    same_rows([(d["n"], d["s"], d["d"], d["b"]) for d in decoded], [(n, s, d, b) for n, s, d, b, _ in ROWS])
-
-
-def test_tombstones_and_unknown_schemas_skipped(spark):
-    df = spark.createDataFrame(ROWS, DDL)
-    schema_json = record_schema("t", df.schema)
-    framed = avro_export(df, schema_json, schema_id=3).unionByName(
-        spark.createDataFrame([(None, None)], "key binary, value binary"))
-    schemas = spark.createDataFrame([(4, schema_json)], "schema_id int, schema_json string")
-    assert avro_ingest(framed, schemas, schema_json).count() == 0
-    schemas = spark.createDataFrame([(3, schema_json)], "schema_id int, schema_json string")
-    assert avro_ingest(framed, schemas, schema_json).count() == 3
+def test_frames_split_and_tombstones_skipped(spark):
+    bodies = spark.createDataFrame([(b"ab",), (None,), (b"",)], "body binary")
+    records = bodies.select(frame(F.col("body"), 70000).alias("value")).unionByName(spark.createDataFrame([(b"\x01abcdef",)], "value binary"))
+    got = split_frame(records).select("schema_id", "body").collect()
+    assert sorted((r.schema_id, bytes(r.body)) for r in got) == [(70000, b""), (70000, b"ab")]
 
 
 def test_event_feed_keeps_messages_with_json(spark):
@@ -54,7 +23,7 @@ def test_event_feed_keeps_messages_with_json(spark):
                                     ("message", "not json"), ("heartbeat", '{"title": "B"}'),
                                     ("message", '{"title": "C"}')], "event string, data string")
     schema = StructType([StructField(n, StringType()) for n in ("$schema", "title", "log_params")])
-    changes, rejected = event_feed_ingest(events, schema)
+    changes, rejected = feed_changes(events, schema)
     assert changes.columns == ["title"]
     assert sorted(r.title for r in changes.collect()) == ["A", "C"]
     assert [r.data for r in rejected.collect()] == ["not json"]
@@ -67,3 +36,24 @@ def test_snapshot_explode(spark):
                                  "doc string")
     got = sorted((r.tags["station_id"], r.fields, r.ts.isoformat()) for r in snapshot_explode(docs).collect())
     assert got == [("7", {"bikes": 3.0}, "1970-01-01T00:01:00"), ("8", {}, "1970-01-01T00:02:00")]
+
+
+def test_feeds_keep_every_message_and_station(spark, data_root):
+    from tributary.functions.json import is_json_object
+    from tributary.plans.devices import station_snapshot_explode
+    from tributary.plans.edits import event_feed_ingest
+
+    for folder in ("sf0.001", "odd"):
+        source = os.path.join(data_root, folder)
+        changes = event_feed_ingest(spark, source)
+        events = spark.read.parquet(f"{source}/feed_events.parquet").where("event = 'message'")
+        assert "$schema" not in changes.columns and changes.count() == events.where(is_json_object("data")).count() > 0
+        documents = [r.document for r in spark.read.parquet(f"{source}/station_snapshots.parquet").collect()]
+        stations = 0
+        for text in documents:
+            try:
+                found = (json.loads(text).get("data") or {}).get("stations") or []
+            except (TypeError, ValueError, AttributeError):
+                continue
+            stations += sum(s.get("station_id") is not None for s in found)
+        assert station_snapshot_explode(spark, source).count() == stations > 0

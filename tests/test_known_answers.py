@@ -244,7 +244,7 @@ def test_json_member_types(spark):
     got = {r.offset: r for r in lines.collect()}
     assert set(got) == {0, 1, 2} and sorted(r.offset for r in quarantine.collect()) == [3, 4, 5, 6]
     assert got[0].price is None and got[0].quantity is None and got[0].total_purchase == Decimal("1.01")
-    assert (got[1].product_id, got[1].transaction_id, got[1].quantity) == ("12", "true", 1)
+    assert (got[1].product_id, got[1].transaction_id, got[1].quantity) == (None, None, 1)
     assert got[2].total_purchase == Decimal("4.50")
 
 
@@ -280,17 +280,33 @@ def test_restock_with_returns_equals_loop(spark):
         assert sorted(got.get(pid, [])) == sorted(expected), pid
 
 
-def test_strict_text_members(spark):
+def test_json_members_of_other_types_are_null(spark):
     from tributary.functions.json import decode_json_object
 
     schema = StructType([StructField("a", StringType()), StructField("n", StructType([StructField("b", StringType())]))])
-    df = spark.createDataFrame([('{"a": "x", "n": {"b": 5}}',), ('{"a": 7, "n": {"b": true}}',), ('{"a": [1]}',)],
+    df = spark.createDataFrame([('{"a": "x", "n": {"b": 5}}',), ('{"a": 7, "n": {"b": true}}',), ('{"a": [1]}',), ('{"a": "7"}',)],
                                "s string")
-    strict, _ = decode_json_object(F.col("s"), schema, strict_text=True)
-    digits, _ = decode_json_object(F.col("s"), schema, strict_text=True, numbers_as_text=True)
+    strict, _ = decode_json_object(F.col("s"), schema)
+    digits, _ = decode_json_object(F.col("s"), schema, numbers_as_text=True)
     got = [(r.s1.a, r.s1.n.b if r.s1.n else None, r.s2.a, r.s2.n.b if r.s2.n else None)
            for r in df.select(strict.alias("s1"), digits.alias("s2")).collect()]
-    assert got == [("x", None, "x", "5"), (None, None, "7", None), (None, None, None, None)]
+    assert got == [("x", None, "x", "5"), (None, None, "7", None), (None, None, None, None), ("7", None, "7", None)]
+
+
+def test_only_one_json_object_passes(spark):
+    """Made-up record values, most of them deliberately broken."""
+    from tributary.plans.edits import decode_edits
+    from tributary.plans.retail import decode_purchases
+
+    good = ['{"product_id":"a"}', ' {"title":"x } { y"} ', '{"price":"NaN","title":true}', "{}"]
+    bad = ['{"product_id":"a"}xyz', '{"a":1} {"b":2}', "{'product_id':'a'}", '{"price":NaN}', "[1]", "12", '"x"', "", '{"a"', None]
+    rows = [(None, None if v is None else v.encode(), "t", 0, n, None) for n, v in enumerate(good + bad)]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    for decode in (decode_purchases, decode_edits):
+        lines, quarantine = decode(records)
+        assert lines.count() == len(good) and sorted(r.offset for r in quarantine.collect()) == list(range(len(good), len(rows)))
+    assert [(r.product_id, r.price) for r in decode_purchases(records)[0].orderBy("offset").collect()] == [("a", None)] + [(None, None)] * 3
+    assert {r.title for r in decode_edits(records)[0].collect()} == {None, "x } { y"}
 
 
 def test_vectorized_restock_step_equals_loop():

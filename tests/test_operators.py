@@ -5,10 +5,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from tributary.operators.aggregates import (avg_by, conditional_share, count_by, count_distinct_by, reaggregate,
-                                            row_count, sum_by)
-from tributary.operators.relational import flatten, project, recode
-from tributary.operators.windows import retain_windows, top_k
+from tributary.operators.aggregates import conditional_share
+from tributary.operators.relational import flatten, recode
+from tributary.operators.windows import retain_windows
 from tributary.session import run_folder, use_utc, work_dir
 from tributary.sources.records import kafka_options
 
@@ -16,39 +15,25 @@ ROWS = [("a", 1, 2.5, True), ("a", None, 1.5, False), ("b", 3, None, None), (Non
 DDL = "k string, n int, x double, f boolean"
 
 
-def test_counts_sums_means(spark):
+def test_conditional_share(spark):
     df = spark.createDataFrame(ROWS, DDL)
-    assert {(r.k, r["count"]) for r in count_by(df, ["k"]).collect()} == {("a", 2), ("b", 1), (None, 1)}
-    assert {(r.k, r["count"]) for r in count_by(df, ["k"], "n").collect()} == {("a", 1), ("b", 1), (None, 1)}
-    sums = {r.k: r.s for r in sum_by(df, ["k"], "x", "s", decimal="decimal(10,2)").collect()}
-    assert str(sums["a"]) == "4.00" and sums["b"] is None
-    means = {r.k: r.m for r in avg_by(df, ["k"], {"m": "x"}).collect()}
-    assert means["a"] == 2.0 and means["b"] is None
     shares = {r.k: r.s for r in df.groupBy("k").agg(conditional_share(F.col("f")).alias("s")).collect()}
     assert shares == {"a": 0.5, "b": 0.0, None: 1.0}
-    assert row_count(df).first().asDict() == {"rows": 4, "any_rows": True}
-    assert row_count(df.limit(0)).first().any_rows is False
-    assert {(r.k, r.d) for r in count_distinct_by(df, ["k"], "n", "d").collect()} == {("a", 1), ("b", 1), (None, 1)}
-    fine = spark.createDataFrame([("a", "x", 2), ("a", "y", 3), ("b", "x", 1)], "k string, s string, c long")
-    assert {(r.k, r.c) for r in reaggregate(fine, ["k"], "c").collect()} == {("a", 5), ("b", 1)}
 
 
-def test_project_recode_flatten(spark):
+def test_recode_flatten(spark):
     df = spark.createDataFrame([(1, "GMC", ("p", (2, "q")))], "id int, make string, s struct<a:string,b:struct<c:int,d:string>>")
-    out = project(df, select=["id", "make"], rename={"make": "maker"}, add={"two": F.lit(2)}, drop=["id"])
-    assert out.columns == ["maker", "two"]
     recoded = df.select(recode("make", {"GMC": "General Motors", "Ford": "Ford Motor Company"}).alias("m"))
     assert recoded.first().m == "General Motors"
     assert flatten(df).columns == ["id", "make", "s_a", "s_b_c", "s_b_d"]
     assert flatten(df, "s").columns == ["id", "make", "a", "b_c", "b_d"]
 
 
-def test_retention_and_top_k(spark):
+def test_retention(spark):
     t = dt.datetime(2025, 3, 1)
     df = spark.createDataFrame([(t, t + dt.timedelta(minutes=5), 1), (t + dt.timedelta(days=3), t + dt.timedelta(days=3, minutes=5), 2)],
                                "start timestamp, end timestamp, v int")
     assert [r.v for r in retain_windows(df, "1 day").collect()] == [2]
-    assert [r.v for r in top_k(df, [F.col("v").desc()], 1).collect()] == [2]
 
 
 def test_kafka_options():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import same_rows
 from tributary.plans import retail
-from tributary.sources.cdc import current_state, merge_changes
+from tributary.sources.cdc import current_state, live_rows, merge_changes
 from tributary.plans.orders import ORDER_FIELDS
 from tributary.streaming import retail as retail_stream
 from tributary.streaming.edits import start_edit_lake, read_lake
@@ -70,19 +70,30 @@ def test_update_mode_changelog_and_lateness(spark, tmp_path):
     assert final[first_window] == 3
 
 
-def test_change_merge_is_idempotent(spark, data_root):
+def test_change_merge_in_any_order(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     changes = spark.read.parquet(f"{source}/order_changes.parquet").where(F.col("source_table") == "ORDERS")
     changes = changes.select("order_id", "op", "after", "offset")
-    cut = changes.agg(F.percentile_approx("offset", 0.5)).first()[0]
-    first, second = changes.where(F.col("offset") < cut), changes.where(F.col("offset") >= cut)
-    empty = current_state(first.limit(0), "order_id", ORDER_FIELDS)
-    table = merge_changes(empty, first, "order_id", ORDER_FIELDS)
-    table = merge_changes(table, second, "order_id", ORDER_FIELDS)
-    again = merge_changes(table, second, "order_id", ORDER_FIELDS)
+    cuts = changes.agg(F.percentile_approx("offset", [0.3, 0.6])).first()[0]
+    parts = [changes.where(F.col("offset") < cuts[0]), changes.where((F.col("offset") >= cuts[0]) & (F.col("offset") < cuts[1])),
+             changes.where(F.col("offset") >= cuts[1])]
     expected = current_state(changes, "order_id", ORDER_FIELDS).collect()
-    same_rows(table.collect(), expected)
-    same_rows(again.collect(), expected)
+    for order in ([0, 1, 2, 0, 1], [2, 0, 1, 2]):
+        table = None
+        for n in order:
+            table = merge_changes(table, parts[n], "order_id", ORDER_FIELDS)
+        same_rows(live_rows(table).select(*ORDER_FIELDS, "last_offset").collect(), expected)
+
+
+def test_replayed_create_does_not_bring_a_deleted_row_back(spark):
+    schema = "order_id int, op string, after struct<id:int,make:string>, offset long"
+    create = spark.createDataFrame([(1, "c", (1, "Ford"), 5), (2, "c", (2, "GMC"), 6)], schema)
+    delete = spark.createDataFrame([(1, "d", None, 7)], schema)
+    table = None
+    for batch in (create, delete, create):
+        table = merge_changes(table, batch, "order_id", ["id", "make"])
+        assert table.count() == 2
+    assert [r.id for r in live_rows(table).collect()] == [2]
 
 
 def test_edit_lake_round_trip(spark, data_root, tmp_path):
@@ -105,6 +116,28 @@ def test_backfill_steps_are_bounded_and_exactly_once(spark, data_root, tmp_path)
     same_rows(spark.read.parquet(out).collect(), machine_publish(spark, source).collect())
 
 
+def test_backfill_survives_an_interrupted_stage(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    out, checkpoint, staging = _fresh(tmp_path, "out"), _fresh(tmp_path, "ckpt"), _fresh(tmp_path, "stage")
+    # What a stopped write leaves: some rows, and no marker that it ended.
+    half = f"{staging}/stage=1"
+    spark.read.parquet(f"{source}/machine_readings.parquet").limit(30).write.parquet(half)
+    os.remove(f"{half}/_SUCCESS")
+    run_until_done(start_machine_backfill(spark, source, staging, out, checkpoint, rows_per_step=50))
+    run_until_done(start_machine_backfill(spark, source, staging, out, checkpoint, rows_per_step=50))
+    same_rows(spark.read.parquet(out).collect(), machine_publish(spark, source).collect())
+
+
+def test_readers_pass_over_a_half_written_batch(spark, tmp_path):
+    from tributary.streaming.runner import latest_batch
+
+    path = _fresh(tmp_path, "batches")
+    for n in range(3):
+        spark.range(n + 1).write.parquet(f"{path}/batch_id={n}")
+    os.remove(f"{path}/batch_id=2/_SUCCESS")
+    assert latest_batch(spark, path).count() == 2 and read_batches(spark, path).count() == 3
+
+
 def test_purchase_ingest_stream_equals_batch(spark, data_root, tmp_path):
     from tributary.streaming.retail import start_purchase_ingest
 
@@ -128,14 +161,13 @@ def test_card_anomalies_stream_equals_batch(spark, data_root):
 
 def test_current_state_stream_equals_batch(spark, data_root, tmp_path):
     from tributary.plans.orders import order_current_state
-    from tributary.streaming.orders import start_order_current_state
-    from tributary.streaming.runner import latest_version
+    from tributary.streaming.orders import current_orders, start_order_current_state
 
     for folder in ("sf0.001", "odd"):
         source = os.path.join(data_root, folder)
         path, checkpoint = _fresh(tmp_path, "table"), _fresh(tmp_path, "ckpt")
         run_until_done(start_order_current_state(spark, source, path, checkpoint))
-        same_rows(latest_version(spark, path).collect(), order_current_state(spark, source).collect())
+        same_rows(current_orders(spark, path).collect(), order_current_state(spark, source).collect())
 
 
 def test_hourly_documents_stream_equals_batch(spark, data_root):
@@ -265,6 +297,50 @@ def test_purchase_ingest_resumes_without_loss_or_repeats(spark, data_root, tmp_p
     same_rows(spark.read.parquet(quarantine).drop("batch_id").collect(), exp_bad.collect())
 
 
+def test_slices_may_land_in_any_order_and_twice(spark, data_root, tmp_path):
+    """The later half lands first, then the earlier one, then the later one again."""
+    from tributary.plans import orders
+    from tributary.streaming import orders as order_stream
+    from tributary.streaming.runner import latest_batch
+
+    source = os.path.join(data_root, "sf0.001")
+    staged = _fresh(tmp_path, "source")
+    tables = ("purchase_records", "order_changes", "edit_events")
+
+    def land(later):
+        for table in tables:
+            records = spark.read.parquet(f"{source}/{table}.parquet")
+            cut = records.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+            part = records.where(F.col("timestamp") >= cut if later else F.col("timestamp") < cut)
+            part.coalesce(1).write.mode("append").parquet(f"{staged}/{table}.parquet")
+
+    paths = {name: (_fresh(tmp_path, name), _fresh(tmp_path, f"{name}-ckpt")) for name in ("lines", "sales", "hours", "days", "stream", "high", "lake")}
+    quarantine = _fresh(tmp_path, "quarantine")
+    for later in (True, False, True):
+        land(later)
+        for query in (retail_stream.start_purchase_ingest(spark, staged, paths["lines"][0], quarantine, paths["lines"][1]),
+                      retail_stream.start_sliding_sales(spark, staged, *paths["sales"]),
+                      order_stream.start_orders_by_hour(spark, staged, *paths["hours"]),
+                      order_stream.start_orders_windowed(spark, staged, *paths["days"]),
+                      order_stream.start_orders_stream(spark, staged, *paths["stream"]),
+                      order_stream.start_high_value_stream(spark, staged, *paths["high"]),
+                      start_edit_lake(spark, staged, *paths["lake"])):
+            run_until_done(query)
+    lines, bad = retail.decode_purchases(spark.read.parquet(f"{source}/purchase_records.parquet"))
+    same_rows(spark.read.parquet(paths["lines"][0]).drop("batch_id").collect(), lines.collect())
+    same_rows(spark.read.parquet(quarantine).drop("batch_id").collect(), bad.collect())
+    same_rows(latest_batch(spark, paths["sales"][0]).select("start", "product_id", "_sales", "_drinks").collect(),
+              retail.sliding_sales_table(lines).select("start", "product_id", "_sales", "_drinks").collect())
+    for name, size in (("hours", "1 hour"), ("days", "24 hours")):
+        got = latest_rows(read_batches(spark, paths[name][0]).drop("window_start"), ["window_start_ts", "make"])
+        same_rows(got.select("window_start_ts", "make", "order_count", "total_value_usd").collect(),
+                  orders.labelled_windows(orders.events(spark, source), size, "GMT").collect())
+    assert spark.read.parquet(paths["stream"][0]).count() == orders.events(spark, source).count()
+    assert spark.read.parquet(paths["high"][0]).count() == orders.high_value_orders(spark, source).count()
+    batch = decode_edits(spark.read.parquet(f"{source}/edit_events.parquet"))[0]
+    same_rows(read_lake(spark, paths["lake"][0], batch.schema).collect(), batch.collect())
+
+
 def test_hourly_table_pull_and_push(spark, data_root, tmp_path):
     from tributary.plans.orders import orders_by_hour_lookup
     from tributary.streaming.orders import follow_hourly, lookup_hourly, start_orders_by_hour

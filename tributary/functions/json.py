@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
@@ -17,9 +20,15 @@ def value_text(value: Column | str, charset: str = "UTF-8") -> Column:
     return decode_text(value, charset)
 
 
+#: The parser's own leniencies, turned off: text in single quotes and NaN or Infinity aren't JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a well-formed JSON object (not an array, scalar or cut-off text)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one well-formed JSON object and nothing else."""
+    text = F.col(text) if isinstance(text, str) else text
+    kind = F.schema_of_variant(F.try_parse_json(text))
+    return kind.startswith("OBJECT") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -46,33 +55,50 @@ def _restore(c: Column, dtype: DataType, numbers_as_text: bool) -> Column:
     return _text_member(c, numbers_as_text) if isinstance(dtype, StringType) else c
 
 
-def decode_json_object(text: Column | str, schema: StructType, strict_text: bool = False,
-                       numbers_as_text: bool = False) -> tuple[Column, Column]:
-    """Typed struct from JSON text, and a flag that the text is a JSON object.
+def _text_members(c: Column, dtype: StructType) -> list[tuple[str, Column]]:
+    """Names and values of all text members, those of inner objects included."""
+    found = []
+    for f in dtype.fields:
+        if isinstance(f.dataType, StructType):
+            found += _text_members(c[f.name], f.dataType)
+        elif isinstance(f.dataType, StringType):
+            found.append((f.name, c[f.name]))
+    return found
+
+
+def _may_be_other_type(text: Column, name: str, value: Column, numbers_as_text: bool) -> Column:
+    """Whether a text member's value may have stood in the JSON without quotes."""
+    other = value.rlike(r"(?s)\A(true|false|[\[{].*)\z")
+    if not numbers_as_text:
+        quoted = text.rlike(f'"{re.escape(name)}"\\s*:\\s*"')
+        other = other | (value.rlike(r"\A-?[0-9][0-9.eE+-]*\z") & ~quoted)
+    return F.coalesce(other, F.lit(False))
+
+
+def decode_json_object(text: Column | str, schema: StructType, numbers_as_text: bool = False) -> tuple[Column, Column]:
+    """Typed struct from JSON text, and a flag that the text is one JSON object and nothing else.
 
     A member that is missing, null or of another JSON type than declared is
-    null. Text members are read natively by default: a number keeps its
-    digits, and a flag or object its JSON text. With ``strict_text`` they are
-    read as variants first, so only JSON strings (and with
-    ``numbers_as_text`` numbers) give text; that costs several times the
-    plain parse, so it is an option.
-
-    One parse serves both for well-formed rows: the corrupt-record slot is
-    empty for them. Only rows it flags (a cut-off text, a scalar, an array, or
-    an object with a member of another type) get a second, key-only look to
-    tell a real object from the rest.
+    null; with ``numbers_as_text`` a number keeps its digits in a text member.
+
+    The plain parse reads a flag, a number or an object into a text member as
+    well. Only rows with a text member that looks like one of these are parsed
+    again as variants, which know the type. Likewise only texts that the parse
+    flags, or that may go on after the object, get a second look to tell an
+    object from the rest.
     """
     text = F.col(text) if isinstance(text, str) else text
-    fields = _text_as_variant(schema).fields if strict_text else schema.fields
-    with_slot = StructType(list(fields)).add("_corrupt_record", "string")
-    raw = F.from_json(text, with_slot, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    is_object = raw.isNotNull() & (raw["_corrupt_record"].isNull() | is_json_object(text))
-    if not strict_text:
-        return raw, F.coalesce(is_object, F.lit(False))
-    parsed = F.when(raw.isNotNull(), F.struct(
-        *[_restore(raw[f.name], f.dataType, numbers_as_text).alias(f.name) for f in schema.fields],
-        raw["_corrupt_record"].alias("_corrupt_record")))
-    return parsed, F.coalesce(is_object, F.lit(False))
+    options = {**STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    raw = F.from_json(text, StructType(list(schema.fields)).add("_corrupt_record", "string"), options)
+    goes_on = ~text.rlike(r"\}\s*\z") | text.rlike(r"\}\s*\{")
+    is_object = raw.isNotNull() & F.when(raw["_corrupt_record"].isNull() & ~goes_on, F.lit(True)).otherwise(is_json_object(text))
+
+    doubtful = reduce(Column.__or__, [_may_be_other_type(text, name, value, numbers_as_text)
+                                      for name, value in _text_members(raw, schema)], F.lit(False))
+    typed = F.from_json(text, StructType([*_text_as_variant(schema).fields]), {**STRICT, "mode": "PERMISSIVE"})
+    plain = F.struct(*[raw[f.name].alias(f.name) for f in schema.fields])
+    exact = F.struct(*[_restore(typed[f.name], f.dataType, numbers_as_text).alias(f.name) for f in schema.fields])
+    return F.when(raw.isNull(), F.lit(None)).when(doubtful, exact).otherwise(plain), F.coalesce(is_object, F.lit(False))
 
 
 def decode_json(text: Column | str, schema: StructType | DataType | str) -> Column:

@@ -9,18 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def project(df: DataFrame, select: Iterable[str] | None = None, rename: Mapping[str, str] | None = None,
-            add: Mapping[str, Column] | None = None, drop: Iterable[str] | None = None) -> DataFrame:
-    """Pick, rename, add and drop columns in one projection."""
-    out = df.select(*[F.col(f"`{c}`") for c in select]) if select is not None else df
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    if add:
-        out = out.withColumns(dict(add))
-    if drop:
-        out = out.drop(*drop)
-    return out
-
 
 def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
     """Replace listed values exactly; every other value, null included, passes through."""
@@ -64,20 +52,7 @@ def split_valid(df: DataFrame, is_valid: Column) -> tuple[DataFrame, DataFrame]:
     return df.where(flag), df.where(~flag)
 
 
-def distinct_by(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """One row per key where rows with equal keys are whole copies of one record."""
-    return df.dropDuplicates(list(keys))
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Rows meeting the predicate (a column or SQL text); a null predicate drops the row."""
-    return df.where(predicate)
-
 
-def cast_columns(df: DataFrame, types: Mapping[str, str], safe: bool = True) -> DataFrame:
-    """Cast named columns; ``safe`` gives null instead of an error for values that do not convert."""
-    return df.withColumns({c: (F.col(f"`{c}`").try_cast(t) if safe else F.col(f"`{c}`").cast(t))
-                           for c, t in types.items()})
 
 
 def prefix_class(c: Column | str, prefixes: Iterable[str], inside: int = 1, outside: int = 2) -> Column:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import materialize
+
 
 def tumbling(df: DataFrame, ts: str, size: str, keys: Sequence[str | Column], aggs: Sequence[Column]) -> DataFrame:
     """Aggregates per fixed window of ``size`` and key; one ``window`` struct column."""
@@ -44,19 +46,19 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def partition_totals(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
     """Puts each group's aggregates on every row of the group.
 
-    The aggregates are computed with a partial aggregation and joined back on
-    the key; adaptive execution broadcasts the (small) aggregate side when its
-    measured size allows, and splits a skewed key otherwise.
+    The totals are written first, so the planner knows their size when it joins
+    them back: it broadcasts them where they are small, and the full table is not
+    shuffled by a key that may be hot.
     """
-    totals = df.groupBy(*keys).agg(*[a.alias(n) for n, a in aggs.items()])
+    totals = materialize(df.groupBy(*keys).agg(*[a.alias(n) for n, a in aggs.items()]))
     totals = totals.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *aggs)
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
     return df.join(totals, on=cond, how="left").select(*[F.col(f"`{c}`") for c in df.columns], *aggs)
 
 
 def demean(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
-    """Adds ``col`` minus its group mean (nulls ignored) as a double."""
-    means = df.groupBy(*keys).agg(F.avg(F.col(col).cast("double")).alias("_mean"))
+    """Adds ``col`` minus its group mean (nulls ignored) as a double; the means are written first, as totals are."""
+    means = materialize(df.groupBy(*keys).agg(F.avg(F.col(col).cast("double")).alias("_mean")))
     means = means.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_mean")
     joined = df.join(means, on=[F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], how="left")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns],
@@ -77,8 +79,3 @@ def retain_windows(table: DataFrame, retention: str, end: str = "end", event_tim
     """Keep windows whose end lies within ``retention`` of the newest event time in the table."""
     newest = event_time_max if event_time_max is not None else table.agg(F.max(F.col(end))).scalar()
     return table.where(F.col(end) > newest - F.expr(f"INTERVAL {retention}"))
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first k rows by ``order`` (include a unique key last for a stable answer)."""
-    return df.orderBy(*order).limit(k)

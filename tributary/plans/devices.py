@@ -8,10 +8,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tributary.functions.json import value_text
+from tributary.functions.json import decode_json_object, value_text
+from tributary.functions.time import parse_timestamp
 from tributary.operators.asof import asof_join
 from tributary.sinks.metrics import line_protocol, points, route, routing_rules
+from tributary.sources.feed import snapshot_explode
 from tributary.tables import read_table
 
 # Device topics bridged into log topics: device topic -> log topic.
@@ -59,6 +62,30 @@ def device_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     return bridge(device_messages(spark, source_dir))
 
 
+ROOM_MEASURES = StructType([StructField(n, IntegerType()) for n in ("temperature", "humidity", "pressure", "light")]
+                           + [StructField("timestamp", StringType())])
+
+
+def room_measures(records: DataFrame) -> DataFrame:
+    """Typed room measurements from bridged records, with ``_ok``, the flag that a value is one JSON object.
+
+    The event time is the measurement's own; where that is missing or can't be
+    read it is the record's.
+    """
+    j, is_object = decode_json_object(value_text("value"), ROOM_MEASURES)
+    own_time = parse_timestamp(j["timestamp"], "yyyy-MM-dd'T'HH:mm:ss")
+    return records.select(value_text("key").alias("device"), *[j[n].alias(n) for n in ("temperature", "humidity", "pressure", "light")],
+                          F.coalesce(own_time, "timestamp").alias("event_time"), F.col("timestamp").alias("record_time"),
+                          F.col("value").alias("raw_value"), is_object.alias("_ok"))
+
+
+def room_measures_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Room measurements as a typed stream over the bridged records, with a quarantine beside it."""
+    from tributary.streaming.telemetry import run_room_measures
+
+    return run_room_measures(spark, source_dir)
+
+
 def payload_time(text: Column) -> Column:
     """The payload's 'timestamp' member read as ISO time without zone, in UTC."""
     return F.try_to_timestamp(F.get_json_object(text, "$.timestamp"), F.lit(PAYLOAD_TIME_FORMAT))
@@ -137,3 +164,8 @@ def export_lines(spark: SparkSession, source_dir: str, path: str) -> None:
     from tributary.sinks.files import write_lines
 
     write_lines(metric_line_export(spark, source_dir), path)
+
+
+def station_snapshot_explode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One point per station and polled bike-share snapshot, timed by the station's last report."""
+    return snapshot_explode(read_table(spark, source_dir, "station_snapshots"), "document")

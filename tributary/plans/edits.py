@@ -11,9 +11,10 @@ from tributary.functions.json import decode_json_object, value_text
 from tributary.functions.time import epoch_seconds_to_timestamp
 from tributary.operators.relational import flatten, split_valid
 from tributary.operators.windows import first_per_group, latest_window
+from tributary.sources.feed import feed_changes
 from tributary.sources.records import distinct_records, offset_range, select_topics, text_view
 from tributary.session import materialize
-from tributary.tables import read_table, spread
+from tributary.tables import read_table
 
 _S, _I, _L, _B = StringType(), IntegerType(), LongType(), BooleanType()
 # Declared schema of a change event; 'timestamp' is epoch seconds (a number or digit text).
@@ -45,17 +46,17 @@ def edit_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lake_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(edit_records(spark, source_dir))
+    return edit_records(spark, source_dir)
 
 
 def decode_edits(records: DataFrame, collapse_copies: bool = True,
                  columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(lake rows, quarantine): change events flattened to 33 columns; non-objects quarantined."""
-    parsed, ok = decode_json_object(value_text("value"), EDIT_SCHEMA)
+    parsed, ok = decode_json_object(value_text("value"), EDIT_SCHEMA, numbers_as_text=True)
     staged = records.select(F.col("partition").alias("_partition"), F.col("offset").alias("_offset"),
                             F.col("key").alias("event_key"), F.col("topic").alias("event_topic"),
                             F.col("timestamp").alias("event_timestamp"), F.col("value").alias("_raw"),
-                            parsed.dropFields("_corrupt_record").alias("j"), ok.alias("_ok"))
+                            parsed.alias("j"), ok.alias("_ok"))
     flat = flatten(staged, "j")
     change_ts = epoch_seconds_to_timestamp(F.col("timestamp"))
     rows = flat.withColumnRenamed("$schema", "schema").withColumn("change_timestamp", change_ts).withColumn(
@@ -86,6 +87,24 @@ def edit_lake_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake_rows(spark, source_dir)
 
 
+def event_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change events from landed server-sent events: messages whose data is a JSON object, without excluded members."""
+    schema = StructType([*EDIT_SCHEMA.fields, StructField("log_params", StringType())])
+    return feed_changes(read_table(spark, source_dir, "feed_events"), schema)[0]
+
+
+def edit_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of the edit feed that are not one JSON object, with their bytes, to inspect and replay."""
+    return decode_edits(edit_records(spark, source_dir))[1].withColumnRenamed("raw_value", "value")
+
+
+def edit_lake_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of rows in the edit lake, counted by a stream over the lake that goes on as it grows."""
+    from tributary.streaming.edits import run_live_row_count
+
+    return run_live_row_count(spark, source_dir)
+
+
 def changes(lake: DataFrame) -> DataFrame:
     return lake.where(F.col("change_timestamp").isNotNull())
 

@@ -76,13 +76,23 @@ def _counted():
     return (F.col("increment") >= 0) & (F.col("seconds") > 0)
 
 
+#: What the segments of a trip are made of.
+SEGMENT_COLUMNS = ["vehicle_id", "inferred_trip_id", "time_received", "distance_along_trip"]
+DAY_COLUMNS = [*SEGMENT_COLUMNS, "next_scheduled_stop_id", "report_date"]
+
+
+def fleet_segments(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFrame:
+    """Segments of all usable reports, with only the named columns."""
+    return with_segments(fleet_reports(spark, source_dir).select(*columns))
+
+
 def distance(segs: DataFrame, key: str = "vehicle_id") -> DataFrame:
     return segs.groupBy(key).agg(F.coalesce(exact_sum(_forward()), F.lit(0.0)).alias("distance_m"))
 
 
 def fleet_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total distance per vehicle: the sum of its non-negative segment increments."""
-    return distance(with_segments(fleet_reports(spark, source_dir)))
+    return distance(fleet_segments(spark, source_dir, SEGMENT_COLUMNS))
 
 
 def average_speed(segs: DataFrame, key: str = "vehicle_id") -> DataFrame:
@@ -93,7 +103,7 @@ def average_speed(segs: DataFrame, key: str = "vehicle_id") -> DataFrame:
 
 def fleet_average_speed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average speed per vehicle: counted distance over counted time."""
-    return average_speed(with_segments(fleet_reports(spark, source_dir)))
+    return average_speed(fleet_segments(spark, source_dir, SEGMENT_COLUMNS))
 
 
 def speed_excesses(segs: DataFrame, limit_mps: float = SPEED_LIMIT_MPS) -> DataFrame:
@@ -107,7 +117,7 @@ def speed_excesses(segs: DataFrame, limit_mps: float = SPEED_LIMIT_MPS) -> DataF
 
 def fleet_speed_excesses(spark: SparkSession, source_dir: str, limit_mps: float = SPEED_LIMIT_MPS) -> DataFrame:
     """Speeding segments per vehicle and 5-minute window of the segment's end."""
-    return speed_excesses(with_segments(fleet_reports(spark, source_dir)), limit_mps)
+    return speed_excesses(fleet_segments(spark, source_dir, SEGMENT_COLUMNS), limit_mps)
 
 
 def day_summary(segs: DataFrame) -> DataFrame:
@@ -121,12 +131,11 @@ def day_summary(segs: DataFrame) -> DataFrame:
 
 def fleet_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: vehicles, stops, distance and average speed across the fleet."""
-    return day_summary(with_segments(fleet_reports(spark, source_dir)))
+    return day_summary(fleet_segments(spark, source_dir, DAY_COLUMNS))
 
 
-FLEET_TABLES = {"fleet_reports": fleet_reports, "fleet_distance": fleet_distance,
-                "fleet_average_speed": fleet_average_speed, "fleet_speed_excesses": fleet_speed_excesses,
-                "fleet_day_summary": fleet_day_summary}
+FLEET_RESULTS = {"fleet_distance": distance, "fleet_average_speed": average_speed, "fleet_speed_excesses": speed_excesses,
+                 "fleet_day_summary": day_summary}
 
 
 def store(spark: SparkSession, source_dir: str, url: str, driver: str | None = None,
@@ -137,5 +146,7 @@ def store(spark: SparkSession, source_dir: str, url: str, driver: str | None = N
     """
     from tributary.sinks.jdbc import write_table
 
-    for table, job in FLEET_TABLES.items():
-        write_table(job(spark, source_dir), url, table, driver=driver, mode=mode)
+    write_table(fleet_reports(spark, source_dir), url, "fleet_reports", driver=driver, mode=mode)
+    segments = materialize(fleet_segments(spark, source_dir, DAY_COLUMNS))
+    for table, result in FLEET_RESULTS.items():
+        write_table(result(segments), url, table, driver=driver, mode=mode)

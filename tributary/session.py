@@ -7,11 +7,10 @@ the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,20 +56,19 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of one job under the work folder."""
+    """The path of a new, unique folder for one run of one job under the work folder; Spark's writers make it."""
     base = work_dir(spark)
-    path = f"{base}/tributary/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{base}/tributary/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write a frame to the shared checkpoint folder and continue from there.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame as Parquet to the shared checkpoint folder and continue from there.
 
     Used where an expensive frame (decoded JSON, say) feeds two branches of a
-    plan: it is computed once, and a lost executor re-reads the written
-    files instead of recomputing the lineage.
+    plan, or where the planner should know how small a frame is: it is computed
+    once, later steps read only the columns they use, and a lost executor
+    re-reads the written files instead of recomputing the lineage.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{run_folder(df.sparkSession, 'steps')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

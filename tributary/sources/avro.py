@@ -1,190 +1,51 @@
-"""Registry-framed Avro records: export a table as Avro, ingest Avro back to typed rows.
+"""Registry-framed Avro records: publish a table as Avro, read Avro back to typed rows.
 
 A framed record is a zero magic byte, the writer schema's id as 4 bytes
-big-endian, then the Avro binary body. The frame is built and split with
-native expressions; the body is encoded and decoded in Arrow batches by a
-small codec for flat records of null, boolean, int, long, float, double and
-string fields, each optionally a ["null", T] union — the shapes the event
-schemas use. Where Spark's Avro module is installed, ``from_avro`` and
-``to_avro`` do the body natively instead.
+big-endian, then the Avro body. The frame is built and split with column
+expressions; ``to_avro`` and ``from_avro`` do the body, so a session needs
+Spark's Avro module (``org.apache.spark:spark-avro``) on its classpath.
 """
 
 from __future__ import annotations
 
-import json
-import struct
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.avro.functions import from_avro, to_avro
 
 MAGIC = b"\x00"
-_SPARK_TYPES = {"boolean": BooleanType(), "int": IntegerType(), "long": LongType(), "float": FloatType(),
-                "double": DoubleType(), "string": StringType()}
 
 
-def fields_of(schema_json: str) -> list[tuple[str, str, bool]]:
-    """(name, primitive type, nullable) of each field of a flat record schema."""
-    out = []
-    for f in json.loads(schema_json)["fields"]:
-        t = f["type"]
-        nullable = isinstance(t, list)
-        if nullable:
-            t = [x for x in t if x != "null"][0]
-        if isinstance(t, dict):
-            t = t["type"]
-        out.append((f["name"], t, nullable))
-    return out
-
-
-def spark_schema(schema_json: str) -> StructType:
-    return StructType([StructField(n, _SPARK_TYPES[t], True) for n, t, _ in fields_of(schema_json)])
-
-
-def record_schema(name: str, struct_type: StructType, nullable: bool = True) -> str:
-    """An Avro record schema for a flat Spark struct (all fields optional by default)."""
-    names = {v: k for k, v in _SPARK_TYPES.items()}
-    fields = []
-    for f in struct_type.fields:
-        t = names[f.dataType]
-        fields.append({"name": f.name, "type": ["null", t] if nullable else t, **({"default": None} if nullable else {})})
-    return json.dumps({"type": "record", "name": name, "fields": fields})
-
-
-def _zigzag(n: int) -> bytes:
-    n = (n << 1) ^ (n >> 63)
-    out = bytearray()
-    while n & ~0x7F:
-        out.append((n & 0x7F) | 0x80)
-        n >>= 7
-    out.append(n)
-    return bytes(out)
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift, acc = 0, 0
-    while True:
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    return (acc >> 1) ^ -(acc & 1), pos
-
-
-def encode_body(fields: list[tuple[str, str, bool]], values: list) -> bytes:
-    out = bytearray()
-    for (_, t, nullable), v in zip(fields, values):
-        if v is not None and isinstance(v, float) and v != v and t not in ("float", "double"):
-            v = None
-        if nullable:
-            if v is None:
-                out += _zigzag(0)
-                continue
-            out += _zigzag(1)
-        elif v is None:
-            raise ValueError("null in a non-nullable field")
-        if t == "boolean":
-            out.append(1 if v else 0)
-        elif t in ("int", "long"):
-            out += _zigzag(int(v))
-        elif t == "float":
-            out += struct.pack("<f", float(v))
-        elif t == "double":
-            out += struct.pack("<d", float(v))
-        elif t == "string":
-            b = str(v).encode("utf-8")
-            out += _zigzag(len(b)) + b
-        else:
-            raise ValueError(f"unsupported Avro type {t}")
-    return bytes(out)
-
-
-def decode_body(fields: list[tuple[str, str, bool]], buf: bytes) -> list:
-    pos, out = 0, []
-    for _, t, nullable in fields:
-        if nullable:
-            branch, pos = _read_long(buf, pos)
-            if branch == 0:
-                out.append(None)
-                continue
-        if t == "boolean":
-            out.append(buf[pos] != 0)
-            pos += 1
-        elif t in ("int", "long"):
-            v, pos = _read_long(buf, pos)
-            out.append(v)
-        elif t == "float":
-            out.append(struct.unpack_from("<f", buf, pos)[0])
-            pos += 4
-        elif t == "double":
-            out.append(struct.unpack_from("<d", buf, pos)[0])
-            pos += 8
-        elif t == "string":
-            n, pos = _read_long(buf, pos)
-            out.append(buf[pos:pos + n].decode("utf-8"))
-            pos += n
-    return out
-
-
-def avro_export(df: DataFrame, schema_json: str, schema_id: int | None = None, keyed: bool = True) -> DataFrame:
-    """Rows as Avro records: framed with the schema id and a random UUID key, or bare without a key."""
-    fields = fields_of(schema_json)
-    names = [n for n, _, _ in fields]
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = pdf[names].astype(object).where(pdf[names].notna(), None).itertuples(index=False, name=None)
-            yield pd.DataFrame({"body": [encode_body(fields, list(r)) for r in rows]})
-
-    bodies = df.select(*names).mapInPandas(encode, "body binary")
-    if schema_id is None:
-        return bodies.select(F.lit(None).cast("binary").alias("key"), F.col("body").alias("value"))
-    header = F.concat(F.lit(MAGIC), F.unhex(F.lpad(F.hex(F.lit(schema_id)), 8, "0")))
-    key = F.expr("uuid()").cast("binary") if keyed else F.lit(None).cast("binary")
-    return bodies.select(key.alias("key"), F.concat(header, F.col("body")).alias("value"))
+def frame(body: F.Column, schema_id: int) -> F.Column:
+    """An Avro body with its header."""
+    return F.concat(F.lit(MAGIC), F.unhex(F.lpad(F.hex(F.lit(schema_id)), 8, "0")), body)
 
 
 def split_frame(records: DataFrame) -> DataFrame:
-    """Schema id and body of framed records; null values (tombstones) and unframed ones are skipped."""
+    """Add ``schema_id`` and ``body`` to framed records; null values (tombstones) and unframed ones are skipped."""
     framed = records.where(F.col("value").isNotNull() & (F.length("value") >= 5)
                            & (F.substring("value", 1, 1) == F.lit(MAGIC)))
     schema_id = F.conv(F.hex(F.substring("value", 2, 4)), 16, 10).cast("int")
     return framed.select("*", schema_id.alias("schema_id"), F.expr("substring(value, 6)").alias("body"))
 
 
-def avro_ingest(records: DataFrame, schemas: DataFrame, reader_schema: str) -> DataFrame:
-    """Typed rows from framed Avro records, each decoded with its writer schema (looked up by id).
+def avro_export(df: DataFrame, schema_json: str = "", schema_id: int | None = None) -> DataFrame:
+    """Rows as Avro records: framed with the schema id and a random UUID key, or bare without a key."""
+    body = to_avro(F.struct(*df.columns), schema_json)
+    if schema_id is None:
+        return df.select(F.lit(None).cast("binary").alias("key"), body.alias("value"))
+    return df.select(F.expr("uuid()").cast("binary").alias("key"), frame(body, schema_id).alias("value"))
 
-    ``schemas`` is the registry as a table ``(schema_id int, schema_json string)``;
-    writer fields are matched to the reader's by name, missing ones null.
-    The registry is small and bounded, so it travels with each record by a
-    broadcast join.
-    """
-    reader = fields_of(reader_schema)
-    out_schema = spark_schema(reader_schema)
-    names = [n for n, _, _ in reader]
-    split = split_frame(records).join(F.broadcast(schemas), on="schema_id", how="inner")
-    extra = [c for c in ("partition", "offset", "timestamp") if c in records.columns]
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict[str, list] = {}
-        for pdf in batches:
-            rows = []
-            for body, sj in zip(pdf["body"], pdf["schema_json"]):
-                writer = cache.setdefault(sj, fields_of(sj))
-                decoded = dict(zip([n for n, _, _ in writer], decode_body(writer, bytes(body))))
-                rows.append([decoded.get(n) for n in names])
-            frame = pd.DataFrame(rows, columns=names)
-            for c in extra:
-                frame[c] = pdf[c].values
-            yield frame
+def avro_ingest(records: DataFrame, writer_schemas: dict[int, str], reader_schema: str) -> DataFrame:
+    """Typed rows from framed Avro records, each read with its writer's schema; records of unknown schemas are skipped.
 
-    extra_types = {f.name: f.dataType.simpleString() for f in records.schema.fields if f.name in extra}
-    ddl = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in out_schema.fields]
-                    + [f"`{c}` {extra_types[c]}" for c in extra])
-    return split.select("body", "schema_json", *extra).mapInPandas(decode, ddl)
+    ``writer_schemas`` is what the registry knows of the topic, a few versions at most.
+    """
+    split = split_frame(records)
+    address = [c for c in ("partition", "offset", "timestamp") if c in records.columns]
+    parts = [split.where(F.col("schema_id") == schema_id)
+             .select(from_avro("body", written, {"avroSchema": reader_schema}).alias("_row"), *address).select("_row.*", *address)
+             for schema_id, written in writer_schemas.items()]
+    return reduce(DataFrame.unionByName, parts)

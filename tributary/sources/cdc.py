@@ -55,25 +55,31 @@ def current_state(changes: DataFrame, key: str, image_fields: Sequence[str], ord
                        F.col("_last._o").alias(f"last_{order}"))
 
 
+def latest_changes(changes: DataFrame, key: str, image_fields: Sequence[str], order: str = "offset") -> DataFrame:
+    """The last change per key as a table row: ``change_key``, the new image's fields, ``last_<order>`` and ``deleted``."""
+    last = F.max_by(F.struct(F.col("op"), F.col("after").alias("_img"), F.col(order).alias("_o")), F.col(order))
+    latest = changes.groupBy(F.col(key).alias("change_key")).agg(last.alias("_last"))
+    fields = [F.col("_last._img").getField(f).alias(f) for f in image_fields]
+    return latest.select("change_key", *fields, F.col("_last._o").alias(f"last_{order}"),
+                         (F.col("_last.op") == F.lit(DELETE_OP)).alias("deleted"))
+
+
 def merge_changes(current: DataFrame | None, changes: DataFrame, key: str, image_fields: Sequence[str],
-                  order: str = "offset", table_key: str = "id") -> DataFrame:
-    """Merge a batch of changes into a keyed table: insert, update, delete.
+                  order: str = "offset") -> DataFrame:
+    """Merge a batch of raw changes into a keyed table: insert, update, delete.
 
-    ``current`` has the image fields (its key is ``table_key``) and
-    ``last_<order>``; ``changes`` is a batch of raw changes keyed by ``key``. A key's newest change (by order) wins over the
-    table row when it is newer; replaying a batch gives the same table.
+    The change with the greatest order wins, whichever batch brings it. Deleted
+    keys are remembered (``deleted``), so that replaying any batch in any order
+    leaves the table as it is; ``live_rows`` hides them.
     """
-    last_col = f"last_{order}"
+    batch = latest_changes(changes, key, image_fields, order)
     if current is None:
-        return current_state(changes, key, image_fields, order)
-    last = F.max_by(F.struct(F.col("op"), F.col("after").alias("_img"), F.col(order).alias("_o")), F.col(order))
-    batch = changes.groupBy(key).agg(last.alias("_chg"))
-    cur = current.select(F.col(table_key).alias("_key"), F.struct(*image_fields).alias("_row"), F.col(last_col))
-    joined = cur.join(batch, cur["_key"] == batch[key], "full_outer")
-    take_change = F.col("_chg").isNotNull() & (F.col(last_col).isNull() | (F.col("_chg._o") >= F.col(last_col)))
-    merged = joined.select(
-        F.when(take_change, F.col("_chg.op")).alias("_op"),
-        F.when(take_change, F.col("_chg._img")).otherwise(F.col("_row")).alias("_img"),
-        F.when(take_change, F.col("_chg._o")).otherwise(F.col(last_col)).alias(last_col))
-    kept = merged.where(F.col("_op").isNull() | (F.col("_op") != F.lit(DELETE_OP)))
-    return kept.select(*[F.col("_img").getField(f).alias(f) for f in image_fields], F.col(last_col))
+        return batch
+    row = F.struct(*[F.col(c) for c in batch.columns])
+    newest = current.unionByName(batch).groupBy("change_key").agg(F.max_by(row, F.col(f"last_{order}")).alias("_row"))
+    return newest.select("_row.*")
+
+
+def live_rows(table: DataFrame) -> DataFrame:
+    """The rows of a merged table that aren't deleted."""
+    return table.where(~F.col("deleted")).drop("deleted", "change_key")

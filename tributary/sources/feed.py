@@ -14,7 +14,7 @@ from tributary.functions.json import decode_json_object
 FEED_EXCLUDED_FIELDS = ["log_params", "$schema"]
 
 
-def event_feed_ingest(events: DataFrame, schema: StructType, exclude: Sequence[str] = FEED_EXCLUDED_FIELDS,
+def feed_changes(events: DataFrame, schema: StructType, exclude: Sequence[str] = FEED_EXCLUDED_FIELDS,
                       event_col: str = "event", data_col: str = "data") -> tuple[DataFrame, DataFrame]:
     """(changes, rejected): message events whose data is a JSON object, decoded, excluded members dropped.
 
@@ -22,7 +22,7 @@ def event_feed_ingest(events: DataFrame, schema: StructType, exclude: Sequence[s
     JSON object are set aside as rejected.
     """
     messages = events.where(F.col(event_col) == F.lit("message"))
-    parsed, ok = decode_json_object(F.col(data_col), schema)
+    parsed, ok = decode_json_object(F.col(data_col), schema, numbers_as_text=True)
     staged = messages.select("*", parsed.alias("_j"), ok.alias("_ok"))
     good = staged.where(F.col("_ok"))
     kept = [f.name for f in schema.fields if f.name not in set(exclude)]

@@ -133,6 +133,17 @@ def text_view(records: DataFrame, charset: str = "UTF-8") -> DataFrame:
                           "topic", "partition", "offset", "timestamp")
 
 
+def headers_view(records: DataFrame) -> DataFrame:
+    """Records with their headers as stored and the key as text, one row per address, to trace a message."""
+    return records.dropDuplicates(["partition", "offset"]).select(
+        decode_text("key").alias("key"), "value", "headers", "topic", "partition", "offset", "timestamp")
+
+
+def record_headers_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The registry topic's records with their headers."""
+    return headers_view(read_table(spark, source_dir, "registry_records"))
+
+
 def first_copies(records: DataFrame, order: Sequence[str] = ("timestamp", "partition", "offset")) -> DataFrame:
     """One record per distinct (key, value): the first delivery by ``order``.
 

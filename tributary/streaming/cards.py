@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions.time import parse_timestamp
 from tributary.plans.cards import (BURST_MIN_COUNT, BURST_WINDOW, EVENT_TIME_FORMAT, anomalies,
                                    anomalies_as_records)
-from tributary.streaming.runner import (latest_rows, new_run, read_batches, run_until_done, write_batches,
+from tributary.streaming.runner import (dedupe_stream, latest_rows, new_run, read_batches, run_until_done, write_batches,
                                         write_split_batches)
 from tributary.tables import stream_table
 
@@ -22,16 +22,9 @@ def transaction_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
 
 
 def start_transaction_ingest(spark: SparkSession, source_dir: str, out: str, quarantine: str, checkpoint: str,
-                             until_done: bool = True, retention: str = "1000 days"):
-    """Write the typed stream; records whose time cannot be read go to quarantine.
-
-    Copies of a record are dropped. The archive carries no record time, so
-    the de-duplication state is bounded by a watermark on event time with
-    the same retention as the burst table.
-    """
-    typed = transaction_stream(spark, source_dir).withWatermark("event_time", retention)
-    typed = typed.dropDuplicatesWithinWatermark(["partition", "offset"]).withColumn(
-        "_ok", F.col("event_time").isNotNull())
+                             until_done: bool = True):
+    """Write the typed stream, one row per record; records whose time cannot be read go to quarantine, once, too."""
+    typed = dedupe_stream(transaction_stream(spark, source_dir)).withColumn("_ok", F.col("event_time").isNotNull())
     return write_split_batches(typed, "_ok", out, quarantine, checkpoint, until_done=until_done,
                                good_cols=TRANSACTION_COLUMNS)
 
@@ -44,9 +37,12 @@ def start_card_anomalies(spark: SparkSession, source_dir: str, out: str, checkpo
     Windows are kept for ``retention`` of event time (the watermark), which
     also bounds the state; each emitted change lands in its batch folder,
     the anomalies archive (as key and JSON value records with ``as_records``).
+    A transaction dated more than a day ahead of the clock is left out, as it
+    would close the windows of all others.
     """
-    typed = transaction_stream(spark, source_dir, max_files_per_trigger).where(F.col("event_time").isNotNull())
-    typed = typed.withWatermark("event_time", retention).dropDuplicatesWithinWatermark(["partition", "offset"])
+    ahead = F.current_timestamp() + F.expr("INTERVAL 1 DAY")
+    typed = dedupe_stream(transaction_stream(spark, source_dir, max_files_per_trigger).where(F.col("event_time") <= ahead))
+    typed = typed.withWatermark("event_time", retention)
     return write_batches(anomalies(typed, BURST_WINDOW, BURST_MIN_COUNT), out, checkpoint, "update",
                          until_done=until_done, transform=anomalies_as_records if as_records else None)
 

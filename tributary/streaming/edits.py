@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tributary.plans.edits import LAKE_COLUMNS, LAKE_PARTITIONS, WINDOW, decode_edits, per_user_windows, window_summary
 from tributary.streaming.runner import (append_to_files, dedupe_stream, latest_batch, latest_rows, new_run,
@@ -11,22 +12,33 @@ from tributary.streaming.runner import (append_to_files, dedupe_stream, latest_b
 from tributary.tables import stream_table
 
 
-def start_edit_lake(spark: SparkSession, source_dir: str, lake: str, checkpoint: str, until_done: bool = True,
-                    dedupe_delay: str = "1 hour"):
+EXACT_SERVER = "exact_server_name"
+
+
+def _stored(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(EXACT_SERVER, StringType())])
+
+
+def _lake_columns(lake: DataFrame) -> DataFrame:
+    return lake.withColumn("server_name", F.col(EXACT_SERVER)).select(*LAKE_COLUMNS)
+
+
+def start_edit_lake(spark: SparkSession, source_dir: str, lake: str, checkpoint: str, until_done: bool = True):
     """Append decoded changes to Parquet partitioned by change date and server (exactly once)."""
-    records = dedupe_stream(stream_table(spark, source_dir, "edit_events"), ["partition", "offset"], "timestamp",
-                            dedupe_delay)
+    records = dedupe_stream(stream_table(spark, source_dir, "edit_events"))
     rows = decode_edits(records, collapse_copies=False)[0]
+    # A folder name can't tell an empty name from a missing one, so the exact text is a data column, too.
+    rows = rows.withColumn(EXACT_SERVER, F.col("server_name"))
     return append_to_files(rows, lake, checkpoint, partition_by=LAKE_PARTITIONS, until_done=until_done)
 
 
 def read_lake(spark: SparkSession, lake: str, schema) -> DataFrame:
     """The lake as a batch table, with partition columns typed by the schema."""
-    return spark.read.schema(schema).parquet(lake).select(*LAKE_COLUMNS)
+    return _lake_columns(spark.read.schema(_stored(schema)).parquet(lake))
 
 
 def stream_lake(spark: SparkSession, lake: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(lake).select(*LAKE_COLUMNS)
+    return _lake_columns(spark.readStream.schema(_stored(schema)).parquet(lake))
 
 
 def live_row_count(spark: SparkSession, lake: str, schema, out: str, checkpoint: str, until_done: bool = True):
@@ -48,6 +60,13 @@ def land_lake(spark: SparkSession, source_dir: str) -> tuple[str, object]:
     return lake, _lake_schema(spark, source_dir)
 
 
+def run_live_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake, schema = land_lake(spark, source_dir)
+    out, checkpoint = new_run(spark, "edit_lake_row_count")
+    run_until_done(live_row_count(spark, lake, schema, out, checkpoint))
+    return latest_batch(spark, out, "rows bigint").agg(F.coalesce(F.max("rows"), F.lit(0)).alias("qty"))
+
+
 def start_edits_per_user_window(spark: SparkSession, lake: str, schema, out: str, checkpoint: str,
                                 until_done: bool = True, delay: str = WINDOW):
     """Changes per user and window, watermarked on change time, emitted as updates."""
@@ -65,10 +84,9 @@ def run_edits_per_user_window(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def start_window_summary_approx(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                                until_done: bool = True, dedupe_delay: str = "1 hour"):
+                                until_done: bool = True):
     """Window summary over the change stream with estimated distinct users (complete mode)."""
-    records = dedupe_stream(stream_table(spark, source_dir, "edit_events"), ["partition", "offset"], "timestamp",
-                            dedupe_delay)
+    records = dedupe_stream(stream_table(spark, source_dir, "edit_events"))
     rows = decode_edits(records, collapse_copies=False)[0]
     return write_batches(window_summary(rows, exact=False), out, checkpoint, "complete", until_done=until_done)
 
@@ -79,13 +97,11 @@ def run_window_summary_approx(spark: SparkSession, source_dir: str) -> DataFrame
     return latest_batch(spark, out).select("start", "end", "qty_lines", "qty_users")
 
 
-def start_edit_quarantine(spark: SparkSession, source_dir: str, out: str, checkpoint: str, until_done: bool = True,
-                          dedupe_delay: str = "1 hour"):
+def start_edit_quarantine(spark: SparkSession, source_dir: str, out: str, checkpoint: str, until_done: bool = True):
     """Append the edit records that are not JSON objects (address, record time, raw value) to a quarantine table.
 
     It runs beside the lake stream with its own checkpoint, so each output is
     written exactly once.
     """
-    records = dedupe_stream(stream_table(spark, source_dir, "edit_events"), ["partition", "offset"], "timestamp",
-                            dedupe_delay)
+    records = dedupe_stream(stream_table(spark, source_dir, "edit_events"))
     return append_to_files(decode_edits(records, collapse_copies=False)[1], out, checkpoint, until_done=until_done)

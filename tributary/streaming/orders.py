@@ -14,24 +14,21 @@ from tributary.streaming.runner import (append_to_files, dedupe_stream, latest_r
 from tributary.tables import stream_table
 
 
-def order_event_stream(spark: SparkSession, source_dir: str, dedupe_delay: str = "1 hour",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order events as a stream: ORDERS creates, reads and updates, copies dropped within the delay.
+def order_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                       keep_deletes: bool = False) -> DataFrame:
+    """Order events as a stream: ORDERS creates, reads and updates, copies dropped whenever they land.
 
-    The delay is in record time, which rises with arrival; it also bounds
-    how late (in arrival) a record may be and still count in stateful
-    tables downstream.
+    With ``keep_deletes`` deletes come along with the old row image.
     """
     changes = stream_table(spark, source_dir, "order_changes", max_files_per_trigger)
-    changes = dedupe_stream(changes, ["partition", "offset"], "timestamp", dedupe_delay)
-    flat = unwrap(changes.select("source_table", "op", "after", "partition", "offset", "timestamp"),
-                  [ORDERS_TABLE], address=())
-    return flat
+    columns = ["source_table", "op", "after", "partition", "offset", "timestamp"] + ["before"] * keep_deletes
+    return dedupe_stream(unwrap(changes.select(*columns), [ORDERS_TABLE], keep_deletes, address=()))
 
 
-def start_orders_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str, until_done: bool = True):
+def start_orders_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str, until_done: bool = True,
+                        keep_deletes: bool = False):
     """Write the orders stream (new row images under the orders topic) to its archive."""
-    flat = order_event_stream(spark, source_dir)
+    flat = order_event_stream(spark, source_dir, keep_deletes=keep_deletes)
     records = flat.select(F.col("id").cast("string").cast("binary").alias("key"),
                           F.to_json(F.struct(*ORDER_FIELDS)).cast("binary").alias("value"),
                           orders_topic(F.col("source_table")).alias("topic"), "partition", "offset", "timestamp")
@@ -103,7 +100,10 @@ def run_orders_by_hour_push(spark: SparkSession, source_dir: str, make: str = "F
 
 def start_order_current_state(spark: SparkSession, source_dir: str, path: str, checkpoint: str,
                               until_done: bool = True):
-    """Merge every batch of ORDERS changes into the current table (insert, update, delete), one version per batch."""
+    """Merge every batch of ORDERS changes into the current table (insert, update, delete), one version per batch.
+
+    ``current_orders`` reads it.
+    """
     from tributary.sources.cdc import merge_changes
     from tributary.streaming.runner import merge_batches
 
@@ -116,6 +116,14 @@ def start_order_current_state(spark: SparkSession, source_dir: str, path: str, c
     return merge_batches(changes, path, checkpoint, merge, until_done=until_done)
 
 
+def current_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a maintained orders table, without those deleted."""
+    from tributary.sources.cdc import live_rows
+    from tributary.streaming.runner import latest_version
+
+    return live_rows(latest_version(spark, path))
+
+
 def hourly_document_changes(changes: DataFrame) -> DataFrame:
     """Documents for changed hourly rows; the newest version of each document id wins."""
     from tributary.plans.orders import DATE_TIME as PATTERN

@@ -43,21 +43,21 @@ def state_in_rocksdb(spark: SparkSession) -> None:
 
 
 def _trigger(df: DataFrame, writer, until_done: bool, processing_time: str | None):
+    state_in_rocksdb(df.sparkSession)
     if until_done:
         return writer.trigger(availableNow=True)
-    # A continuous query's state grows for as long as it runs; keep it in RocksDB.
-    state_in_rocksdb(df.sparkSession)
     return writer.trigger(processingTime=processing_time) if processing_time else writer
 
 
-def dedupe_stream(df: DataFrame, keys: Sequence[str], event_time: str = "timestamp",
-                  delay: str = "1 hour") -> DataFrame:
-    """Drop at-least-once copies in a stream: rows with equal keys within the watermark delay.
+def dedupe_stream(df: DataFrame, keys: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Drop at-least-once copies in a stream: of rows with equal keys the first one counts.
 
-    State per key is kept only until the watermark on ``event_time`` passes,
-    so it stays bounded on an endless stream.
+    Slices of an archive may land in any order and at any time, so no key is
+    ever forgotten: an original record is never taken for a late copy. The
+    state is the key alone, in RocksDB; call this after narrowing the rows, as
+    they are shuffled by key.
     """
-    return df.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
+    return df.dropDuplicates(list(keys))
 
 
 def append_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
@@ -83,30 +83,37 @@ def write_batches(df: DataFrame, path: str, checkpoint: str, mode: str, until_do
     return _trigger(df, writer, until_done, processing_time).start()
 
 
-def _folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Ids of the ``prefix=N`` folders under ``path`` (none when the path does not exist yet)."""
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder was written to its end, by the marker that Spark's writers leave last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ids of the ``prefix=N`` folders under ``path`` whose write has finished (none when the path does not exist yet)."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
     return [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
-            if s.isDirectory() and s.getPath().getName().startswith(f"{prefix}=")]
+            if s.isDirectory() and s.getPath().getName().startswith(f"{prefix}=") and is_complete(spark, f"{path}/{s.getPath().getName()}")]
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All batch folders written by ``write_batches``, with their ``batch_id``.
+    """All finished batch folders written by ``write_batches``, with their ``batch_id``.
 
     Before any batch is written the result is empty, with ``schema`` (the
     stream's columns) when given.
     """
-    if not _folders(spark, path, "batch_id") and schema is not None:
+    ids = finished_folders(spark, path, "batch_id")
+    if not ids and schema is not None:
         return spark.createDataFrame([], f"{schema}, batch_id int")
-    return spark.read.parquet(path)
+    return spark.read.option("basePath", path).parquet(*[f"{path}/batch_id={n}" for n in sorted(ids)])
 
 
 def latest_batch(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The newest batch written by ``write_batches`` (the current result of a complete-mode job)."""
-    ids = _folders(spark, path, "batch_id")
+    ids = finished_folders(spark, path, "batch_id")
     if not ids:
         if schema is not None:
             return spark.createDataFrame([], schema)
@@ -183,7 +190,7 @@ def merge_batches(df: DataFrame, path: str, checkpoint: str,
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest version written by ``merge_batches``."""
-    ids = _folders(spark, path, "version")
+    ids = finished_folders(spark, path, "version")
     if not ids:
         raise FileNotFoundError(f"no version written under {path}")
     return spark.read.parquet(f"{path}/version={max(ids)}")

@@ -25,23 +25,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-# An input of at most this many splits (each at most spark.sql.files.maxPartitionBytes) is small enough that
-# spreading it over all cores before decoding costs less than decoding it in so few tasks.
-SMALL_INPUT_SPLITS = 4
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the session's cores before CPU-heavy decoding.
-
-    A small archive is often one file with one row group, hence one task.
-    Inputs of more than a few splits pass through unchanged, so a large
-    input is never shuffled just to be decoded.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    return df.repartition(cores) if splits <= SMALL_INPUT_SPLITS and splits < cores else df
-
-
 def table_schema(spark: SparkSession, source_dir: str, name: str):
     return read_table(spark, source_dir, name).schema
 
