@@ -85,9 +85,9 @@ def test_near_duplicates_equal_all_pairs(spark, odd_rows):
 def test_odd_sketches_estimate_high_similarity(spark):
     words = prose(1, 3000, 10**6).split()
     docs = documents(spark, [(0, " ".join(words)), (1, " ".join(words[150:])), (2, " ".join(words[:400])), (3, " ".join(words[20:400]))])
-    features = near_duplicates.shingle_features(docs).select("doc_id", "n_shingles", "sketch")
+    features = near_duplicates.shingle_features(docs).select("doc_id", "n_shingles", *near_duplicates.sketch_columns())
     pair = features.alias("x").join(features.alias("y"), F.expr("x.doc_id < y.doc_id and x.doc_id div 2 = y.doc_id div 2"))
-    got = [r[0] for r in pair.select(near_duplicates.estimated_similarity("x", "y")).collect()]
+    got = [r[0] for r in near_duplicates.with_estimate(pair).select("estimate").collect()]
     assert sorted(got) == pytest.approx([0.95, 0.95], abs=0.02)
 
 

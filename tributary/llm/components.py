@@ -28,17 +28,32 @@ def _small_star(links: DataFrame) -> DataFrame:
     return rewired.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _oriented(links: DataFrame) -> DataFrame:
+    """Each link once, from its larger to its smaller id."""
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+
+
+def partial_components(links: DataFrame) -> DataFrame:
+    """``id, component`` after one pass, for callers who go on adding links.
+
+    Ids with the same component are connected; connected ids may still have
+    different ones.
+    """
+    once = stored(_small_star(_large_star(_oriented(links))), "links")
+    return once.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links`` (``a, b``); the component is its smallest id.
 
-    Links may repeat, point either way or point at themselves. Ids whose only
-    link is to themselves are left out.
+    Links may repeat, point either way or point at themselves. Ids that are the
+    smallest of their component, or have no link but to themselves, are left out.
     """
-    now = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "links")
+    now = _oriented(links)
     while True:
-        after = stored(_small_star(_large_star(now)), "links")
-        # Settled when no id is pointed at that itself points elsewhere, and none points at two.
-        loose = after.select("a").intersect(after.select("b")).limit(1).count()
-        if not loose and after.groupBy("a").count().filter("count > 1").limit(1).count() == 0:
-            return after.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        now = after
+        now = stored(_small_star(_large_star(now)), "links")
+        # Settled when every id points at one other, which itself points nowhere.
+        ends = now.groupBy("a").agg(F.count("*").alias("n"))
+        loose = now.select(F.col("b").alias("a")).join(ends, "a", "left_semi").limit(1).unionByName(ends.filter("n > 1").select("a").limit(1))
+        if loose.isEmpty():
+            return now.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -7,10 +7,11 @@
    there. The bits in which two sketches differ tell how many hashes only one of
    the two has, most precisely for texts that are much alike, so nearly all
    unlike candidates go without a look at their texts.
-4. Likely links are confirmed on the full sets. Links that would only join what is
-   joined already are never looked at, so a group of thousands of copies takes
-   about as many comparisons as it has members. This repeats until no
-   candidate between two components is left.
+4. Likely links are confirmed on the full sets, at first between documents and a
+   hub that many were copied from. Links that would only join what is joined
+   already are never looked at, so a group of thousands of copies takes about as
+   many comparisons as it has members. In the end all candidates between
+   different components are compared, until none is left.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.components import components
+from tributary.llm.components import components, partial_components
 from tributary.llm.hashing import mixed, shingle_sets
 from tributary.llm.store import stored
 from tributary.tables import read_table
@@ -36,8 +37,8 @@ PERCENT = 80
 BANDS, BAND_VALUES = 32, 4
 #: Smallest hashes that go into a sketch, and its size in words of 64 bits.
 SAMPLE, SKETCH_WORDS = 1024, 32
-#: How far an estimate may fall short, over five standard deviations of its error.
-MARGIN = 0.07
+#: Turns in which documents are compared with a hub of their band, before all that is left is compared.
+HUB_TURNS = 1
 
 
 def _minhash_bands(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
@@ -82,17 +83,51 @@ def shingle_features(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         features, "doc_id long, n_shingles long, digest long, other_digest long, bands array<long>, sketch array<long>")
 
 
-def estimated_similarity(a: str, b: str) -> Column:
-    """Share of common shingles by the sketches and set sizes of two aliased frames."""
+def sketch_columns(sketch: str = "sketch") -> list[Column]:
+    """The words of a sketch as columns, which compare many times faster than an array does."""
+    return [F.get(sketch, F.lit(k)).alias(f"s{k}") for k in range(SKETCH_WORDS)]
+
+
+def _differing(words: range) -> Column:
+    """In how many bits the sketches of ``x`` and ``y`` differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(f"x.s{k}").bitwiseXOR(F.col(f"y.s{k}"))) for k in words])
+
+
+def _sampled(n: Column, m: Column) -> tuple[Column, Column]:
+    """Hashes in two samples together, and how many in the sets stand for one in the samples.
+
+    Of what both sets have, the samples share what lies below the lower of their thresholds.
+    """
+    return F.least(n, F.lit(SAMPLE)) + F.least(m, F.lit(SAMPLE)), F.greatest(n, m, F.lit(SAMPLE)) / F.lit(SAMPLE)
+
+
+def with_estimate(pairs: DataFrame) -> DataFrame:
+    """Add ``estimate``, the share of common shingles, to pairs of ``x`` and ``y`` by their sketches and set sizes."""
     bits = SKETCH_WORDS * 64
-    differing = reduce(Column.__add__, [F.bit_count(F.get(f"{a}.sketch", F.lit(k)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(k))))
-                                        for k in range(SKETCH_WORDS)])
-    only_one = F.log(F.greatest(1 - 2 * differing / bits, F.lit(1e-9))) * (-bits / 2)
-    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    # Of what both have, the samples share what lies below the lower of their thresholds.
-    scale = F.greatest(n, m, F.lit(SAMPLE)) / F.lit(SAMPLE)
-    shared = (F.least(n, F.lit(SAMPLE)) + F.least(m, F.lit(SAMPLE)) - only_one) / 2 * scale
-    return shared / F.greatest(n + m - shared, F.lit(1.0))
+    counted = pairs.select("*", F.col("x.n_shingles").alias("__n"), F.col("y.n_shingles").alias("__m"),
+                           _differing(range(SKETCH_WORDS)).alias("__differing"))
+    both, scale = _sampled(F.col("__n"), F.col("__m"))
+    only_one = F.log(F.greatest(1 - 2 * F.col("__differing") / bits, F.lit(1e-9))) * (-bits / 2)
+    shared = counted.withColumn("__shared", (both - only_one) / 2 * scale)
+    return shared.withColumn("estimate", F.col("__shared") / F.greatest(F.col("__n") + F.col("__m") - F.col("__shared"), F.lit(1.0)))
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the estimate for ``x`` and ``y`` is within its margin of ``percent``, told from the bits that differ alone."""
+    bits = SKETCH_WORDS * 64
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    both, scale = _sampled(n, m)
+    share = percent / 100 - _margin(n, m)
+    most = F.greatest(both - 2 * share / (1 + share) * (n + m) / scale, F.lit(0.0))
+    limit = (1 - F.exp(-2 * most / bits)) * (bits / 2)
+    some = range(SKETCH_WORDS // 4)
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_differing(some) <= limit / 4 + 3 * F.sqrt(limit) + 4)
+            & (_differing(range(SKETCH_WORDS)) <= limit))
+
+
+def _margin(n: Column, m: Column) -> Column:
+    """How far an estimate may fall short: five standard deviations, larger where only a part of the sets is sampled."""
+    return F.when(F.greatest(n, m) <= SAMPLE, F.lit(0.035)).otherwise(F.lit(0.08))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -114,10 +149,25 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return both.select("a", "b", alike("__one", "__other").alias("linked")).groupBy("a", "b").agg(F.max("linked").alias("linked"))
 
 
-def _likely_partners(pairs: DataFrame, most: int) -> DataFrame:
-    """Of pairs with an ``estimate``, the ``most`` likeliest for each document and other component."""
-    best = Window.partitionBy("a", "other").orderBy(F.desc("strong"), F.desc("rank"), "b")
-    return pairs.withColumn("__n", F.row_number().over(best)).filter(F.col("__n") <= most).select("a", "b").distinct()
+def _with_hubs(rows: DataFrame, turn: int) -> DataFrame:
+    """Pair documents with one of the largest component in each of their bands, if they aren't in it.
+
+    At first that is the document that shares bands with most others: a text that
+    many were copied from is nearer to all of them than they are to each other.
+    In later turns it is another one each time.
+    """
+    rank = F.col("weight") if turn == 0 else F.xxhash64("rep", F.lit(turn))
+    speakers = rows.groupBy("band", "component").agg(F.count("*").alias("size"), F.max(F.struct(rank.alias("rank"), (-F.col("rep")).alias("rep"))).alias("who"))
+    hubs = speakers.groupBy("band").agg(F.max(F.struct("size", "who", "component")).alias("hub"))
+    return (rows.join(hubs, "band").filter(F.col("component") != F.col("hub.component"))
+            .select(F.col("rep").alias("a"), (-F.col("hub.who.rep")).alias("b"), F.col("hub.component").alias("other")).distinct())
+
+
+def _across(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents that share a band, aren't in one component and may link, each pair once."""
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    across = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")) & _may_link(percent) & once
+    return rows.alias("x").join(rows.alias("y"), across).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"), F.col("y.component").alias("other"))
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -129,7 +179,6 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     with nothing. Documents without an id link with nothing and are kept. Rows
     that share an id stand for one document: links of any of them count for all.
     """
-    least = percent / 100 - MARGIN
     features = stored(shingle_features(docs, width), "shingle_features")
     usable = features.filter("n_shingles > 0 and doc_id is not null")
     same = ["digest", "other_digest", "n_shingles"]
@@ -138,43 +187,42 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     banded = classes.select("rep", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     shared = stored(banded.join(crowded, "band"), "shared_bands")
-    sketches = classes.select("rep", "n_shingles", "sketch")
-
-    # The text that most others were copied from shares bands with more of them than any edited copy does.
-    central = shared.groupBy("rep").agg(F.sum("n").alias("weight"))
-    hubs = (shared.join(central, "rep").groupBy("band")
-            .agg(F.max(F.struct("weight", (-F.col("rep")).alias("rep"))).alias("hub"))
-            .select("band", (-F.col("hub.rep")).alias("hub"), F.col("hub.weight").alias("weight")))
-    spokes = shared.join(hubs, "band").filter("rep <> hub").groupBy("rep", "hub").agg(F.max("weight").alias("weight"))
-    estimate = estimated_similarity("x", "y")
-    pairs = (spokes.join(sketches.alias("x"), "rep").join(sketches.withColumnRenamed("rep", "hub").alias("y"), "hub")
-             .withColumn("estimate", estimate).filter(F.col("estimate") >= least)
-             .select(F.col("rep").alias("a"), F.col("hub").alias("b"), F.lit(0).alias("other"),
-                     (F.col("estimate") >= percent / 100 + MARGIN / 2).alias("strong"),
-                     F.when(F.col("estimate") >= percent / 100 + MARGIN / 2, F.col("weight")).otherwise(F.col("estimate")).alias("rank")))
-
+    weights = shared.groupBy("rep").agg(F.sum("n").alias("weight"))
+    sketches = classes.select("rep", "n_shingles", *sketch_columns())
     exact = usable.join(classes.select(*same, "rep"), same).filter("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
-    judged, grouped, most = None, None, 1
+
+    judged = None
+    open_rows = shared.join(weights, "rep").select("band", "rep", F.col("rep").alias("component"), "weight")
+    turn, most = 0, 1
     while True:
-        fresh = stored(_likely_partners(pairs, most), "likely_links")
+        thorough = turn >= HUB_TURNS
+        if thorough:
+            candidates = _across(stored(open_rows.join(classes.select("rep", "n_shingles", "bands", *sketch_columns()), "rep"), "open_bands"), percent)
+        else:
+            candidates = _with_hubs(open_rows, turn)
+        if judged is not None:
+            tried = judged.select("a", "b").unionByName(judged.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            candidates = candidates.join(tried, ["a", "b"], "left_anti")
+        rated = with_estimate(candidates.join(sketches.alias("x"), F.col("a") == F.col("x.rep")).join(sketches.alias("y"), F.col("b") == F.col("y.rep")))
+        likely = rated.filter(F.col("estimate") >= percent / 100 - _margin(F.col("__n"), F.col("__m"))).select("a", "b", "other", "estimate")
+        best = Window.partitionBy("a", "other").orderBy(F.desc("estimate"), "b")
+        fresh = stored(likely.withColumn("__nth", F.row_number().over(best)).filter(F.col("__nth") <= most).select("a", "b").distinct(), "likely_links")
         if fresh.isEmpty():
-            break
+            if thorough:
+                break
+            turn = HUB_TURNS
+            continue
         now = confirmed(fresh, docs, width, percent)
         judged = stored(now if judged is None else judged.unionByName(now), "judged_links")
-        grouped = components(judged.filter("linked").select("a", "b"))
+        grouped = partial_components(judged.filter("linked").select("a", "b"))
 
-        # What is left: bands that two components share, and in them likely links between the two.
-        placed = (shared.join(grouped.withColumnRenamed("id", "rep"), "rep", "left")
-                  .select("band", "rep", F.coalesce("component", "rep").alias("component")))
+        # Only bands that different components share can still lead to a link that matters.
+        placed = (shared.join(weights, "rep").join(grouped.withColumnRenamed("id", "rep"), "rep", "left")
+                  .select("band", "rep", F.coalesce("component", "rep").alias("component"), "weight"))
         split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        open_rows = stored(placed.join(split.select("band"), "band").join(sketches, "rep"), "open_bands")
-        between = ((F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")) & (estimate >= least))
-        pairs = (open_rows.alias("x").join(open_rows.alias("y"), between)
-                 .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"), F.col("y.component").alias("other"),
-                         F.lit(True).alias("strong"), estimate.alias("rank"))
-                 .distinct().join(judged.select("a", "b"), ["a", "b"], "left_anti")
-                 .join(judged.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
-        most *= 8
+        open_rows = placed.join(split.select("band"), "band")
+        turn += 1
+        most = 8 * most if thorough else most
 
     links = exact if judged is None else exact.unionByName(judged.filter("linked").select("a", "b"))
     found = components(links)
