@@ -178,7 +178,8 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         return _interval_links(ids_a, ids_b, units_a, units_b, copies_a, copies_b, near_a, near_b, cosine, a == b)
 
     keys = ["size", "one", "other"]
-    found = stored(side("one").groupBy(*keys).cogroup(side("other").groupBy(*keys)).applyInArrow(join, "vec_id long, n_links long, leads_to long"), "vector_links")
+    together = side("one").groupBy(*keys).cogroup(side("other").groupBy(*keys))
+    found = stored(together.applyInArrow(join, "vec_id long, n_links long, leads_to long"), "vector_links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("linked"))
 
     members = usable.join(classes.withColumnRenamed("vec_id", "rep"), "vector").select("vec_id", "rep", "copies")
