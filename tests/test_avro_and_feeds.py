@@ -57,3 +57,16 @@ def test_feeds_keep_every_message_and_station(spark, data_root):
                 continue
             stations += sum(s.get("station_id") is not None for s in found)
         assert station_snapshot_explode(spark, source).count() == stations > 0
+
+
+def test_headers_are_kept_as_stored(spark, data_root):
+    from tributary.sources.records import record_headers_view
+
+    source = os.path.join(data_root, "sf0.001")
+    stored = {(r.partition, r.offset): r for r in spark.read.parquet(f"{source}/registry_records.parquet").collect()}
+    found = record_headers_view(spark, source).collect()
+    assert len(found) == len(stored)
+    for r in found:
+        record = stored[r.partition, r.offset]
+        assert (r.headers, r.value) == (record.headers, record.value)
+        assert r.key == (None if record.key is None else bytes(record.key).decode(errors="replace"))
