@@ -119,6 +119,17 @@ def test_line_windows_lose_later_occurrences_only(spark):
     assert (found[6].text, found[6].n_lines, found[6].n_removed) == ("", 4, 4)
 
 
+def test_long_passages_go_whatever_lines_they_fill(spark):
+    one, two, three = prose(1, 60), prose(2, 35), prose(3, 35)
+    rows = [(1, f"start\n{one}\nmiddle\n{two}\n{three}\nend"), (2, f"own\n{one} \nother"), (3, f"here\n{two}\n{three}\nthere"),
+            (4, one), (5, f"{prose(4, 40)} {one} {prose(5, 40)}"), (6, "short text"), (7, "short text"), (8, " \n ")]
+    found = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents(spark, rows)).collect()}
+    assert [(found[n].text, found[n].n_removed) for n in (1, 2, 3, 4, 6, 7, 8)] == [
+        (rows[0][1], 0), ("own\nother", 1), ("here\nthere", 2), ("", 1), ("short text", 0), ("", 1), (" \n ", 0)]
+    left = found[5].text
+    assert left.startswith(prose(4, 40)) and left.endswith(prose(5, 40)) and len(left.split()) < 110
+
+
 def test_licenses_are_found_at_every_place(spark):
     texts = ["All Rights Reserved. CC-BY and cc by; cc\nby", "GNU General Public License", None, "", "cc",
              "licensed, as agreed, under the Apache License (version 2.0)", "cc by", "cc by", "ÉCC by"]
