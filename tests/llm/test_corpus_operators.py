@@ -109,6 +109,15 @@ def test_repeated_spans_equal_a_set_of_seen_strings(spark, odd_rows):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_text)) == expected[r.doc_id]
 
 
+def test_a_document_given_twice_keeps_its_text(spark):
+    rows = [(1, prose(5, 90)), (1, prose(5, 90)), (2, prose(6, 90))]
+    for parts in (1, 3):
+        found = repeated_spans.removed_spans(documents(spark, rows).repartition(parts)).collect()
+        assert sorted((r.doc_id, bytes(r.kept_text).decode()) for r in found) == sorted(rows)
+    short = documents(spark, [(n, "too short to lose anything, even if repeated") for n in range(9)]).coalesce(1)
+    assert [r.n_removed for r in repeated_spans.removed_spans(short).collect()] == [0] * 9
+
+
 def test_line_windows_lose_later_occurrences_only(spark):
     shared = "first line\nsecond line\n\nthird line\nfourth line"
     rows = [(2, f"own\n{shared}\nend"), (1, f"{shared}\nother"), (3, "first line\nsecond line\nelse"), (4, None), (5, ""), (6, shared), (6, shared)]

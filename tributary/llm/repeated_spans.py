@@ -75,6 +75,12 @@ def _tags(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sums), "<u2").astype(np.int64) << (_COUNT_BITS + _START_BITS)
 
 
+def _same_as_first(first: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which rows have the place of the first in their group, as when a document is given twice."""
+    lead = np.flatnonzero(first)[np.cumsum(first) - 1]
+    return (doc == doc[lead]) & (place == place[lead])
+
+
 def _sampled_runs(docs: DataFrame, length: int) -> DataFrame:
     """All runs: ``picked, name, doc_id, place, repeat``. Runs that repeat within a batch are marked before they travel."""
 
@@ -87,10 +93,13 @@ def _sampled_runs(docs: DataFrame, length: int) -> DataFrame:
                 if not found:
                     continue
                 picked, name, text, start, count = (np.concatenate(c) for c in zip(*found))
+                if not len(name):
+                    continue
                 doc, place = ids[text], tags[text] | (start << _COUNT_BITS) | count
                 order = np.lexsort((place, doc, name))
-                repeat = np.zeros(len(order), bool)
-                repeat[order[1:]] = (name[order[1:]] == name[order[:-1]]) & (picked[order[1:]] == picked[order[:-1]])
+                picked, name, doc, place = (c[order] for c in (picked, name, doc, place))
+                first = np.append(True, (name[1:] != name[:-1]) | (picked[1:] != picked[:-1]))
+                repeat = ~first & ~_same_as_first(first, doc, place)
                 # Known repeats need not meet their like; spread over all tasks they can't crowd one.
                 picked = np.where(repeat, mixed(place.astype(np.uint64) ^ name), picked)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (picked.view(np.int64), name.view(np.int64), doc, place, repeat)],
@@ -117,7 +126,8 @@ def _judged_runs(runs: DataFrame) -> DataFrame:
                 continue
             picked, name, doc, place = rows
             first = np.append(True, (picked[1:] != picked[:-1]) | (name[1:] != name[:-1]))
-            yield _judged(picked[~first], doc[~first], place[~first], False)
+            again = ~first & ~_same_as_first(first, doc, place)
+            yield _judged(picked[again], doc[again], place[again], False)
             picked, name, doc, place = (c[first] for c in rows)
             same = picked[1:] == picked[:-1]
             before, after = np.append(paired, same), np.append(same, False)
