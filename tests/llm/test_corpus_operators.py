@@ -109,6 +109,17 @@ def test_repeated_spans_equal_a_set_of_seen_strings(spark, odd_rows):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_text)) == expected[r.doc_id]
 
 
+def test_a_passage_in_many_surroundings_is_named_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "RUNS_AT_ONCE", 7)
+    passage = prose(7, 50)
+    rows = [(n, f"{prose(100 + n, 40)} {passage} {prose(300 + n, 40)}") for n in range(60)]
+    frame = repeated_spans.removed_spans(documents(spark, rows).repartition(5))
+    found = {r.doc_id: bytes(r.kept_text).decode() for r in frame.collect()}
+    assert found[0] == rows[0][1] and all(passage not in found[n] and len(found[n]) <= len(rows[n][1]) - len(passage) for n in range(1, 60))
+    batch = repeated_spans._single_strings([5, 5, 5], [1, 2, 2], [1, 1, 1], [b"a" * 100] * 3, 100)
+    assert batch.column("repeat").to_pylist() == [False, True]
+
+
 def test_a_document_given_twice_keeps_its_text(spark):
     rows = [(1, prose(5, 90)), (1, prose(5, 90)), (2, prose(6, 90))]
     for parts in (1, 3):

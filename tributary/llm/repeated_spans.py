@@ -9,10 +9,10 @@ the same place, so they meet whatever stands around them.
    what it picked and by all of its bytes; names are hashes.
 2. Runs are sorted by name and compared with their neighbours. Of runs with equal
    names all but the earliest are repeats as a whole.
-3. Different runs that picked the same bytes may still share strings. Their own
-   suffixes are merged: within such a group each string is named by itself, and
-   those that an earlier run has are repeats too. This concerns the edges of
-   repeated passages, a few hundredths of a corpus.
+3. Different runs that picked the same bytes may still share strings. Each of
+   their strings is named by itself, sorted by name and compared with its
+   neighbours in the same way. This concerns the edges of repeated passages, a
+   few hundredths of a corpus.
 4. The strings found cover the bytes to remove.
 """
 
@@ -33,6 +33,8 @@ from tributary.tables import read_table
 LENGTH = 100
 #: Bytes whose hash decides which place a string picks.
 PICKED = 40
+#: Runs whose strings one task names at a time, some 20 MB with all they need.
+RUNS_AT_ONCE = 10_000
 #: A place in a document: a few bits that tell texts with the same id apart, the start, and how many strings follow.
 _COUNT_BITS, _START_BITS, _TAG_BITS = 7, 40, 16
 
@@ -146,55 +148,29 @@ def _judged(picked: np.ndarray, doc: np.ndarray, place: np.ndarray, is_open: boo
                                       ["picked", "doc_id", "place", "open"])
 
 
-def _shared_strings(surroundings: DataFrame, length: int) -> DataFrame:
-    """Of runs that picked the same bytes, the strings that an earlier one has, as ``doc_id, place``.
-
-    Takes rows of ``picked, doc_id, place, bytes``. All different surroundings of the
-    same bytes are held by one task, about 150 bytes each.
-    """
-
-    def merge(rows: pa.Table) -> pa.RecordBatch:
-        data, at = utf8(rows.column("bytes").combine_chunks())
-        place = rows.column("place").to_numpy()
-        count = place & ((1 << _COUNT_BITS) - 1)
-        row = np.repeat(np.arange(len(place)), count)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        start = at[:-1][row] + nth
-        name = np.empty(len(row), np.uint64)
-        for some in range(0, len(place), 2000):  # hashed in pieces of bounded size
-            of = slice(*np.searchsorted(row, [some, some + 2000]))
-            base = at[some]
-            name[of] = range_hashes(running_sums(data[base:at[min(some + 2000, len(place))]]), start[of] - base, start[of] - base + length)
-        name = mixed(name ^ mixed(rows.column("picked").to_numpy().view(np.uint64))[row])
-        first = np.zeros(len(row), bool)
-        first[np.unique(name, return_index=True)[1]] = True  # rows come in order, so the first is the earliest
-        again = ~first
-        # Neighbouring repeats become one row again.
-        edge = again & ~np.append(False, again[:-1] & (row[1:] == row[:-1])) if len(row) else again
-        begins = np.flatnonzero(edge)
-        sizes = np.add.reduceat(again, begins) if len(begins) else begins
-        opened = (place[row[begins]] & -(1 << _COUNT_BITS)) + (nth[begins] << _COUNT_BITS)
-        return pa.RecordBatch.from_arrays([pa.array(rows.column("doc_id").to_numpy()[row[begins]]), pa.array(opened | sizes)], ["doc_id", "place"])
-
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            picked = batch.column("picked").to_numpy()
-            if not len(picked):
-                continue
-            last = int(np.searchsorted(picked, picked[-1]))
-            if held and held[-1].column("picked")[0].as_py() != picked[0] and last == 0:
-                yield merge(pa.Table.from_batches(held))
-                held = []
-            if last:
-                yield merge(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield merge(pa.Table.from_batches(held))
-
-    near = surroundings.repartition("picked").sortWithinPartitions("picked", "doc_id", "place")
-    return near.mapInArrow(groups, "doc_id long, place long")
+def _single_strings(picked: list[int], doc: list[int], place: list[int], data: list[bytes], length: int) -> pa.RecordBatch:
+    """The strings of some runs as runs of one. Of equal strings only the first has to travel; the others are repeats."""
+    docs, places = np.array(doc, np.int64), np.array(place, np.int64)
+    order = np.lexsort((places, docs))
+    order = order[np.append(True, (np.diff(docs[order]) != 0) | (np.diff(places[order]) != 0))]  # a document may be given twice
+    docs, places = docs[order], places[order]
+    joined, at = utf8(pa.array([data[n] for n in order.tolist()], pa.binary()))
+    count = places & ((1 << _COUNT_BITS) - 1)
+    row = np.repeat(np.arange(len(places)), count)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    start = at[:-1][row] + nth
+    name = range_hashes(running_sums(joined), start, start + length)
+    name = mixed(name ^ mixed(np.array(picked, np.int64)[order].view(np.uint64))[row])
+    again = np.ones(len(row), bool)
+    again[np.unique(name, return_index=True)[1]] = False  # rows come in order, so the first is the earliest
+    # Neighbouring repeats of a run become one row again.
+    begins = np.flatnonzero(~again | np.append(True, ~again[:-1] | (row[1:] != row[:-1])))
+    sizes = np.diff(np.append(begins, len(row)))
+    opened = (places[row[begins]] & -(1 << _COUNT_BITS)) + (nth[begins] << _COUNT_BITS) | sizes
+    name, repeat, doc_of = name[begins], again[begins], docs[row[begins]]
+    name = np.where(repeat, mixed(opened.astype(np.uint64) ^ name), name)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (name.view(np.int64), np.zeros(len(name), np.int64), doc_of, opened, repeat)],
+                                      ["picked", "name", "doc_id", "place", "repeat"])
 
 
 def _covered(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -220,11 +196,11 @@ def removed_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         F.col("doc_id").isNotNull().alias("known"), F.coalesce("text", F.lit("")).alias("text"))
     judged = stored(_judged_runs(_sampled_runs(texts.select("doc_id", "text"), length)), "judged_runs")
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
         for whole in batches:
             for begin in range(0, whole.num_rows, 500):
                 batch = whole.slice(begin, 500)
-                rows: list[tuple] = []
                 for doc, text, tag, runs in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(),
                                                 _tags(batch.column("text")).tolist(), batch.column("runs").to_pylist()):
                     data = text.encode() if runs else b""
@@ -233,15 +209,17 @@ def removed_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         if place >> (_COUNT_BITS + _START_BITS) == tag >> (_COUNT_BITS + _START_BITS):
                             start = (place >> _COUNT_BITS) & ((1 << _START_BITS) - 1)
                             rows.append((run["picked"], doc, place, data[start:start + (place & ((1 << _COUNT_BITS) - 1)) + length - 1]))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                                     ["picked", "doc_id", "place", "bytes"])
+                        if len(rows) == RUNS_AT_ONCE:
+                            yield _single_strings(*zip(*rows), length)
+                            rows = []
+        if rows:
+            yield _single_strings(*zip(*rows), length)
 
     # Both joins deal the texts out by document, which Spark does once.
     opened = judged.filter("open").groupBy("doc_id").agg(F.collect_list(F.struct("picked", "place")).alias("runs"))
-    around = (texts.join(opened, "doc_id", "left").select("doc_id", "text", "runs")
-              .mapInArrow(surroundings, "picked long, doc_id long, place long, bytes binary").dropDuplicates(["doc_id", "place"]))
-    repeats = judged.filter("not open").select("doc_id", "place").unionByName(_shared_strings(around, length))
+    single = (texts.join(opened, "doc_id", "left").select("doc_id", "text", "runs")
+              .mapInArrow(strings, "picked long, name long, doc_id long, place long, repeat boolean"))
+    repeats = judged.filter("not open").unionByName(_judged_runs(single)).select("doc_id", "place")
     places = repeats.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
