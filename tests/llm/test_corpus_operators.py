@@ -163,6 +163,13 @@ def test_licenses_are_found_at_every_place(spark):
     assert [r.n_base for r in twice] == [1, 1, 1]
 
 
+def test_short_notices_with_an_inserted_word_are_found(spark):
+    texts = ["This work is hereby licensed under a Creative Commons Attribution", "Licensed under the said Apache License, Version 2.0",
+             "under the apache, a license version"]
+    found = license_scan.scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["creative-commons", "apache-2.0", ""]
+
+
 def test_fingerprints_follow_the_next_document(spark, odd_rows):
     rows = list({r[0]: r for r in odd_rows}.values())
     found = {r.doc_id: r for r in fingerprints.edited_fingerprints(documents(spark, rows), parts=4).collect()}

@@ -74,8 +74,8 @@ def _votes(docs: DataFrame) -> DataFrame:
     return (pairs.join(templates, same, "left").filter("notice is not null or place = 0")
             .groupBy("doc_id", "content", "n_words", "notice", "label", "whole", "pairs", (F.col("place") - F.col("at")).alias("start"))
             .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("votes"), F.count_if(F.col("place") == 0).alias("copies"))
-            # A notice found to three quarters has runs of at least three pairs; shorter ones are chance.
-            .withColumn("counts", F.coalesce(F.expr("bit_count(votes) >= if(whole, pairs, 3)"), F.lit(False)))
+            # Inserted words may leave a notice in runs of one pair, so a single vote for it counts until neighbours are merged.
+            .withColumn("counts", F.coalesce(F.expr("bit_count(votes) >= if(whole, pairs, 1)"), F.lit(False)))
             .filter("counts or copies > 0"))
 
 
