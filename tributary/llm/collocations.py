@@ -34,8 +34,10 @@ BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: The language of texts without one.
 UNKNOWN = "und"
 
-#: Bytes of text that are counted at once, ranks along one side of a tile, tiles along one side of the ranks that have any, and bits of a filter.
-STRETCH, TILE, TILES, FILTER_BITS = 1 << 22, 256, 64, 1 << 26
+#: Bytes of text that are read and pairs that are counted at once.
+STRETCH, PAIRS = 1 << 20, 1 << 20
+#: Ranks along one side of a tile, tiles along one side of the ranks that have any, and bits of a filter.
+TILE, TILES, FILTER_BITS = 256, 64, 1 << 26
 
 
 def _stretches(batch: pa.RecordBatch, seed: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -124,22 +126,33 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left ^ ((right << np.uint64(17)) | (right >> np.uint64(47)))
 
 
+def _neighbours(batch: pa.RecordBatch, seed: int, words: np.ndarray, pairs: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of frequent words or, given the frequent pairs, phrases of three and four words as a pair and what follows it."""
+    for number, _, near, *_ in _stretches(batch, seed):
+        usual = _passes(words, number)
+        both = near & usual[:-1] & usual[1:]
+        if pairs is None:
+            yield number[:-1][both], number[1:][both]
+            continue
+        pair = _pair(number[:-1], number[1:])
+        both &= _passes(pairs, pair)
+        three = both[:-1] & both[1:]
+        four = three[:-1] & three[1:]
+        yield np.concatenate([pair[:-1][three], pair[:-2][four]]), np.concatenate([number[2:][three], pair[2:][four]])
+
+
 def _phrases(seed: int, words: Broadcast, pairs: Broadcast | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count pairs of frequent words or, given the frequent pairs, phrases of three and four words as a pair and what follows it."""
+    """Count neighbours, as many at a time as ``PAIRS`` says."""
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for number, _, near, *_ in _stretches(batch, seed):
-                usual = _passes(words.value, number)
-                both = near & usual[:-1] & usual[1:]
-                if pairs is None:
-                    yield _counted_pairs(number[:-1][both], number[1:][both])
-                    continue
-                pair = _pair(number[:-1], number[1:])
-                both &= _passes(pairs.value, pair)
-                three = both[:-1] & both[1:]
-                four = three[:-1] & three[1:]
-                yield _counted_pairs(np.concatenate([pair[:-1][three], pair[:-2][four]]),
-                                     np.concatenate([number[2:][three], pair[2:][four]]))
+            for found in _neighbours(batch, seed, words.value, pairs and pairs.value):
+                held.append(found)
+                if sum(len(left) for left, _ in held) >= PAIRS:
+                    yield _counted_pairs(*map(np.concatenate, zip(*held)))
+                    held = []
+        if held:
+            yield _counted_pairs(*map(np.concatenate, zip(*held)))
     return counted
 
 
@@ -170,11 +183,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataF
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang")).withColumn("salt", F.xxhash64("lang"))
     for seed in count(1):
         words = stored(texts.mapInArrow(_words(seed), "number long, lang string, phrase string, n long")
-                       .groupBy("number").agg(F.sum("n").alias("n"), F.min(F.struct("lang", "phrase")).alias("word"),
-                                              F.max(F.struct("lang", "phrase")).alias("other")), "words")
-        if words.filter("word <> other").isEmpty():
+                       .groupBy("number", "lang", "phrase").agg(F.sum("n").alias("n")), "words")
+        if words.groupBy("number").agg(F.count("*").alias("words")).filter("words > 1").isEmpty():
             break
-    usual = words.filter(F.col("n") >= least).select("number", "word.lang", "word.phrase", "n")
+    usual = words.filter(F.col("n") >= least)
     known = _filter(usual)
 
     def counted(pairs: Broadcast | None) -> DataFrame:
@@ -184,7 +196,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataF
     pairs = stored(_named(counted(None), usual), "pairs")
     longer = _named(counted(_filter(pairs)), usual.unionByName(pairs))
     phrases = reduce(DataFrame.unionByName, [usual, pairs, longer]).select("lang", F.size(F.split("phrase", " ")).alias("size"), "phrase", "n")
-    return stored(phrases, "frequent"), words.groupBy("word.lang").agg(F.sum("n").alias("total"))
+    return stored(phrases, "frequent"), words.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def _part(start: Column | int, length: Column) -> Column:
