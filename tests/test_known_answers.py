@@ -244,7 +244,7 @@ def test_json_member_types(spark):
     got = {r.offset: r for r in lines.collect()}
     assert set(got) == {0, 1, 2} and sorted(r.offset for r in quarantine.collect()) == [3, 4, 5, 6]
     assert got[0].price is None and got[0].quantity is None and got[0].total_purchase == Decimal("1.01")
-    assert (got[1].product_id, got[1].transaction_id, got[1].quantity) == (None, None, 1)
+    assert (got[1].product_id, got[1].transaction_id, got[1].quantity) == ("12", None, 1)
     assert got[2].total_purchase == Decimal("4.50")
 
 
@@ -299,7 +299,7 @@ def test_only_one_json_object_passes(spark):
     from tributary.plans.retail import decode_purchases
 
     good = ['{"product_id":"a"}', ' {"title":"x } { y"} ', '{"price":"NaN","title":true}', "{}"]
-    bad = ['{"product_id":"a"}xyz', '{"a":1} {"b":2}', "{'product_id':'a'}", '{"price":NaN}', "[1]", "12", '"x"', "", '{"a"', None]
+    bad = ['{"product_id":"a"}}', '{"product_id":"a"} x}', '{"a":1},{"b":2}', '{"product_id":"a"}xyz', '{"a":1} {"b":2}', "{'product_id':'a'}", '{"price":NaN}', "[1]", "12", '"x"', "", '{"a"', None]
     rows = [(None, None if v is None else v.encode(), "t", 0, n, None) for n, v in enumerate(good + bad)]
     records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     for decode in (decode_purchases, decode_edits):
@@ -309,6 +309,38 @@ def test_only_one_json_object_passes(spark):
     assert {r.title for r in decode_edits(records)[0].collect()} == {None, "x } { y"}
 
 
+def test_purchase_members_take_a_numbers_digits(spark):
+    from tributary.plans.retail import decode_purchases
+
+    rows = [(b'{"product_id":123,"transaction_id":"7","price":2}', 0), (b'{"product_id":true,"price":"2"}', 1), (b'{"product_id":"[x"}', 2)]
+    records = spark.createDataFrame(rows, "value binary, offset long").withColumns({"partition": F.lit(0), "timestamp": F.lit(None).cast("timestamp")})
+    lines = decode_purchases(records)[0].orderBy("offset").collect()
+    assert [(r.product_id, r.transaction_id, r.price) for r in lines] == [("123", "7", 2.0), (None, None, None), ("[x", None, None)]
+
+
+def test_current_state_of_changes(spark):
+    """Made-up changes: the last one of a key decides, and one without a new image removes the key like a delete."""
+    from tributary.sources.cdc import current_state, live_rows, merge_changes
+
+    image = "struct<id:long,make:string>"
+    rows = [(1, "c", (9, "a"), 0), (1, "u", (9, "b"), 1), (2, "c", (2, "a"), 2), (2, "d", None, 3), (3, "c", (3, "a"), 4), (3, "u", None, 5),
+            (4, "d", None, 6), (4, "c", (None, None), 7), (5, "r", None, 8), (5, "u", (5, "z"), 9)]
+    changes = spark.createDataFrame(rows, f"order_id long, op string, after {image}, offset long")
+    expected = [(1, "b", 1), (4, None, 7), (5, "z", 9)]
+    assert sorted(map(tuple, current_state(changes, "order_id", ["id", "make"]).collect())) == expected
+    table = None
+    for part in (changes.where("offset >= 5"), changes.where("offset < 6"), changes.where("offset >= 5")):
+        table = merge_changes(table, part, "order_id", ["id", "make"])
+    assert sorted(map(tuple, live_rows(table).select("id", "make", "last_offset").collect())) == expected
+
+
+def test_device_payloads_must_be_json_objects(spark):
+    """Made-up payloads, most of them deliberately broken."""
+    payloads = ['{"v":1,"w":"2","x":true}', "{'v':1}", '{"v":1} x', '{"v":NaN}', '{"v":1}}', "[1]", None]
+    df = spark.createDataFrame([(p,) for p in payloads], "s string")
+    assert [r.f or {} for r in df.select(numeric_members(F.col("s")).alias("f")).collect()] == [{"v": 1.0}] + [{}] * 6
+
+
 def test_vectorized_restock_step_equals_loop():
     import numpy as np
 

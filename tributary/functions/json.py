@@ -68,7 +68,7 @@ def _text_members(c: Column, dtype: StructType) -> list[tuple[str, Column]]:
 
 def _may_be_other_type(text: Column, name: str, value: Column, numbers_as_text: bool) -> Column:
     """Whether a text member's value may have stood in the JSON without quotes."""
-    other = value.rlike(r"(?s)\A(true|false|[\[{].*)\z")
+    other = value.isin("true", "false") | F.substring(value, 1, 1).isin("{", "[")
     if not numbers_as_text:
         quoted = text.rlike(f'"{re.escape(name)}"\\s*:\\s*"')
         other = other | (value.rlike(r"\A-?[0-9][0-9.eE+-]*\z") & ~quoted)
@@ -83,15 +83,15 @@ def decode_json_object(text: Column | str, schema: StructType, numbers_as_text:
 
     The plain parse reads a flag, a number or an object into a text member as
     well. Only rows with a text member that looks like one of these are parsed
-    again as variants, which know the type. Likewise only texts that the parse
-    flags, or that may go on after the object, get a second look to tell an
-    object from the rest.
+    again as variants, which know the type. The plain parse also stops at the
+    end of the object; that nothing follows is told by reading the text as the
+    only element of a list, and texts that the parse flags get a second look.
     """
     text = F.col(text) if isinstance(text, str) else text
     options = {**STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     raw = F.from_json(text, StructType(list(schema.fields)).add("_corrupt_record", "string"), options)
-    goes_on = ~text.rlike(r"\}\s*\z") | text.rlike(r"\}\s*\{")
-    is_object = raw.isNotNull() & F.when(raw["_corrupt_record"].isNull() & ~goes_on, F.lit(True)).otherwise(is_json_object(text))
+    alone = text.rlike(r"\A\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    is_object = raw.isNotNull() & F.when(raw["_corrupt_record"].isNull(), alone).otherwise(is_json_object(text))
 
     doubtful = reduce(Column.__or__, [_may_be_other_type(text, name, value, numbers_as_text)
                                       for name, value in _text_members(raw, schema)], F.lit(False))

@@ -2,8 +2,8 @@
 SELECT partition, "offset", record_time,
        try_strptime(CASE WHEN json_type(s, '$.transaction_time') = 'VARCHAR' THEN s ->> '$.transaction_time' END,
                     '%Y-%m-%d %H:%M:%S.%f') AS transaction_time,
-       CASE WHEN json_type(s, '$.transaction_id') = 'VARCHAR' THEN s ->> '$.transaction_id' END AS transaction_id,
-       CASE WHEN json_type(s, '$.product_id') = 'VARCHAR' THEN s ->> '$.product_id' END AS product_id,
+       CASE WHEN json_type(s, '$.transaction_id') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN s ->> '$.transaction_id' END AS transaction_id,
+       CASE WHEN json_type(s, '$.product_id') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') THEN s ->> '$.product_id' END AS product_id,
        CASE WHEN json_type(s, '$.price') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN (s ->> '$.price')::DOUBLE END AS price,
        CASE WHEN json_type(s, '$.quantity') IN ('UBIGINT', 'BIGINT') THEN try_cast(s ->> '$.quantity' AS INTEGER) END AS quantity,
        CASE WHEN json_type(s, '$.is_member') = 'BOOLEAN' THEN (s ->> '$.is_member')::BOOLEAN END AS is_member,

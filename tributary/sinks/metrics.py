@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.json import is_json_object
+
 # Metric outputs and the measurement names each one accepts, in output order.
 # The first is the host-metrics output, the second the bike-station output,
 # the third the device output.
@@ -42,7 +44,7 @@ _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 def numeric_members(text: Column) -> Column:
     """Top-level members of a JSON object that hold numbers, as doubles (null if not an object)."""
-    members = F.from_json(text, "map<string,variant>")
+    members = F.when(is_json_object(text), F.from_json(text, "map<string,variant>"))
     numbers = F.map_filter(members, lambda k, v: F.schema_of_variant(v).isin(*_NUMBER_KINDS)
                            | F.schema_of_variant(v).startswith("DECIMAL"))
     return F.transform_values(numbers, lambda k, v: v.cast("double"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPSERT_OPS = ("c", "r", "u")
@@ -41,27 +41,35 @@ def rename_topic(topic: F.Column, regex: str, replacement: str) -> F.Column:
     return F.regexp_replace(topic, anchored, replacement)
 
 
+def _removes() -> Column:
+    """Whether the last change of a key takes it out of the table: a delete, or a change without a new image."""
+    return (F.col("_last.op") == F.lit(DELETE_OP)) | F.col("_last._img").isNull()
+
+
+def _image(key: str, image_fields: Sequence[str], key_field: str) -> list[Column]:
+    """The new image's fields; the one that holds the key is taken from the change itself."""
+    return [(F.col(key) if f == key_field else F.col("_last._img").getField(f)).alias(f) for f in image_fields]
+
+
 def current_state(changes: DataFrame, key: str, image_fields: Sequence[str], order: str = "offset",
-                  image: str = "after") -> DataFrame:
-    """The current table from a change feed: the last change per key wins; a last delete removes the key.
+                  image: str = "after", key_field: str = "id") -> DataFrame:
+    """The current table from a change feed: the last change per key wins.
 
-    The last change is a partial aggregate (max by order), so an often
+    A key whose last change is a delete or has no new image is not in the
+    table. The last change is a partial aggregate (max by order), so an often
     changed key costs one partial row per task.
     """
     last = F.max_by(F.struct(F.col("op"), F.col(image).alias("_img"), F.col(order).alias("_o")), F.col(order))
     latest = changes.groupBy(key).agg(last.alias("_last"))
-    live = latest.where(F.col("_last.op") != F.lit(DELETE_OP))
-    return live.select(*[F.col("_last._img").getField(f).alias(f) for f in image_fields],
-                       F.col("_last._o").alias(f"last_{order}"))
+    return latest.where(~_removes()).select(*_image(key, image_fields, key_field), F.col("_last._o").alias(f"last_{order}"))
 
 
-def latest_changes(changes: DataFrame, key: str, image_fields: Sequence[str], order: str = "offset") -> DataFrame:
+def latest_changes(changes: DataFrame, key: str, image_fields: Sequence[str], order: str = "offset", key_field: str = "id") -> DataFrame:
     """The last change per key as a table row: ``change_key``, the new image's fields, ``last_<order>`` and ``deleted``."""
     last = F.max_by(F.struct(F.col("op"), F.col("after").alias("_img"), F.col(order).alias("_o")), F.col(order))
     latest = changes.groupBy(F.col(key).alias("change_key")).agg(last.alias("_last"))
-    fields = [F.col("_last._img").getField(f).alias(f) for f in image_fields]
-    return latest.select("change_key", *fields, F.col("_last._o").alias(f"last_{order}"),
-                         (F.col("_last.op") == F.lit(DELETE_OP)).alias("deleted"))
+    return latest.select("change_key", *_image("change_key", image_fields, key_field), F.col("_last._o").alias(f"last_{order}"),
+                         _removes().alias("deleted"))
 
 
 def merge_changes(current: DataFrame | None, changes: DataFrame, key: str, image_fields: Sequence[str],
