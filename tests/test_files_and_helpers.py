@@ -78,17 +78,18 @@ def test_small_helpers(spark, tmp_path):
 def test_job_outputs_land(spark, data_root, tmp_path):
     from tributary.plans import devices, fleet, retail
     from tributary.plans.orders import localized
+    from tributary.sinks.archive import read_archive
     from tributary.streaming.orders import start_derived_orders, start_orders_windowed
     from tributary.streaming.runner import latest_rows, read_batches, run_until_done
 
     source = os.path.join(data_root, "sf0.001")
     retail.publish_restocks(spark, source, str(tmp_path / "inventories"))
-    assert spark.read.parquet(str(tmp_path / "inventories")).count() == retail.restock_events(spark, source).count()
+    assert read_archive(spark, str(tmp_path / "inventories")).count() == retail.restock_events(spark, source).count()
     retail.publish_products(spark, source, str(tmp_path / "products"))
-    assert spark.read.parquet(str(tmp_path / "products")).count() == 51
+    assert read_archive(spark, str(tmp_path / "products")).count() == 51
     devices.land_bridge(spark, source, str(tmp_path / "bridge"))
-    assert {d for d in os.listdir(tmp_path / "bridge") if d.startswith("topic=")} <= {
-        "topic=room_env_measures", "topic=engine.vibration"}
+    assert {d for d in os.listdir(tmp_path / "bridge" / "batch=0") if d.startswith("of_topic=")} == {
+        "of_topic=room_env_measures", "of_topic=engine.vibration"}
     devices.store_metrics(spark, source, str(tmp_path / "points"))
     assert os.listdir(tmp_path / "points") and "output=3" in os.listdir(tmp_path / "points")
     url = derby_url(str(tmp_path / "fleet_db"))
@@ -151,14 +152,16 @@ def test_file_streams_and_batch_callback(spark, tmp_path):
 
 def test_machine_and_tank_records_land(spark, data_root, tmp_path):
     from tributary.plans.telemetry import publish_machines, publish_tank
+    from tributary.sinks.archive import read_archive
 
     source = os.path.join(data_root, "sf0.001")
     publish_machines(spark, source, str(tmp_path / "machines"))
     publish_tank(spark, source, str(tmp_path / "tank"))
-    machines = spark.read.parquet(str(tmp_path / "machines"))
+    machines = read_archive(spark, str(tmp_path / "machines"))
     assert machines.count() == spark.read.parquet(f"{source}/machine_readings.parquet").count()
-    assert dict(machines.dtypes) == {"key": "binary", "value": "binary", "topic": "string"}
-    assert spark.read.parquet(str(tmp_path / "tank")).count() == spark.read.parquet(
+    assert dict(machines.dtypes) == {"key": "binary", "value": "binary", "topic": "string", "partition": "int", "offset": "bigint",
+                                     "timestamp": "timestamp"}
+    assert read_archive(spark, str(tmp_path / "tank")).count() == spark.read.parquet(
         f"{source}/tank_readings.parquet").count()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tributary.functions.json import decode_json_object, value_text
+from tributary.functions.json import decode_json_object, is_json_object, value_text
 from tributary.functions.time import parse_timestamp
 from tributary.operators.asof import asof_join
 from tributary.sinks.metrics import line_protocol, points, route, routing_rules
@@ -127,11 +127,11 @@ def vibration_with_room(messages: DataFrame, bucket: str = "1 minute") -> DataFr
     room_msgs = messages.where(topic_filter_match(topic, ["sensor/#"]))
 
     engine = engine_msgs.select(F.from_json(text, ENGINE_SCHEMA).alias("j"), payload_time(text).alias("ts"),
-                                F.json_object_keys(text).isNotNull().alias("ok"))
+                                is_json_object(text).alias("ok"))
     engine = engine.where(F.col("ok") & F.col("ts").isNotNull()).select(
         F.col("j.sensor_id").alias("sensor_id"), F.col("j.vibration").alias("vibration"), "ts")
     room = room_msgs.select(F.from_json(text, ROOM_SCHEMA).alias("j"), payload_time(text).alias("room_ts"),
-                            F.json_object_keys(text).isNotNull().alias("ok"))
+                            is_json_object(text).alias("ok"))
     room = room.where(F.col("ok") & F.col("room_ts").isNotNull()).select(
         "room_ts", F.col("j.temperature").alias("room_temperature"), F.col("j.humidity").alias("room_humidity"))
     return asof_join(engine, room, on="ts", right_on="room_ts",
@@ -147,9 +147,9 @@ def vibration_room_asof(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def land_bridge(spark: SparkSession, source_dir: str, archive: str) -> None:
     """Append bridged device records, each under its own log topic's folder."""
-    from tributary.sinks.files import append_archive
+    from tributary.sinks.archive import append_records
 
-    append_archive(device_bridge(spark, source_dir), archive, by_topic=True)
+    append_records(device_bridge(spark, source_dir), archive, by_topic=True)
 
 
 def store_metrics(spark: SparkSession, source_dir: str, path: str) -> None:

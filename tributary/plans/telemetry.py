@@ -179,17 +179,15 @@ def publish_csv(spark: SparkSession, path: str, schema, key: str | None = None,
 
 def publish_machines(spark: SparkSession, source_dir: str, archive: str, topic: str = "machines") -> None:
     """Append machine rows as key and JSON value records to the machine topic archive."""
-    from tributary.sinks.files import append_archive
+    from tributary.sinks.archive import append_records
 
     records = machine_publish(spark, source_dir)
-    append_archive(records.select(F.col("key").cast("binary"), F.col("value").cast("binary"),
-                                  F.lit(topic).alias("topic")), archive)
+    append_records(records.withColumn("topic", F.lit(topic)), archive)
 
 
 def publish_tank(spark: SparkSession, source_dir: str, archive: str, topic: str = "heat_pump") -> None:
     """Append heat-pump rig rows as key and JSON value records to the heat-pump topic archive."""
-    from tributary.sinks.files import append_archive
+    from tributary.sinks.archive import append_records
 
     records = tank_publish(spark, source_dir)
-    append_archive(records.select(F.col("key").cast("binary"), F.col("value").cast("binary"),
-                                  F.lit(topic).alias("topic")), archive)
+    append_records(records.withColumn("topic", F.lit(topic)), archive)

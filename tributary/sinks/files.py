@@ -1,4 +1,4 @@
-"""File outputs: topic archives, CSV, ORC, JSON documents, text lines and previews."""
+"""Live topics and file outputs: CSV, ORC, JSON documents, text lines and previews."""
 
 from __future__ import annotations
 
@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def append_archive(records: DataFrame, path: str, by_topic: bool = False) -> None:
-    """Append records to a topic archive; with ``by_topic`` each row lands under its own topic's folder."""
-    writer = records.write.mode("append")
-    if by_topic:
-        writer = writer.partitionBy("topic")
-    writer.parquet(path)
-
-
 def write_topic(records: DataFrame, bootstrap_servers: str, topic: str | None = None) -> None:
     """Batch publish of key and value to a live topic; without ``topic`` each row names its own."""
     writer = records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)

@@ -71,6 +71,13 @@ def append_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: Seq
     return _trigger(df, writer, until_done, processing_time).start()
 
 
+def run_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, until_done: bool = True,
+                processing_time: str | None = None, mode: str = "append") -> StreamingQuery:
+    """Hand every micro-batch of a stream to ``write`` with its number; a batch that is replayed keeps its number."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(df, writer, until_done, processing_time).start()
+
+
 def write_batches(df: DataFrame, path: str, checkpoint: str, mode: str, until_done: bool = True,
                   processing_time: str | None = None,
                   transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
@@ -89,14 +96,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
-def finished_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Ids of the ``prefix=N`` folders under ``path`` whose write has finished (none when the path does not exist yet)."""
+def folder_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ids of all ``prefix=N`` folders under ``path`` (none when the path does not exist yet)."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
     return [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
-            if s.isDirectory() and s.getPath().getName().startswith(f"{prefix}=") and is_complete(spark, f"{path}/{s.getPath().getName()}")]
+            if s.isDirectory() and s.getPath().getName().startswith(f"{prefix}=")]
+
+
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ids of the ``prefix=N`` folders under ``path`` whose write has finished."""
+    return [n for n in folder_ids(spark, path, prefix) if is_complete(spark, f"{path}/{prefix}={n}")]
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
