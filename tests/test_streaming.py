@@ -39,17 +39,34 @@ def test_restock_stream_resumes_with_same_levels(spark, data_root, tmp_path):
     cut = records.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
     records.where(F.col("timestamp") < cut).coalesce(1).write.parquet(f"{staged}/purchase_records.parquet")
     out, checkpoint = _fresh(tmp_path, "out"), _fresh(tmp_path, "ckpt")
-    run_until_done(retail_stream.start_restock_stream(spark, staged, out, checkpoint))
-    first = spark.read.parquet(out).count()
+    run_until_done(retail_stream.start_restock_stream(spark, staged, out, f"{out}_levels", checkpoint))
+    first = read_batches(spark, out).count()
     records.where(F.col("timestamp") >= cut).coalesce(1).write.mode("append").parquet(
         f"{staged}/purchase_records.parquet")
-    run_until_done(retail_stream.start_restock_stream(spark, staged, out, checkpoint))
-    got = spark.read.parquet(out)
+    run_until_done(retail_stream.start_restock_stream(spark, staged, out, f"{out}_levels", checkpoint))
+    got = read_batches(spark, out)
     expected = retail.restock_events(spark, source)
     assert 0 < first < got.count()
     same_rows(got.select(*expected.columns).collect(), expected.collect())
 
 
+def test_late_sales_count_from_the_batch_that_brings_them(spark, tmp_path):
+    """Made-up sales of one product with an opening stock of 20; the second file is older than the first."""
+    staged = _fresh(tmp_path, "source")
+    spark.createDataFrame([("A", "20")], "product_id string, inventory_level string").selectExpr(
+        "*", *[f"cast(null as string) {c}" for c in ("category", "item", "size", "cogs", "price", "contains_fruit", "contains_veggies",
+                                                     "contains_nuts", "contains_caffeine", "propensity_to_buy")]).write.parquet(f"{staged}/product_rows.parquet")
+    out, ckpt = _fresh(tmp_path, "out"), _fresh(tmp_path, "ckpt")
+    for n, (minute, quantities) in enumerate([(10, [4, 3]), (0, [2, 5])]):
+        rows = [(bytearray(f'{{"product_id":"A","quantity":{q}}}'.encode()), 0, 10 * n + k, dt.datetime(2025, 3, 1, 0, minute + k))
+                for k, q in enumerate(quantities)]
+        spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp").coalesce(1).write.mode("append").parquet(
+            f"{staged}/purchase_records.parquet")
+        run_until_done(retail_stream.start_restock_stream(spark, staged, out, f"{out}_levels", ckpt))
+    assert [(r.offset, r.existing_level, r.new_level) for r in read_batches(spark, out).collect()] == [(11, 6, 21)]
+    assert retail_stream.current_levels(spark, f"{out}_levels").collect() == [("A", 21)]
+
+
 def test_update_mode_changelog_and_lateness(spark, tmp_path):
     folder = _fresh(tmp_path, "events")
     batches = [["00:01", "00:02"], ["00:03"], ["02:00"], ["02:01"], ["00:04"]]
@@ -233,9 +250,9 @@ def test_multi_batch_streams_equal_batch(spark, data_root, tmp_path):
     same_rows(streamed, batch, ordered=True)
 
     out, ckpt = _fresh(tmp_path, "restock"), _fresh(tmp_path, "restock-ckpt")
-    run_until_done(retail_stream.start_restock_stream(spark, staged, out, ckpt, max_files_per_trigger=1))
+    run_until_done(retail_stream.start_restock_stream(spark, staged, out, f"{out}_levels", ckpt, max_files_per_trigger=1))
     expected = retail.restock_events(spark, source)
-    same_rows(spark.read.parquet(out).select(*expected.columns).collect(), expected.collect())
+    same_rows(read_batches(spark, out).select(*expected.columns).collect(), expected.collect())
 
     out, ckpt = _fresh(tmp_path, "hourly"), _fresh(tmp_path, "hourly-ckpt")
     run_until_done(start_orders_by_hour(spark, staged, out, ckpt, max_files_per_trigger=1))
