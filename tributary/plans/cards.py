@@ -85,6 +85,13 @@ def card_anomalies(spark: SparkSession, source_dir: str, size: str = BURST_WINDO
     return bursts(card_transactions_ingest(spark, source_dir), size, min_count)
 
 
+def card_anomaly_retention(spark: SparkSession, source_dir: str, retention: str = "1000 days") -> DataFrame:
+    """The stored burst table after windows that ended ``retention`` before the newest transaction were deleted from it."""
+    from tributary.streaming.cards import run_card_anomaly_retention
+
+    return run_card_anomaly_retention(spark, source_dir, retention)
+
+
 def transaction_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per tx_id: the first delivery (smallest offset, then partition); later ones dropped."""
     records = card_records(spark, source_dir).where(F.col("tx_id").isNotNull())

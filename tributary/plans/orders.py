@@ -330,6 +330,14 @@ def orders_by_hour_lookup(spark: SparkSession, source_dir: str, make: str = "For
     return hourly_for_make(events(spark, source_dir, ["make", "order_total_usd", "timestamp"]), make)
 
 
+def orders_by_hour_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Windows, orders and value per make in the stored hourly table, after its superseded rows were folded away."""
+    from tributary.streaming.orders import run_orders_by_hour_compact
+
+    return run_orders_by_hour_compact(spark, source_dir).groupBy("make").agg(
+        F.count("*").alias("windows"), F.sum("order_count").alias("order_count"), exact_sum("total_value_usd").alias("total_value_usd"))
+
+
 def orders_by_hour_push(spark: SparkSession, source_dir: str, make: str = "Ford") -> DataFrame:
     """The changes to one make's rows of the hourly table, in the order they were emitted."""
     from tributary.streaming.orders import run_orders_by_hour_push

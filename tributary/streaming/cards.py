@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tributary.functions.time import parse_timestamp
 from tributary.plans.cards import (BURST_MIN_COUNT, BURST_WINDOW, EVENT_TIME_FORMAT, anomalies,
                                    anomalies_as_records)
-from tributary.streaming.runner import (dedupe_stream, latest_rows, new_run, read_batches, run_until_done, write_batches,
+from tributary.streaming.runner import (dedupe_stream, latest_rows, new_run, read_batches, run_batches, run_until_done, write_batches,
                                         write_split_batches)
-from tributary.tables import stream_table
+from tributary.streaming.stored_table import StoredTable
+from tributary.tables import read_table, stream_table
 
 TRANSACTION_COLUMNS = ["tx_id", "email_address", "card_number", "amount", "event_time", "partition", "offset"]
 
@@ -29,7 +30,7 @@ def start_transaction_ingest(spark: SparkSession, source_dir: str, out: str, qua
                                good_cols=TRANSACTION_COLUMNS)
 
 
-def start_card_anomalies(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
+def start_card_anomalies(spark: SparkSession, source_dir: str, out: str | StoredTable, checkpoint: str,
                          retention: str = "1000 days", until_done: bool = True, as_records: bool = False,
                          max_files_per_trigger: int | None = None):
     """Maintain the burst table per card and window in update mode.
@@ -43,6 +44,8 @@ def start_card_anomalies(spark: SparkSession, source_dir: str, out: str, checkpo
     ahead = F.current_timestamp() + F.expr("INTERVAL 1 DAY")
     typed = dedupe_stream(transaction_stream(spark, source_dir, max_files_per_trigger).where(F.col("event_time") <= ahead))
     typed = typed.withWatermark("event_time", retention)
+    if isinstance(out, StoredTable):
+        return run_batches(anomalies(typed, BURST_WINDOW, BURST_MIN_COUNT), out.add, checkpoint, until_done, mode="update")
     return write_batches(anomalies(typed, BURST_WINDOW, BURST_MIN_COUNT), out, checkpoint, "update",
                          until_done=until_done, transform=anomalies_as_records if as_records else None)
 
@@ -54,3 +57,28 @@ def run_card_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_rows(read_batches(spark, out), ["card_number_key", "start_boundary"]).select(
         "card_number_key", "card_number", "email_address", "n_attempts", "total_amount", "tx_ids", "start_boundary",
         "end_boundary")
+
+
+ANOMALY_KEYS = ["card_number_key", "start_boundary"]
+
+
+def expire_anomalies(table: StoredTable, transactions: DataFrame, retention: str = "1000 days") -> list[str]:
+    """Delete stored bursts whose window ended ``retention`` or longer before the newest transaction on a card.
+
+    ``transactions`` is the whole archive with its ``event_time``, so that time
+    never goes back; the stream leaves out transactions that are later than
+    ``retention``, so an expired window does not come back either.
+    """
+    newest = transactions.where(F.col("card_number").isNotNull()).agg(F.max("event_time")).first()[0]
+    return table.fold(None if newest is None else F.col("end_boundary") > F.lit(newest) - F.expr(f"INTERVAL {retention}"))
+
+
+def run_card_anomaly_retention(spark: SparkSession, source_dir: str, retention: str = "1000 days") -> DataFrame:
+    """Maintain the stored bursts over everything present, expire old windows and return what stays."""
+    out, checkpoint = new_run(spark, "card_anomaly_retention")
+    table = StoredTable(spark, out, ANOMALY_KEYS)
+    run_until_done(start_card_anomalies(spark, source_dir, table, checkpoint))
+    archive = read_table(spark, source_dir, "card_transactions")
+    expire_anomalies(table, archive.withColumn("event_time", parse_timestamp("timestamp", EVENT_TIME_FORMAT)), retention)
+    return table.rows().select("card_number_key", "card_number", "email_address", "n_attempts", "total_amount", "tx_ids", "start_boundary",
+                               "end_boundary")

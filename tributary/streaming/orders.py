@@ -9,8 +9,9 @@ from tributary.functions.time import format_in_zone
 from tributary.plans.orders import (DATE_TIME, ORDER_FIELDS, ORDERS_TABLE, high_value, orders_topic,
                                     windowed_by_make)
 from tributary.sources.cdc import unwrap
-from tributary.streaming.runner import (append_to_files, dedupe_stream, latest_rows, new_run, read_batches,
+from tributary.streaming.runner import (append_to_files, dedupe_stream, latest_rows, new_run, read_batches, run_batches,
                                         run_until_done, write_batches)
+from tributary.streaming.stored_table import StoredTable
 from tributary.tables import stream_table
 
 
@@ -61,7 +62,7 @@ def start_orders_windowed(spark: SparkSession, source_dir: str, out: str, checkp
     return write_batches(table, out, checkpoint, "update", until_done=until_done)
 
 
-def start_orders_by_hour(spark: SparkSession, source_dir: str, out: str, checkpoint: str, zone: str = "GMT",
+def start_orders_by_hour(spark: SparkSession, source_dir: str, out: str | StoredTable, checkpoint: str, zone: str = "GMT",
                          until_done: bool = True, retention: str | None = None,
                          max_files_per_trigger: int | None = None):
     """The hourly table per make, maintained in update mode; every batch of changes lands in its folder.
@@ -77,6 +78,8 @@ def start_orders_by_hour(spark: SparkSession, source_dir: str, out: str, checkpo
     agg = windowed_by_make(events, "1 hour")
     table = agg.select(format_in_zone("window_start", DATE_TIME, zone).alias("window_start_ts"), "make",
                        "order_count", "total_value_usd", "window_start")
+    if isinstance(out, StoredTable):
+        return run_batches(table, out.add, checkpoint, until_done, mode="update")
     return write_batches(table, out, checkpoint, "update", until_done=until_done)
 
 
@@ -89,6 +92,19 @@ def run_orders_by_hour(spark: SparkSession, source_dir: str, zone: str = "GMT")
         "window_start_ts", "make", "order_count", "total_value_usd")
 
 
+#: Rows of the stored hourly table are sorted by make, so that a lookup of one make reads few of them.
+HOURLY_KEYS = ["make", "window_start_ts"]
+
+
+def run_orders_by_hour_compact(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the stored hourly table over everything present and fold it; returns its current rows."""
+    out, checkpoint = new_run(spark, "orders_by_hour_compact")
+    table = StoredTable(spark, out, HOURLY_KEYS)
+    run_until_done(start_orders_by_hour(spark, source_dir, table, checkpoint, max_files_per_trigger=max_files_per_trigger))
+    table.fold()
+    return table.rows()
+
+
 def run_orders_by_hour_push(spark: SparkSession, source_dir: str, make: str = "Ford") -> DataFrame:
     """Every change emitted for one make's hourly rows, with the batch that emitted it."""
     out, checkpoint = new_run(spark, "orders_by_hour_push")

@@ -96,14 +96,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
-def folder_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Ids of all ``prefix=N`` folders under ``path`` (none when the path does not exist yet)."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` (none when the path does not exist yet)."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
-            if s.isDirectory() and s.getPath().getName().startswith(f"{prefix}=")]
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
+def folder_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ids of all ``prefix=N`` folders under ``path``."""
+    return [int(name.split("=", 1)[1]) for name in subfolders(spark, path) if name.startswith(f"{prefix}=")]
 
 
 def finished_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
