@@ -69,13 +69,16 @@ def _repeated_windows(rows: DataFrame) -> DataFrame:
         starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - WINDOW, F.lit(0)))
         return F.transform(starts, lambda n: F.xxhash64(*[F.get(hashes, n + k) for k in range(WINDOW)]))
 
-    # Two steps read the windows, which take longer to find than to read.
+    # Two steps read the windows, which take longer to find than to read. Their hashes alone tell which occur twice,
+    # so only the places of those have to be compared.
     found = stored(rows.filter(F.col("text").rlike(r"\S")).select(*KEYS, _with(hashes, combined).alias("__windows")), "line_windows")
     windows = found.select(*KEYS, F.posexplode("__windows").alias("__at", "__window"))
+    repeated = (found.select(F.explode("__windows").alias("__window")).groupBy("__window").agg(F.count("*").alias("__n"))
+                .filter("__n > 1").select("__window"))
+    again = stored(windows.join(repeated, "__window"), "repeated_windows")
     place = F.struct(*KEYS, "__at")
-    firsts = (windows.groupBy("__window").agg(F.min(place).alias("__first"), F.count("*").alias("__n"))
-              .filter("__n > 1").drop("__n"))
-    later = windows.join(firsts, "__window").filter(place != F.col("__first")).groupBy(*KEYS).agg(
+    firsts = again.groupBy("__window").agg(F.min(place).alias("__first"))
+    later = again.join(firsts, "__window").filter(place != F.col("__first")).groupBy(*KEYS).agg(
         F.array_sort(F.collect_set("__at")).alias("__places"))
 
     def flags(places: Column) -> Column:
@@ -87,10 +90,10 @@ def _repeated_windows(rows: DataFrame) -> DataFrame:
     return later.select(*KEYS, _with(F.col("__places"), flags).alias("__later"))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents with later occurrences taken out of ``text``, and ``n_lines`` and ``n_removed`` added.
+def without_repeated_lines(docs: DataFrame, n_lines: str = "n_lines", n_removed: str = "n_removed") -> DataFrame:
+    """The documents with later occurrences taken out of ``text``, and two counts added, in place of columns with their names.
 
-    ``n_removed`` counts the lines of which nothing is left. White space at the ends
+    ``n_lines`` counts the lines of a text and ``n_removed`` those of which nothing is left. White space at the ends
     of a line doesn't count in comparisons, and blank lines go or stay with the line
     before them. Blank and null texts are left as they were. Rows that repeat a
     document (same id, same text) are that one document and don't take lines from
@@ -118,8 +121,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
                .withColumn("__left", F.when(F.col("__later").isNotNull(), _with(kept, rejoined)))
                .withColumn("__n_lines", F.coalesce(F.size(lines), F.lit(0))))
     text = F.when(F.col("__left").isNull(), F.col("text")).otherwise(F.col("__left.text")).alias("text")
-    return changed.select(*[text if c == "text" else F.col(c) for c in docs.columns], F.col("__n_lines").alias("n_lines"),
-                          F.coalesce(F.col("__n_lines") - F.col("__left.lines"), F.lit(0)).alias("n_removed"))
+    return changed.select(*[text if c == "text" else F.col(c) for c in docs.columns if c not in (n_lines, n_removed)],
+                          F.col("__n_lines").alias(n_lines),
+                          F.coalesce(F.col("__n_lines") - F.col("__left.lines"), F.lit(0)).alias(n_removed))
 
 
 def dedupe_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
