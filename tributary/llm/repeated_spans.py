@@ -83,6 +83,11 @@ def _same_as_first(first: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.
     return (doc == doc[lead]) & (place == place[lead])
 
 
+def _spread(place: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """Numbers that deal rows out evenly over many tasks."""
+    return mixed(place.astype(np.uint64) ^ name) & np.uint64(0xFFFF)
+
+
 def _sampled_runs(docs: DataFrame, length: int) -> DataFrame:
     """All runs: ``picked, name, doc_id, place, repeat``. Runs that repeat within a batch are marked before they travel."""
 
@@ -102,8 +107,9 @@ def _sampled_runs(docs: DataFrame, length: int) -> DataFrame:
                 picked, name, doc, place = (c[order] for c in (picked, name, doc, place))
                 first = np.append(True, (name[1:] != name[:-1]) | (picked[1:] != picked[:-1]))
                 repeat = ~first & ~_same_as_first(first, doc, place)
-                # Known repeats need not meet their like; spread over all tasks they can't crowd one.
-                picked = np.where(repeat, mixed(place.astype(np.uint64) ^ name), picked)
+                # Known repeats need not meet their like; spread over all tasks they can't crowd one. Small numbers travel lightly.
+                picked = np.where(repeat, _spread(place, name), picked)
+                name = np.where(repeat, np.uint64(0), name)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (picked.view(np.int64), name.view(np.int64), doc, place, repeat)],
                                                  ["picked", "name", "doc_id", "place", "repeat"])
 
@@ -120,7 +126,7 @@ def _judged_runs(runs: DataFrame) -> DataFrame:
         for batch in batches:
             picked, name, doc, place, repeat = (batch.column(c).to_numpy(zero_copy_only=False) for c in names)
             alone = ~repeat
-            yield _judged(picked[repeat], doc[repeat], place[repeat], False)
+            yield _judged(np.zeros(int(repeat.sum()), np.int64), doc[repeat], place[repeat], False)
             rows = [picked[alone], name[alone], doc[alone], place[alone]]
             if held is not None:
                 rows = [np.concatenate(pair) for pair in zip(held, rows)]
@@ -129,7 +135,7 @@ def _judged_runs(runs: DataFrame) -> DataFrame:
             picked, name, doc, place = rows
             first = np.append(True, (picked[1:] != picked[:-1]) | (name[1:] != name[:-1]))
             again = ~first & ~_same_as_first(first, doc, place)
-            yield _judged(picked[again], doc[again], place[again], False)
+            yield _judged(np.zeros(int(again.sum()), np.int64), doc[again], place[again], False)
             picked, name, doc, place = (c[first] for c in rows)
             same = picked[1:] == picked[:-1]
             before, after = np.append(paired, same), np.append(same, False)
@@ -168,7 +174,7 @@ def _single_strings(picked: list[int], doc: list[int], place: list[int], data: l
     sizes = np.diff(np.append(begins, len(row)))
     opened = (places[row[begins]] & -(1 << _COUNT_BITS)) + (nth[begins] << _COUNT_BITS) | sizes
     name, repeat, doc_of = name[begins], again[begins], docs[row[begins]]
-    name = np.where(repeat, mixed(opened.astype(np.uint64) ^ name), name)
+    name = np.where(repeat, _spread(opened, name), name)
     return pa.RecordBatch.from_arrays([pa.array(c) for c in (name.view(np.int64), np.zeros(len(name), np.int64), doc_of, opened, repeat)],
                                       ["picked", "name", "doc_id", "place", "repeat"])
 
