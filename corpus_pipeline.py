@@ -25,8 +25,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without passages that stand in earlier ones; documents of which nothing is left go."""
-    cleaned = line_dedup.without_repeated_lines(docs)
-    left = cleaned.filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    cleaned = line_dedup.without_repeated_lines(docs, "__n_lines", "__n_removed")
+    left = cleaned.filter((F.col("__n_removed") == 0) | (F.trim("text") != ""))
     return left.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
