@@ -104,9 +104,11 @@ def _sampled_runs(docs: DataFrame, length: int) -> DataFrame:
                     continue
                 doc, place = ids[text], tags[text] | (start << _COUNT_BITS) | count
                 order = np.lexsort((place, doc, name))
-                picked, name, doc, place = (c[order] for c in (picked, name, doc, place))
-                first = np.append(True, (name[1:] != name[:-1]) | (picked[1:] != picked[:-1]))
-                repeat = ~first & ~_same_as_first(first, doc, place)
+                by_name, by_pick = name[order], picked[order]
+                first = np.append(True, (by_name[1:] != by_name[:-1]) | (by_pick[1:] != by_pick[:-1]))
+                # Rows leave in the order of the texts, in which neighbours are alike and take less room.
+                repeat = np.empty(len(name), bool)
+                repeat[order] = ~first & ~_same_as_first(first, doc[order], place[order])
                 # Known repeats need not meet their like; spread over all tasks they can't crowd one. Small numbers travel lightly.
                 picked = np.where(repeat, _spread(place, name), picked)
                 name = np.where(repeat, np.uint64(0), name)
@@ -221,9 +223,9 @@ def removed_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if rows:
             yield _single_strings(*zip(*rows), length)
 
-    # Both joins deal the texts out by document, which Spark does once.
+    # Both joins deal the texts out by document, which Spark does once if they read the same columns.
     opened = judged.filter("open").groupBy("doc_id").agg(F.collect_list(F.struct("picked", "place")).alias("runs"))
-    single = (texts.join(opened, "doc_id", "left").select("doc_id", "text", "runs")
+    single = (texts.join(opened, "doc_id", "left").select("doc_id", "known", "text", "runs")
               .mapInArrow(strings, "picked long, name long, doc_id long, place long, repeat boolean"))
     repeats = judged.filter("not open").unionByName(_judged_runs(single)).select("doc_id", "place")
     places = repeats.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
