@@ -25,6 +25,19 @@ def sliding(df: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str |
     return df.groupBy(F.window(F.col(ts), size, slide).alias("window"), *keys).agg(*aggs)
 
 
+def panes(df: DataFrame, ts: str, slide: str, keys: Sequence[str | Column], aggs: Sequence[Column]) -> DataFrame:
+    """Aggregates per ``pane``, the start of the slide that a row falls into, from which ``add_panes`` makes windows."""
+    return df.groupBy(F.window(F.col(ts), slide).start.alias("pane"), *keys).agg(*aggs)
+
+
+def add_panes(found: DataFrame, size: str, slide: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Sliding windows as sums over panes; every row was counted once, whatever the number of windows it is in.
+
+    ``size`` has to be a multiple of ``slide``.
+    """
+    return sliding(found, "pane", size, slide, keys, [F.sum(c).alias(c) for c in sums])
+
+
 def window_bounds(df: DataFrame, start: str = "start", end: str = "end", window: str = "window") -> DataFrame:
     """Replace the window struct by its start and end columns, placed first."""
     rest = [F.col(f"`{c}`") for c in df.columns if c != window]

@@ -105,6 +105,13 @@ def edit_lake_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_live_row_count(spark, source_dir)
 
 
+def edit_lake_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each partition of the edit lake after its small files were rewritten into few."""
+    from tributary.streaming.edits import run_edit_lake_compact
+
+    return run_edit_lake_compact(spark, source_dir).groupBy(*LAKE_PARTITIONS).agg(F.count("*").alias("row_count"))
+
+
 def changes(lake: DataFrame) -> DataFrame:
     return lake.where(F.col("change_timestamp").isNotNull())
 

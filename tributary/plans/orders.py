@@ -330,6 +330,13 @@ def orders_by_hour_lookup(spark: SparkSession, source_dir: str, make: str = "For
     return hourly_for_make(events(spark, source_dir, ["make", "order_total_usd", "timestamp"]), make)
 
 
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every order with the time it was replaced, deletes kept and marked."""
+    from tributary.streaming.history import run_order_history
+
+    return run_order_history(spark, source_dir)
+
+
 def orders_by_hour_compact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Windows, orders and value per make in the stored hourly table, after its superseded rows were folded away."""
     from tributary.streaming.orders import run_orders_by_hour_compact

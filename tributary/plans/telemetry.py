@@ -13,7 +13,7 @@ from tributary.functions.json import encode_json
 from tributary.functions.text import encode_text, upper_case
 from tributary.functions.time import format_in_zone
 from tributary.operators.aggregates import profile
-from tributary.operators.windows import demean
+from tributary.operators.windows import add_panes, demean, panes, window_bounds
 from tributary.sources.records import collapse_copies
 from tributary.tables import read_table
 
@@ -65,7 +65,14 @@ def machine_count_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def window_counts(readings: DataFrame, size: str, slide: str | None = None,
                   keys: Sequence[str] = ()) -> DataFrame:
-    """Rows per window of record time (and key); windows are [start, end) aligned to the epoch."""
+    """Rows per window of record time (and key); windows are [start, end) aligned to the epoch.
+
+    Sliding windows are added up from counts per slide. A stream can't
+    aggregate twice, so there each reading counts in every window.
+    """
+    if slide is not None and not readings.isStreaming:
+        counted = panes(readings, "timestamp", slide, keys, [F.count(F.lit(1)).alias("count")])
+        return window_bounds(add_panes(counted, size, slide, keys, ["count"]))
     w = F.window("timestamp", size) if slide is None else F.window("timestamp", size, slide)
     agg = readings.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias("count"))
     return agg.select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), *keys, "count")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tributary.plans.edits import LAKE_COLUMNS, LAKE_PARTITIONS, WINDOW, decode_edits, per_user_windows, window_summary
+from tributary.streaming.lake_upkeep import compact, read_compacted
 from tributary.streaming.runner import (append_to_files, dedupe_stream, latest_batch, latest_rows, new_run,
                                         read_batches, run_until_done, write_batches)
 from tributary.tables import stream_table
@@ -105,3 +106,10 @@ def start_edit_quarantine(spark: SparkSession, source_dir: str, out: str, checkp
     """
     records = dedupe_stream(stream_table(spark, source_dir, "edit_events"))
     return append_to_files(decode_edits(records, collapse_copies=False)[1], out, checkpoint, until_done=until_done)
+
+
+def run_edit_lake_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the edit lake, compact it and return its rows as readers see them afterwards."""
+    lake, schema = land_lake(spark, source_dir)
+    compact(spark, lake, f"{lake}_compacted", _stored(schema), LAKE_PARTITIONS)
+    return _lake_columns(read_compacted(spark, lake, f"{lake}_compacted", _stored(schema)))
