@@ -94,3 +94,21 @@ def test_windows_from_panes_equal_direct_windows(spark, data_root):
     for size, slide, keys in (("30 minutes", "5 minutes", []), ("1 hour", "30 minutes", ["machine_type"])):
         direct = readings.groupBy(F.window("timestamp", size, slide).alias("w"), *keys).agg(F.count("*").alias("count"))
         same_rows(telemetry.window_counts(readings, size, slide, keys).collect(), direct.select("w.start", "w.end", *keys, "count").collect())
+
+
+def test_audience_from_stored_summaries(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.01"
+    got = edits.edit_audience_rollup(spark, source).collect()
+    lake = edits.edit_lake_ingest(spark, source).where("change_timestamp is not null").select("change_timestamp", "server_name", "user").collect()
+    exact = collections.defaultdict(list)
+    for r in lake:
+        day = r.change_timestamp.replace(hour=0, minute=0, second=0, microsecond=0)
+        for grain, start in (("hour", r.change_timestamp.replace(minute=0, second=0, microsecond=0)), ("day", day)):
+            exact[grain, start, False, r.server_name].append(r.user)
+            exact[grain, start, True, None].append(r.user)
+    assert {(r.grain, r.start, r.all_servers, r.server_name) for r in got} == set(exact) and len(got) == len(exact)
+    for r in got:
+        users = exact[r.grain, r.start, r.all_servers, r.server_name]
+        assert r.changes == len(users)
+        distinct = len({u for u in users if u is not None})
+        assert abs(r.users - distinct) <= max(2, 0.1 * distinct)

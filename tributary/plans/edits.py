@@ -10,7 +10,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 from tributary.functions.json import decode_json_object, value_text
 from tributary.functions.time import epoch_seconds_to_timestamp
 from tributary.operators.relational import flatten, split_valid
-from tributary.operators.windows import first_per_group, latest_window
+from tributary.operators.windows import first_per_group, latest_window, tumbling
 from tributary.sources.feed import feed_changes
 from tributary.sources.records import distinct_records, offset_range, select_topics, text_view
 from tributary.session import materialize
@@ -169,6 +169,36 @@ def edit_window_summary_approx(spark: SparkSession, source_dir: str) -> DataFram
     return run_window_summary_approx(spark, source_dir)
 
 
+def audience_summary(rows: DataFrame) -> DataFrame:
+    """Changes per ten minutes and server, with a sketch of who made them that merges into longer periods.
+
+    The sketch holds hashes, as an empty name would not count by itself.
+    """
+    who = F.when(F.col("user").isNotNull(), F.xxhash64("user"))
+    return tumbling(changes(rows), "change_timestamp", WINDOW, ["server_name"],
+                    [F.count("*").alias("changes"), F.hll_sketch_agg(who).alias("users")]).select(
+        F.col("window.start").alias("start"), "server_name", "changes", "users")
+
+
+def audience_rollup(summaries: DataFrame) -> DataFrame:
+    """Hours and days per server, and for all servers together, from stored ten-minute summaries alone."""
+    scopes = F.array(F.struct(F.lit(False).alias("all_servers"), F.col("server_name")),
+                     F.struct(F.lit(True).alias("all_servers"), F.lit(None).cast("string").alias("server_name")))
+    placed = summaries.select("start", "changes", "users", F.inline(scopes))
+    grains = [tumbling(placed, "start", length, ["all_servers", "server_name"],
+                       [F.sum("changes").alias("changes"), F.round(F.hll_sketch_estimate(F.hll_union_agg("users"))).cast("long").alias("users")])
+              .select(F.lit(grain).alias("grain"), "window.start", "window.end", "all_servers", "server_name", "changes", "users")
+              for grain, length in (("hour", "1 hour"), ("day", "1 day"))]
+    return grains[0].unionByName(grains[1])
+
+
+def edit_audience_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly and daily changes and distinct editors per wiki server, without reading the changes again."""
+    from tributary.streaming.edits import run_audience_summary
+
+    return audience_rollup(run_audience_summary(spark, source_dir))
+
+
 def edit_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per change event id: the first delivery (record time, partition, offset)."""
     records = edit_records(spark, source_dir).select("partition", "offset", "timestamp", "value")

@@ -60,6 +60,8 @@ def run_card_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 ANOMALY_KEYS = ["card_number_key", "start_boundary"]
+ANOMALY_SCHEMA = ("card_number_key string, card_number string, email_address string, n_attempts long, total_amount decimal(22,2), "
+                  "tx_ids array<string>, start_boundary timestamp, end_boundary timestamp")
 
 
 def expire_anomalies(table: StoredTable, transactions: DataFrame, retention: str = "1000 days") -> list[str]:
@@ -76,7 +78,7 @@ def expire_anomalies(table: StoredTable, transactions: DataFrame, retention: str
 def run_card_anomaly_retention(spark: SparkSession, source_dir: str, retention: str = "1000 days") -> DataFrame:
     """Maintain the stored bursts over everything present, expire old windows and return what stays."""
     out, checkpoint = new_run(spark, "card_anomaly_retention")
-    table = StoredTable(spark, out, ANOMALY_KEYS)
+    table = StoredTable(spark, out, ANOMALY_KEYS, ANOMALY_SCHEMA)
     run_until_done(start_card_anomalies(spark, source_dir, table, checkpoint))
     archive = read_table(spark, source_dir, "card_transactions")
     expire_anomalies(table, archive.withColumn("event_time", parse_timestamp("timestamp", EVENT_TIME_FORMAT)), retention)

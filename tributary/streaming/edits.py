@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tributary.plans.edits import LAKE_COLUMNS, LAKE_PARTITIONS, WINDOW, decode_edits, per_user_windows, window_summary
+from tributary.plans.edits import LAKE_COLUMNS, LAKE_PARTITIONS, WINDOW, audience_summary, decode_edits, per_user_windows, window_summary
 from tributary.streaming.lake_upkeep import compact, read_compacted
 from tributary.streaming.runner import (append_to_files, dedupe_stream, latest_batch, latest_rows, new_run,
-                                        read_batches, run_until_done, write_batches)
+                                        read_batches, run_batches, run_until_done, write_batches)
+from tributary.streaming.stored_table import StoredTable
 from tributary.tables import stream_table
 
 
@@ -113,3 +114,18 @@ def run_edit_lake_compact(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, schema = land_lake(spark, source_dir)
     compact(spark, lake, f"{lake}_compacted", _stored(schema), LAKE_PARTITIONS)
     return _lake_columns(read_compacted(spark, lake, f"{lake}_compacted", _stored(schema)))
+
+
+def start_audience_summary(spark: SparkSession, source_dir: str, table: StoredTable, checkpoint: str, until_done: bool = True,
+                           max_files_per_trigger: int | None = None):
+    """Keep the stored ten-minute summaries of changes and editors current while changes stream in."""
+    records = dedupe_stream(stream_table(spark, source_dir, "edit_events", max_files_per_trigger))
+    return run_batches(audience_summary(decode_edits(records, collapse_copies=False)[0]), table.add, checkpoint, until_done, mode="update")
+
+
+def run_audience_summary(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Summarize everything present and return the stored summaries."""
+    out, checkpoint = new_run(spark, "edit_audience")
+    table = StoredTable(spark, out, ["start", "server_name"], "start timestamp, server_name string, changes long, users binary")
+    run_until_done(start_audience_summary(spark, source_dir, table, checkpoint, max_files_per_trigger=max_files_per_trigger))
+    return table.rows()

@@ -99,7 +99,7 @@ HOURLY_KEYS = ["make", "window_start_ts"]
 def run_orders_by_hour_compact(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the stored hourly table over everything present and fold it; returns its current rows."""
     out, checkpoint = new_run(spark, "orders_by_hour_compact")
-    table = StoredTable(spark, out, HOURLY_KEYS)
+    table = StoredTable(spark, out, HOURLY_KEYS, HOURLY_SCHEMA)
     run_until_done(start_orders_by_hour(spark, source_dir, table, checkpoint, max_files_per_trigger=max_files_per_trigger))
     table.fold()
     return table.rows()

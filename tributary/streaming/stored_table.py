@@ -22,11 +22,12 @@ class StoredTable:
     """One stored table and the folders that this run has written for it.
 
     Only these are ever removed. What a fold supersedes of earlier runs is no
-    longer read; ``fold`` names it, for whoever looks after the storage.
+    longer read; ``fold`` names it, for whoever looks after the storage. With
+    ``schema`` the table is empty until the first batch, else it is missing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark, self.path, self.keys = spark, path, list(keys)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
+        self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
         self._written: set[str] = set()
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
@@ -51,9 +52,9 @@ class StoredTable:
     def _rows(self, base: tuple[int, int] | None, newer: Sequence[int]) -> DataFrame:
         stored = None if base is None else self.spark.read.parquet(self._folder(base))
         if not newer:
-            if stored is None:
+            if stored is None and self.schema is None:
                 raise FileNotFoundError(f"no batch written under {self.path}")
-            return stored
+            return self.spark.createDataFrame([], self.schema) if stored is None else stored
         versions = self.spark.read.option("basePath", self.path).parquet(*[f"{self.path}/batch_id={n}" for n in newer])
         if stored is not None:
             versions = stored.withColumn("batch_id", F.lit(base[1])).unionByName(versions)
@@ -71,6 +72,8 @@ class StoredTable:
         Returns superseded folders that this run did not write and so left.
         """
         base, newer = self._state()
+        if base is None and not newer:
+            return []
         expired = F.lit(False) if keep is None else ~F.coalesce(keep, F.lit(False))
         if newer or not self._rows(base, newer).where(expired).isEmpty():
             number = max((n for n, _ in self._bases()), default=-1) + 1
