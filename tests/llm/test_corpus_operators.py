@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -165,9 +166,9 @@ def test_licenses_are_found_at_every_place(spark):
 
 def test_short_notices_with_an_inserted_word_are_found(spark):
     texts = ["This work is hereby licensed under a Creative Commons Attribution", "Licensed under the said Apache License, Version 2.0",
-             "under the apache, a license version"]
+             "under the apache, a license version", "2 0 version 2 license version apache license the apache under the licensed under"]
     found = license_scan.scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
-    assert [r.labels for r in found] == ["creative-commons", "apache-2.0", ""]
+    assert [r.labels for r in found] == ["creative-commons", "apache-2.0", "", ""]
 
 
 def test_fingerprints_follow_the_next_document(spark, odd_rows):
@@ -209,7 +210,6 @@ def test_packing_cuts_places_and_reassembles(spark, odd_rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.vocabulary_path())
-    tokenizer.encode_special_tokens = True
     for doc_id, text in odd_rows:
         if doc_id != 13:  # given twice
             rows = sorted(by_document[doc_id], key=lambda r: r.piece)
@@ -218,6 +218,22 @@ def test_packing_cuts_places_and_reassembles(spark, odd_rows):
     assert len(by_document[13]) == 2 * len(by_document[1])
 
 
+def test_special_tokens_spelled_out_get_the_ids_of_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n", "<|endoftext"]
+    tokenizer = Tokenizer.from_file(packing.vocabulary_path())
+    pieces = packing.token_pieces(documents(spark, enumerate(texts)), packing.vocabulary_path(), with_ids=True).collect()
+    assert {r.doc_id: r.ids[:-1] for r in pieces} == {n: tokenizer.encode(t, add_special_tokens=False).ids for n, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("unit", ["<script>", "<script", "<title>", "<!--", "<a ", "<p '", "<a href=", "</p", "<svg><title>"])
+def test_pages_of_unclosed_tags_take_linear_time(unit):
+    began = time.time()
+    warc.derivatives_of({"record_id": "r", "target_uri": None, "date": None, "payload_digest": None, "block": unit * (1_000_000 // len(unit))})
+    assert time.time() - began < 5
+
+
 def test_packing_plan_is_near_the_bound():
     rng = np.random.default_rng(5)
     for lengths in (rng.integers(1, 1025, 30000), rng.geometric(0.004, 20000).clip(1, 1024), np.full(999, 400), np.array([], int)):

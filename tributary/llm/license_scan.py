@@ -4,8 +4,8 @@ All pairs of neighbouring words of all documents are joined to the places of
 the same pairs in a fixed set of notices. A match votes for its diagonal, the
 word of the document at which the notice would start. A whole phrase is a
 diagonal with every vote. In a longer notice words may have been put in or left
-out, which moves the rest to a neighbouring diagonal; those are merged before
-the share of the notice that was found is checked. DataFrame functions only.
+out, which moves the rest to a neighbouring diagonal; diagonals that lie
+together are merged before the share of the notice that was found is checked. DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ NOTICES = {
     "no part of this publication may be reproduced without prior written permission": "no-reproduction",
 }
 
-#: Share of a notice's word pairs that must be found, and how far apart neighbouring diagonals lie.
+#: Share of a notice's word pairs that must be found, and how far apart the diagonals with them may lie.
 COVERAGE = 0.75
 DRIFT = 3
 
@@ -90,11 +90,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     document = ["doc_id", "content", "n_words"]
     votes = stored(_votes(docs), "license_votes")
-    by_notice = Window.partitionBy(*document, "notice").orderBy("start")
-    apart = F.when(F.col("start") - F.lag("start").over(by_notice) <= DRIFT, 0).otherwise(1)
-    spans = (votes.filter("counts and not whole").withColumn("apart", apart).withColumn("span", F.sum("apart").over(by_notice))
-             .groupBy(*document, "notice", "label", "whole", "pairs", "span")
-             .agg(F.min("start").alias("start"), (F.bit_count(F.bit_or("votes")) / F.first("pairs")).alias("coverage"))
+    # Words put in or left out move the rest of a notice by as many diagonals; words in another order lie further apart.
+    beside = Window.partitionBy(*document, "notice").orderBy("start").rangeBetween(0, DRIFT)
+    spans = (votes.filter("counts and not whole").withColumn("coverage", F.bit_count(F.bit_or("votes").over(beside)) / F.col("pairs"))
              .filter(F.col("coverage") >= COVERAGE).withColumn("copies", F.lit(0).cast("long")))
     phrase = F.expr("coalesce(counts and whole, false)")
     rest = votes.select(*document, "copies", *[F.when(phrase, F.col(c)).alias(c) for c in ("label", "whole", "start")],

@@ -127,7 +127,7 @@ def _may_link(percent: int) -> Column:
 
 def _margin(n: Column, m: Column) -> Column:
     """How far an estimate may fall short: five standard deviations, larger where only a part of the sets is sampled."""
-    return F.when(F.greatest(n, m) <= SAMPLE, F.lit(0.035)).otherwise(F.lit(0.08))
+    return F.when(F.greatest(n, m) <= SAMPLE, F.lit(0.035)).otherwise(F.lit(0.12))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:

@@ -44,12 +44,12 @@ def _encoding(path: str):
 
     with open(path, encoding="utf-8") as f:
         vocabulary = json.load(f)
-    special = {t["content"] for t in vocabulary["added_tokens"]}
+    special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in printable}
     byte_of |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in byte_of.values())}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
@@ -57,13 +57,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
 
     A document is its text's ids (none for a null text) and the end token. Pieces
     of a long one have ``length`` tokens each, but for the first, which has what
-    is left over. Special tokens spelled out in a text are ordinary text. Returns
+    is left over. Special tokens spelled out in a text get their own ids. Returns
     doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
     """
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(tokenizer).encode_ordinary
+        encoding = _encoding(tokenizer)
+
+        def encode(text: str) -> list[int]:
+            spelled_out = any(token in text for token in encoding.special_tokens_set)
+            return encoding.encode(text, allowed_special="all") if spelled_out else encoding.encode_ordinary(text)
+
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -35,8 +35,10 @@ HEADERS = {
 }
 RECORD = ", ".join(f"{c} string" for c in [*HEADERS, "block"])
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg)\b[^>]*+>.*?</\1\s*+>", re.I | re.S)
-_TITLE = re.compile(r"<title\b[^>]*+>(.*?)</title\s*+>", re.I | re.S)
+#: Elements that aren't text, by how they begin, and how each ends.
+_HIDDEN = re.compile(r"<(!--)|<(script|style|noscript|template|svg)\b[^>]*+>", re.I)
+_TITLE = re.compile(r"<(title)\b[^>]*+>", re.I)
+_ENDS = {"!--": re.compile("-->")} | {name: re.compile(rf"</{name}\s*+>", re.I) for name in ("script", "style", "noscript", "template", "svg", "title")}
 _LINK = re.compile(r"""<a\s[^<>]*?\bhref\s*=\s*(?:"([^"]*+)"|'([^']*+)'|([^\s"'<>]++))""", re.I)
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
 _BLOCK = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|figure|footer|form|h[1-6]|head|header|hr|html|li|main"
@@ -46,9 +48,36 @@ _BLANKS = re.compile(r"[^\S\n]+")
 _BREAKS = re.compile(r" ?\n[ \n]*")
 
 
+def _elements(page: str, begins: re.Pattern) -> Iterator[tuple[int, int, int, int]]:
+    """Where elements begin, their content begins and ends, and they end. Those never closed are passed over.
+
+    An end that is missing once is not looked for again, so any page is read in one go.
+    """
+    missing: set[str] = set()
+    at, last = 0, page.rfind(">") + 1
+    while begin := begins.search(page, at, last):
+        at, name = begin.end(), begin[begin.lastindex].lower()
+        end = None if name in missing else _ENDS[name].search(page, at)
+        if end:
+            yield begin.start(), begin.end(), end.start(), end.end()
+            at = end.end()
+        else:
+            missing.add(name)
+
+
+def _without(page: str, begins: re.Pattern, instead: str) -> str:
+    kept, at = [], 0
+    for start, _, _, end in _elements(page, begins):
+        kept += [page[at:start], instead]
+        at = end
+    return "".join([*kept, page[at:]])
+
+
 def plain_text(page: str) -> str:
     """The readable text of an HTML page: one line per block, without scripts, styles and comments."""
-    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", _TITLE.sub("\n", page)))))
+    text = _without(_without(page, _TITLE, "\n"), _HIDDEN, " ")
+    last = text.rfind(">") + 1  # no tag ends after this
+    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", text[:last])) + text[last:])
     return _BREAKS.sub("\n", _BLANKS.sub(" ", text.replace("\r", "\n"))).strip()
 
 
@@ -79,12 +108,12 @@ def derivatives_of(source: dict) -> list[dict]:
     status, headers, body = split_response(source["block"] or "")
     if source["payload_digest"] is None:
         source = source | {"payload_digest": digest(body.encode())}
-    title = _TITLE.search(body)
+    title = next((body[start:end] for _, start, end, _ in _elements(body, _TITLE)), None)
     about = {
         "source": {HEADERS[c]: source[c] for c in HEADERS if source.get(c) is not None},
         "response": {"status": status, "headers": headers},
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
-        "links": [html.unescape(a or b or c) for a, b, c in _LINK.findall(_HIDDEN.sub(" ", body))],
+        "title": None if title is None else " ".join(html.unescape(title).split()),
+        "links": [html.unescape(a or b or c) for a, b, c in _LINK.findall(_without(body, _HIDDEN, " "))],
     }
     return [_linked(source, "metadata", "application/json", json.dumps(about, ensure_ascii=False)),
             _linked(source, "conversion", "text/plain; charset=utf-8", plain_text(body))]
