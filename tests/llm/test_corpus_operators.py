@@ -296,6 +296,20 @@ def test_vector_links_equal_all_pairs(spark):
         assert (r.n_links, r.component_id, r.kept) == (links, expected[r.vec_id], expected[r.vec_id] == r.vec_id)
 
 
+def test_label_model_finds_voters_shares_without_labels():
+    """Votes drawn from known shares: posteriors come close to those of the true model, and a voter's copies add nothing."""
+    draw = np.random.default_rng(5)
+    toxic = draw.random(4000) < 0.15
+    if_toxic, if_clean = np.array([0.7, 0.6, 0.5, 0.4, 0.6]), np.array([0.02, 0.05, 0.03, 0.01, 0.1])
+    votes = (draw.random((4000, 5)) < np.where(toxic[:, None], if_toxic, if_clean)).astype(np.float32)
+    odds = np.log(0.15 / 0.85) + votes @ np.log(if_toxic / if_clean) + (1 - votes) @ np.log((1 - if_toxic) / (1 - if_clean))
+    found = toxicity.posteriors_from_votes(votes)
+    assert np.abs(found - 1 / (1 + np.exp(-odds))).mean() < 0.02
+    assert ((found >= 0.5) == toxic).mean() > 0.96
+    copied = toxicity.posteriors_from_votes(np.hstack([votes, votes[:, [4]], votes[:, [4]]]))
+    assert np.abs(copied - found).max() < 0.05
+
+
 def test_toxicity_generalises_to_held_out_documents(spark):
     """Insults are made-up words; half of the toxic documents use inflected forms of one."""
     rng = random.Random(4)

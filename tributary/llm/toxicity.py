@@ -1,12 +1,13 @@
 """Toxicity scores learned by weak supervision.
 
 Many crude voters, words and word beginnings that labelled toxic documents share,
-say "toxic" or nothing. A generative model of their votes estimates how often
-each is right and how far they echo each other, and from that the probability
-that each sampled document is toxic. A linear classifier learns these posterior
-labels and scores the whole corpus.
+say "toxic" or nothing. A generative model estimates from their votes alone how
+often each speaks up on toxic and on clean documents and how far they echo each
+other, and from that the probability that each sampled document is toxic. A linear
+classifier learns these posterior labels and scores the whole corpus.
 
-Given labels serve to find the voters and as a first guess, on a bounded sample.
+Given labels serve to find the voters, on a bounded sample, and to tell which of
+the kinds of documents that the votes set apart is toxic.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.store import stored
 from tributary.tables import read_table
 
 #: Most labelled documents that voters and classifier are learned from.
@@ -29,9 +31,9 @@ SAMPLE_ROWS = 10_000
 #: Most voters; those that tell the classes apart best are taken.
 VOTERS = 400
 #: Correlation from which voters are taken to repeat each other.
-ECHO = 0.8
-#: How often a given label is taken to be right.
-LABEL_ACCURACY = 0.98
+ECHO = 0.95
+#: How often voters are taken to be right beforehand, and how much that counts beside what they say.
+PRIOR_ACCURACY, PRIOR_WEIGHT = 0.9, 0.05
 #: One part in so many of all documents is held out from learning.
 FOLDS = 5
 #: Lengths of the word beginnings that may vote.
@@ -117,36 +119,56 @@ def _votes(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray]
     return votes, np.array([row["toxic"] > 0 for row in rows])
 
 
-def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Probability that each document is toxic, given who speaks up on it.
+def posteriors_from_votes(votes: np.ndarray, rounds: int = 200) -> np.ndarray:
+    """Probability that each document belongs to a hidden kind, judged by who speaks up on it and who doesn't.
 
-    A voter's accuracy is the share of toxic documents among those it speaks up on;
-    one that is silent says nothing, as insults of one language tell nothing about
-    another. Documents on which all are silent form a group with an accuracy of its
-    own. Expectation maximisation starts from the given labels and goes on until
-    accuracies and posteriors agree, with the given label as one more voter, of known
-    accuracy. Voters that tend to speak up together count as
-    one: each one's evidence is divided by the sum of its correlations.
+    A voter's accuracy is the share of the kind among the documents on which it speaks
+    up. Expectation maximisation starts from the guess that a document is the likelier
+    of the kind the more voters speak up, and goes on until accuracies and posteriors
+    agree; voters are taken to be better than chance by a weak prior. Those that nearly
+    always speak up together count as one: each one's evidence is divided by the sum of
+    its correlations.
     """
-    toxic = labels.astype(np.float64)
-    prior = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
-    base = np.log(prior / (1 - prior))
-    times, silent = votes.sum(axis=0), votes.sum(axis=1) == 0
     centred = votes - votes.mean(axis=0)
     spread = np.sqrt((centred ** 2).sum(axis=0)) + 1e-9
     echo = np.clip(centred.T @ centred / np.outer(spread, spread), 0, 1)
     echo[echo < ECHO] = 0
     np.fill_diagonal(echo, 1)
     weight = 1 / echo.sum(axis=1)
-    given = np.where(labels, 1, -1) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
+    times = votes.sum(axis=0)
+    member = 1 - np.exp(-2 * (votes @ weight))
     for _ in range(rounds):
-        accuracy = (toxic @ votes + prior) / (times + 1)
-        evidence = np.log(accuracy / (1 - accuracy)) - base
-        now = 1 / (1 + np.exp(-np.clip(base + given + votes @ (weight * evidence), -30, 30)))
-        now[silent] = toxic[silent].mean() if silent.any() else 0
-        moved, toxic = np.abs(now - toxic).max(), now
+        share = np.clip(member.mean(), 1e-3, 1 - 1e-3)
+        accuracy = (member @ votes + PRIOR_WEIGHT * times * PRIOR_ACCURACY + share / 2) / (times * (1 + PRIOR_WEIGHT) + 0.5)
+        inside = np.clip(accuracy * times / (len(votes) * share), 1e-4, 0.99)
+        outside = np.clip((1 - accuracy) * times / (len(votes) * (1 - share)), 1e-6, 0.99)
+        spoken, silent = weight * np.log(inside / outside), weight * np.log((1 - inside) / (1 - outside))
+        odds = np.log(share / (1 - share)) + votes @ (spoken - silent) + silent.sum()
+        now = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        moved, member = np.abs(now - member).max(), now
         if moved < 1e-4:
             break
+    return member
+
+
+def label_posteriors(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Probability that each document is toxic.
+
+    Insults of one language say nothing about another, so toxic documents may be of
+    several kinds. The votes alone tell the kinds apart, one after the other, each among
+    the documents that the earlier ones left. Given labels only say which kinds are
+    toxic: those with at least half of their documents labelled so.
+    """
+    toxic, left = np.zeros(len(votes)), np.arange(len(votes))
+    while votes[left].any():
+        heard = votes[left]
+        member = posteriors_from_votes(heard[:, heard.any(axis=0)])
+        found = member >= 0.5
+        if not found.any():
+            break
+        if labels[left[found]].mean() >= 0.5:
+            toxic[left] = np.maximum(toxic[left], member)
+        left = left[~found]
     return toxic
 
 
@@ -173,7 +195,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     With no labels, with one class only or with no term that tells the classes
     apart, the model scores every document with the share of toxic labels.
     """
-    sample = labelled_sample(docs, labels, rows)
+    sample = stored(labelled_sample(docs, labels, rows), "toxicity_sample")
     terms = _informative_terms(sample, voters)
     if not terms:
         share = sample.agg(F.avg((F.col("toxic") > 0).cast("double"))).first()[0] or 0.0
@@ -210,7 +232,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, out: str = "toxicity")
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Toxicity of all documents: doc_id, held_out, score and predicted (1 from a score of 0.5)."""
+    """Toxicity of all documents: doc_id, held_out, score and predicted (1 from a score of 0.5).
+
+    Null and empty texts get the score of a text without any telling word, repeated rows one score each,
+    and a null doc_id is held out. A null label counts as none; of repeated labels the highest counts.
+    """
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     model = learn_toxicity(docs, read_table(spark, source_dir, "labels"))
     scored = with_toxicity(docs, model, "score")
