@@ -341,6 +341,21 @@ def test_device_payloads_must_be_json_objects(spark):
     assert [r.f or {} for r in df.select(numeric_members(F.col("s")).alias("f")).collect()] == [{"v": 1.0}] + [{}] * 6
 
 
+def test_blocks_of_sales_with_returns_equal_one_walk(spark):
+    """Blocks of seven sales, with orders so large that restocking lags behind over several blocks, and returns in between."""
+    rng = random.Random(8)
+    opening = {"a": 14, "b": 400, "c": -20, "d": 30}
+    sold = {p: [rng.choice([1, 2, 3, 9, 40, 300, -5, -250]) if p != "d" else rng.randrange(1, 9) for _ in range(90)] for p in opening}
+    start = dt.datetime(2024, 1, 1)
+    sales = spark.createDataFrame([(p, start + dt.timedelta(seconds=17 * n), 0, n, q) for p, qs in sold.items() for n, q in enumerate(qs)],
+                                  "product_id string, event_time timestamp, partition int, offset long, quantity int")
+    levels = spark.createDataFrame(list(opening.items()), "product_id string, level int")
+    got = {p: [] for p in opening}
+    for r in restock_events(sales, levels, walk_rows=7).orderBy("offset").collect():
+        got[r.product_id].append((r.offset + 1, r.existing_level, r.stock_quantity, r.new_level))
+    assert got == {p: restock_loop(qs, opening[p]) for p, qs in sold.items()}
+
+
 def test_vectorized_restock_step_equals_loop():
     import numpy as np
 
