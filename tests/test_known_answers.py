@@ -369,3 +369,30 @@ def test_vectorized_restock_step_equals_loop():
         got = [(j + 1, int(existing[j]), 15, int(existing[j]) + 15) for j in range(len(qs)) if fire[j]]
         assert got == restock_loop(qs, level)
         assert closing == level - sum(qs) + 15 * len(got)
+
+
+def test_profit_by_day_takes_the_highest_unit_cost(spark):
+    from tributary.plans.retail import profit_by_day
+
+    lines = spark.sql("""SELECT * FROM VALUES
+        (TIMESTAMP '2025-03-01 23:59:59Z', 'a', 2, 10.00BD), (TIMESTAMP '2025-03-01 00:00:00Z', 'a', NULL, 5.00BD),
+        (TIMESTAMP '2025-03-02 00:00:00Z', 'a', 1, NULL), (TIMESTAMP '2025-03-01 10:00:00Z', 'A', 1, 3.00BD),
+        (TIMESTAMP '2025-03-01 10:00:00Z', NULL, 1, 4.00BD), (NULL, 'a', 9, 9.00BD)
+        AS t(transaction_time, product_id, quantity, total_purchase)""")
+    catalog = spark.sql("SELECT * FROM VALUES ('a', 1.50BD), ('a', 2.25BD), ('a', 1.50BD), ('b', 1.00BD), (NULL, 7.00BD) AS t(product_id, cogs)")
+    got = {(str(r.sale_date), r.product_id): tuple(r)[2:] for r in profit_by_day(lines, catalog).collect()}
+    assert got == {("2025-03-01", "a"): (2, 2, Decimal("15.00"), Decimal("4.50"), Decimal("10.50")),
+                   ("2025-03-02", "a"): (1, 1, None, Decimal("2.25"), None),
+                   ("2025-03-01", "A"): (1, 1, Decimal("3.00"), None, None), ("2025-03-01", None): (1, 1, Decimal("4.00"), None, None)}
+
+
+def test_speeding_needs_two_measured_numbers(spark):
+    from tributary.plans.telemetry import speeding_by_hour
+
+    rows = [(1, "10:00:00", " 61 ", "60"), (1, "10:00:00", " 61 ", "60"), (1, "10:59:59", "60", "60"), (1, "10:30:00", "---", "60"),
+            (1, "10:31:00", "90", "60"), (1, "11:00:00", "1234567", "60"), (2, "10:00:00", None, "60"), (2, "10:00:00", "-70", "60")]
+    traffic = spark.createDataFrame(rows, "equipment_id long, at string, measured_speed string, speed_limit string").select(
+        "equipment_id", F.expr("to_timestamp('2025-03-01 ' || at || 'Z')").alias("recorded_at"), "measured_speed", "speed_limit")
+    got = {(r.equipment_id, r.hour): tuple(r)[2:7] for r in speeding_by_hour(traffic).withColumn(
+        "hour", (F.unix_seconds("hour_start") / 3600 % 24).cast("int")).collect()}
+    assert got == {(1, 10): (4, 3, 2, 2 / 3, 30), (1, 11): (1, 0, 0, None, None), (2, 10): (2, 0, 0, None, None)}

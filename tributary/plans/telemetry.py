@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from tributary.functions.json import encode_json
-from tributary.functions.text import encode_text, upper_case
+from tributary.functions.text import encode_text, strip_space, upper_case
 from tributary.functions.time import format_in_zone
 from tributary.operators.aggregates import profile
 from tributary.operators.windows import add_panes, demean, panes, window_bounds
@@ -18,6 +18,7 @@ from tributary.sources.records import collapse_copies
 from tributary.tables import read_table
 
 READING_THRESHOLD = 41
+WHOLE_NUMBER = r"\A[0-9]{1,6}\z"
 MACHINE_COLUMNS = ["udi", "product_id", "machine_type", "air_temperature_k", "process_temperature_k",
                    "rotational_speed_rpm", "torque_nm", "tool_wear_min", "target", "failure_type"]
 
@@ -175,6 +176,28 @@ def traffic_publish(spark: SparkSession, source_dir: str, limit: int = 500000) -
     return run_traffic_publish(spark, source_dir, limit)
 
 
+def speeding_by_hour(traffic: DataFrame) -> DataFrame:
+    """Vehicles, measured speeds and speeding per camera and UTC hour; rows that are equal in every column count once.
+
+    A speed counts as measured when it and the limit are whole numbers of up to six digits.
+    """
+    speed, limit = strip_space("measured_speed"), strip_space("speed_limit")
+    both = speed.rlike(WHOLE_NUMBER) & limit.rlike(WHOLE_NUMBER)
+    excess = F.when(both, speed.try_cast("int") - limit.try_cast("int"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("recorded_at") / 3600) * 3600)
+    found = traffic.distinct().select("equipment_id", hour.alias("hour_start"), excess.alias("_excess"))
+    counted = found.groupBy("equipment_id", "hour_start").agg(
+        F.count("*").alias("vehicles"), F.count("_excess").alias("measured"), F.count_if(F.col("_excess") > 0).alias("speeding"),
+        F.max(F.when(F.col("_excess") > 0, F.col("_excess"))).alias("max_excess"))
+    share = F.when(F.col("measured") > 0, F.col("speeding") / F.col("measured"))
+    return counted.select("equipment_id", "hour_start", "vehicles", "measured", "speeding", share.alias("speeding_share"), "max_excess")
+
+
+def traffic_speeding_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many vehicles passed each roadside camera per hour, and how many of them too fast."""
+    return speeding_by_hour(read_table(spark, source_dir, "traffic_counts"))
+
+
 def publish_csv(spark: SparkSession, path: str, schema, key: str | None = None,
                 drop: Sequence[str] = ()) -> DataFrame:
     """CSV rows of a landed file as JSON records keyed by a chosen column (or unkeyed), columns dropped first."""
