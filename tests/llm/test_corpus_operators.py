@@ -184,6 +184,19 @@ def test_fingerprints_follow_the_next_document(spark, odd_rows):
     assert found[1].fingerprint == found[2].fingerprint and found[1].near_next == 1
 
 
+def test_likeness_is_near_that_of_whole_shingle_sets():
+    """Texts that share from none to all of 3,000 words: within four standard deviations of the exact likeness."""
+    import pyarrow as pa
+
+    for shared in range(0, 3001, 500):
+        one = prose(3, 3000, 10**6)
+        other = " ".join(one.split()[:shared] + prose(4 + shared, 3000 - shared, 10**6).split())
+        a, b = shingles(one, 5), shingles(other, 5)
+        exact = len(a & b) / len(a | b)
+        error = 4 * (exact * (1 - exact) * fingerprints.SCALE / len(a | b)) ** 0.5
+        assert abs(fingerprints.likeness(*fingerprints.sketches(pa.array([one, other]))) - exact) <= error
+
+
 def test_fingerprints_merge_and_estimate_containment():
     import pyarrow as pa
 
