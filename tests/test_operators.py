@@ -113,3 +113,15 @@ def test_unwrap_can_keep_deletes(spark, data_root):
     deletes = changes.where("op = 'd'").dropDuplicates(["partition", "offset"]).count()
     assert kept.where("op = 'd'").count() == deletes > 0
     assert kept.count() == order_cdc_unwrap(spark, source).count() + deletes
+
+
+def test_json_in_a_small_character_set_keeps_every_character(spark):
+    from tributary.plans.telemetry import traffic_records
+
+    # Street names made up for the test.
+    names = ["Rua José", "Łódzka", "大通り 😀 é", "a\\b \"c\"\nł", "", None]
+    rows = spark.createDataFrame([(n, name) for n, name in enumerate(names)], "id int, address string")
+    for charset in ("ISO-8859-1", "US-ASCII", "UTF-8"):
+        got = [json.loads(bytes(r.value).decode(charset)) for r in traffic_records(rows, charset).collect()]
+        assert {d["id"]: d.get("address") for d in got} == dict(enumerate(names))
+    assert "José".encode("iso-8859-1") in bytes(traffic_records(rows).first().value)
