@@ -15,7 +15,7 @@ from tributary.streaming.edits import start_edit_lake, read_lake
 from tributary.streaming.runner import latest_rows, read_batches, run_until_done, write_batches
 from tributary.streaming.telemetry import start_machine_backfill
 from tributary.plans.edits import decode_edits
-from tributary.plans.telemetry import machine_publish
+from tributary.plans.telemetry import MACHINE_COLUMNS, machine_publish
 
 
 def _fresh(tmp_path, name):
@@ -145,6 +145,28 @@ def test_backfill_survives_an_interrupted_stage(spark, data_root, tmp_path):
     same_rows(spark.read.parquet(out).collect(), machine_publish(spark, source).collect())
 
 
+def test_backfill_lanes_publish_every_row_once_in_bounded_steps(spark, tmp_path):
+    from tributary.streaming.telemetry import read_lanes, run_machine_backfill, start_machine_backfill_lanes
+
+    source, out, checkpoint, staging = (_fresh(tmp_path, name) for name in ("source", "out", "ckpt", "stage"))
+    readings = spark.range(0, 400, 1, 2).select(
+        F.when(F.col("id") > 5, F.col("id") % 390).cast("int").alias("udi"),
+        *[F.concat(F.lit(name), F.col("id") % 3).alias(name) for name in MACHINE_COLUMNS[1:]])
+    readings.write.parquet(f"{source}/machine_readings.parquet")
+    lanes = start_machine_backfill_lanes(spark, source, staging, out, checkpoint, rows_per_step=25, lanes=4)
+    for query in lanes:
+        run_until_done(query)
+        sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+        assert max(sizes) <= 25 and len(sizes) == 4
+    assert len(lanes) == 4
+    expected = machine_publish(spark, source).collect()
+    same_rows(read_lanes(spark, out).collect(), expected)
+    for query in start_machine_backfill_lanes(spark, source, staging, out, checkpoint, rows_per_step=25, lanes=3):
+        run_until_done(query)
+    same_rows(read_lanes(spark, out).collect(), expected)
+    same_rows(run_machine_backfill(spark, source, rows_per_step=150).collect(), expected)
+
+
 def test_readers_pass_over_a_half_written_batch(spark, tmp_path):
     from tributary.streaming.runner import latest_batch
 
