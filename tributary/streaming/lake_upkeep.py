@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from tributary.streaming.runner import finished_folders, folder_ids
 
+#: What a file of a compacted partition holds, about.
+FILE_BYTES = 128 << 20
+
 
 def _lake_files(spark: SparkSession, lake: str, schema: StructType) -> list[str]:
     return [unquote(f) for f in spark.read.schema(schema).parquet(lake).inputFiles()]
@@ -34,8 +37,8 @@ def covered_files(spark: SparkSession, compacted: str) -> list[str]:
 def compact(spark: SparkSession, lake: str, compacted: str, schema: StructType, partitions: Sequence[str]) -> None:
     """Write all rows of the lake to ``compacted`` in few files per partition; does nothing when no file was added since.
 
-    Rows are dealt out by ranges of the partition columns and a hash, so small
-    partitions share a task and a large one is split over several.
+    A partition gets one file for every ``FILE_BYTES`` it holds, and never more
+    than it had. Small partitions share a task, a large one is split over several.
     """
     files = _lake_files(spark, lake, schema)
     if not set(files) - set(covered_files(spark, compacted)):
@@ -43,7 +46,12 @@ def compact(spark: SparkSession, lake: str, compacted: str, schema: StructType,
     run = max(folder_ids(spark, f"{compacted}/files", "run"), default=-1) + 1
     spark.createDataFrame([(f,) for f in files], "file string").write.parquet(f"{compacted}/files/run={run}")
     rows = spark.read.schema(schema).option("basePath", lake).parquet(*files)
-    (rows.repartitionByRange(*partitions, F.xxhash64(*[c for c in rows.columns if c not in partitions]))
+    sizes = rows.select(*[F.col(c).alias(f"_of_{c}") for c in partitions], "_metadata.file_path", "_metadata.file_size").distinct()
+    pieces = F.least(F.count("*"), F.ceil(F.sum("file_size") / FILE_BYTES)).alias("_pieces")
+    sizes = sizes.groupBy(*[f"_of_{c}" for c in partitions]).agg(pieces)
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in partitions]
+    piece = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in partitions]), "_pieces")
+    (rows.join(F.broadcast(sizes), same).repartition(*partitions, piece).select(*rows.columns)
      .write.partitionBy(*partitions).parquet(f"{compacted}/rows/run={run}"))
 
 
