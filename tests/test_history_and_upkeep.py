@@ -89,6 +89,30 @@ def test_compaction_beside_a_running_ingest(spark, data_root, tmp_path):
     assert len(covered_files(spark, small)) == len(spark.read.schema(schema).parquet(lake).inputFiles())
 
 
+def test_lake_partitions_have_few_files(spark, tmp_path):
+    source, lake, small = (str(tmp_path / name) for name in ("source", "lake", "compacted"))
+    # Changes made up for the test: two days, and a server that is named, empty or missing.
+    server = F.element_at(F.array(F.lit("a.example"), F.lit(""), F.lit(None)), (F.col("id") % 3 + 1).cast("int"))
+    change = F.struct((F.col("id") % 2 * 86400 + 1700000000).alias("timestamp"), server.alias("server_name"), F.col("id").alias("title"))
+    events = spark.range(600).select(
+        F.lit(None).cast("binary").alias("key"), F.to_json(change).cast("binary").alias("value"), F.lit("edits").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"))
+    events.coalesce(1).write.parquet(f"{source}/edit_events.parquet")
+    run_until_done(edit_stream.start_edit_lake(spark, source, lake, str(tmp_path / "checkpoint")))
+    expected = edits.edit_lake_ingest(spark, source)
+    schema = edit_stream._stored(expected.schema)
+
+    def files(frame):
+        return collections.Counter(os.path.dirname(f) for f in frame.inputFiles())
+
+    landed = files(spark.read.schema(schema).parquet(lake))
+    assert len(landed) == 4 and max(landed.values()) <= edit_stream.FILES_PER_BATCH
+    compact(spark, lake, small, schema, edits.LAKE_PARTITIONS)
+    rows = read_compacted(spark, lake, small, schema)
+    assert list(files(rows).values()) == [1] * 4
+    same_rows(edit_stream._lake_columns(rows).collect(), expected.collect())
+
+
 def test_windows_from_panes_equal_direct_windows(spark, data_root):
     readings = telemetry.machines(spark, f"{data_root}/sf0.01")
     for size, slide, keys in (("30 minutes", "5 minutes", []), ("1 hour", "30 minutes", ["machine_type"])):

@@ -15,6 +15,8 @@ from tributary.tables import stream_table
 
 
 EXACT_SERVER = "exact_server_name"
+#: The most files that one batch adds to a partition of the lake, and so the most tasks that share a large partition.
+FILES_PER_BATCH = 4
 
 
 def _stored(schema: StructType) -> StructType:
@@ -26,11 +28,17 @@ def _lake_columns(lake: DataFrame) -> DataFrame:
 
 
 def start_edit_lake(spark: SparkSession, source_dir: str, lake: str, checkpoint: str, until_done: bool = True):
-    """Append decoded changes to Parquet partitioned by change date and server (exactly once)."""
+    """Append decoded changes to Parquet partitioned by change date and server (exactly once).
+
+    Rows of one partition are brought together first; otherwise every task
+    would write a small file to every partition.
+    """
     records = dedupe_stream(stream_table(spark, source_dir, "edit_events"))
     rows = decode_edits(records, collapse_copies=False)[0]
     # A folder name can't tell an empty name from a missing one, so the exact text is a data column, too.
     rows = rows.withColumn(EXACT_SERVER, F.col("server_name"))
+    share = F.pmod(F.xxhash64("event_timestamp", "id", "meta_id", "title", "user"), F.lit(FILES_PER_BATCH))
+    rows = rows.repartition("change_timestamp_date", F.nullif("server_name", F.lit("")), share)
     return append_to_files(rows, lake, checkpoint, partition_by=LAKE_PARTITIONS, until_done=until_done)
 
 
