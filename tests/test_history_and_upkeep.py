@@ -113,6 +113,21 @@ def test_lake_partitions_have_few_files(spark, tmp_path):
     same_rows(edit_stream._lake_columns(rows).collect(), expected.collect())
 
 
+def test_streamed_changes_are_parsed_once(spark):
+    # Values made up for the test, some deliberately corrupted.
+    values = ['{"timestamp": 1700000000, "user": "a", "title": 7}', '{"user": true, "title": "{x}", "meta": {"id": "m"}}', '{"user": "b"} x',
+              '{"user": "c"', "[1]", "", None, "{}", '{"minor": "yes", "user": "d"}']
+    records = spark.createDataFrame([(None, None if v is None else v.encode(), "edits", 0, n, None) for n, v in enumerate(values)],
+                                    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    good, bad = edits.decode_edits(records, collapse_copies=False)
+    expected_good, expected_bad = edits.decode_edits(records)
+    same_rows(good.collect(), expected_good.collect())
+    same_rows(bad.collect(), expected_bad.collect())
+    plan = good._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [line for line in plan if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not any("from_json" in line for line in filters)
+
+
 def test_windows_from_panes_equal_direct_windows(spark, data_root):
     readings = telemetry.machines(spark, f"{data_root}/sf0.01")
     for size, slide, keys in (("30 minutes", "5 minutes", []), ("1 hour", "30 minutes", ["machine_type"])):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType)
 
-from tributary.functions.json import decode_json_object, value_text
+from tributary.functions.json import decode_json_object, read_members, value_text
 from tributary.functions.time import epoch_seconds_to_timestamp
 from tributary.operators.relational import flatten, split_valid
 from tributary.operators.windows import first_per_group, latest_window, tumbling
@@ -52,7 +52,13 @@ def lake_source(spark: SparkSession, source_dir: str) -> DataFrame:
 def decode_edits(records: DataFrame, collapse_copies: bool = True,
                  columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(lake rows, quarantine): change events flattened to 33 columns; non-objects quarantined."""
-    parsed, ok = decode_json_object(value_text("value"), EDIT_SCHEMA, numbers_as_text=True)
+    if collapse_copies or columns is not None:
+        parsed, ok = decode_json_object(value_text("value"), EDIT_SCHEMA, numbers_as_text=True)
+    else:
+        # The object test filters these rows directly. As a generated column the parse is not repeated in the filter.
+        members = F.struct(read_members("_text", EDIT_SCHEMA).alias("_members"))
+        records = records.withColumn("_text", value_text("value")).select("*", F.inline(F.array(members)))
+        parsed, ok = decode_json_object("_text", EDIT_SCHEMA, numbers_as_text=True, members=F.col("_members"))
     staged = records.select(F.col("partition").alias("_partition"), F.col("offset").alias("_offset"),
                             F.col("key").alias("event_key"), F.col("topic").alias("event_topic"),
                             F.col("timestamp").alias("event_timestamp"), F.col("value").alias("_raw"),
