@@ -83,6 +83,22 @@ def test_near_duplicates_equal_all_pairs(spark, odd_rows):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), expected[r.doc_id], expected[r.doc_id] == r.doc_id)
 
 
+def test_only_compared_texts_are_shuffled(spark, tmp_path):
+    """Rows that share an id stand for one document, and one without an id for none."""
+    rows = [(1, prose(1, 60)), (2, prose(2, 60)), (2, prose(1, 60)), (3, prose(3, 60)), (4, None), (None, prose(1, 60))]
+    documents(spark, rows + [(n, prose(n, 60)) for n in range(10, 400)]).write.parquet(f"{tmp_path}/docs")
+    spark.createDataFrame([(2, 1), (3, 1), (4, 1)], "a long, b long").coalesce(1).write.parquet(f"{tmp_path}/pairs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        found = near_duplicates.confirmed(spark.read.parquet(f"{tmp_path}/pairs"), spark.read.parquet(f"{tmp_path}/docs"), 4, 80)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(__doc" not in plan and "hashpartitioning(a" in plan
+        assert {(r.a, r.b): r.linked for r in found.collect()} == {(2, 1): True, (3, 1): False, (4, 1): False}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_odd_sketches_estimate_high_similarity(spark):
     words = prose(1, 3000, 10**6).split()
     docs = documents(spark, [(0, " ".join(words)), (1, " ".join(words[150:])), (2, " ".join(words[:400])), (3, " ".join(words[20:400]))])

op3_near_duplicates: only texts that are compared get shuffled

Symptom: Every turn that confirms links shuffled the texts of all documents, even for a few dozen pairs.
Evidence: With 0.51 GB of documents, five such turns wrote 2.8 of 4.8 GB of shuffle data, 563 MB each.
Fix: Both texts of a pair are looked up from the small table of pairs, and the two sides are then joined by pair.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 937 -> 890 s, shuffle 4.43 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 6.59 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5995 -> 5048 s, shuffle 63.83 -> 24.61 GB, spill 0.00 -> 0.00 GB, read 81.68 -> 79.48 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 4483 -> 4091 s, shuffle 3.50 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.56 GB, longest task 111 -> 123 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -143,9 +143,11 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 out.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pd.Series(out, dtype=bool)
 
+    # Each side is looked up from the pairs alone: where these are few, only texts that are compared get shuffled.
     texts = docs.select(F.col("doc_id").cast("long").alias("__doc"), "text")
-    first = pairs.join(texts.withColumnRenamed("text", "__one"), F.col("a") == F.col("__doc")).drop("__doc")
-    both = first.join(texts.withColumnRenamed("text", "__other"), F.col("b") == F.col("__doc"))
+    first = pairs.join(texts, F.col("a") == F.col("__doc")).select("a", "b", F.col("text").alias("__one"))
+    second = pairs.join(texts, F.col("b") == F.col("__doc")).select("a", "b", F.col("text").alias("__other"))
+    both = first.join(second, ["a", "b"])
     return both.select("a", "b", alike("__one", "__other").alias("linked")).groupBy("a", "b").agg(F.max("linked").alias("linked"))
 
 
