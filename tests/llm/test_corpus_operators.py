@@ -99,6 +99,22 @@ def test_only_compared_texts_are_shuffled(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_no_turn_follows_once_all_pairs_are_judged(spark, monkeypatch):
+    """Texts in a chain are like their neighbours only, so most links aren't with a hub."""
+    tables, stored = collections.defaultdict(list), near_duplicates.stored
+
+    def noted(df, job):
+        tables[job].append(df)
+        return stored(df, job)
+
+    monkeypatch.setattr(near_duplicates, "stored", noted)
+    words = prose(7, 500, 10**6).split()
+    chain = [(n, " ".join(words[20 * n:20 * n + 300])) for n in range(8)]
+    found = near_duplicates.near_duplicate_classes(documents(spark, chain + [(50, prose(8, 300))]), 4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {**{n: 0 for n in range(8)}, 50: 50}
+    assert len(tables["open_bands"]) == len(tables["judged_links"]) - near_duplicates.HUB_TURNS > 0
+
+
 def test_odd_sketches_estimate_high_similarity(spark):
     words = prose(1, 3000, 10**6).split()
     docs = documents(spark, [(0, " ".join(words)), (1, " ".join(words[150:])), (2, " ".join(words[:400])), (3, " ".join(words[20:400]))])

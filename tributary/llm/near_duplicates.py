@@ -208,7 +208,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
         rated = with_estimate(candidates.join(sketches.alias("x"), F.col("a") == F.col("x.rep")).join(sketches.alias("y"), F.col("b") == F.col("y.rep")))
         likely = rated.filter(F.col("estimate") >= percent / 100 - _margin(F.col("__n"), F.col("__m"))).select("a", "b", "other", "estimate")
         best = Window.partitionBy("a", "other").orderBy(F.desc("estimate"), "b")
-        fresh = stored(likely.withColumn("__nth", F.row_number().over(best)).filter(F.col("__nth") <= most).select("a", "b").distinct(), "likely_links")
+        ranked = likely.withColumn("__nth", F.row_number().over(best)).filter(F.col("__nth") <= most + 1)
+        picked = stored(ranked.select("a", "b", (F.col("__nth") > most).alias("put_off")).distinct(), "likely_links")
+        fresh = picked.filter(~F.col("put_off")).select("a", "b")
         if fresh.isEmpty():
             if thorough:
                 break
@@ -216,11 +218,14 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
             continue
         now = confirmed(fresh, docs, width, percent)
         judged = stored(now if judged is None else judged.unionByName(now), "judged_links")
+        # Every pair between different components has been looked at, unless some were put off.
+        if thorough and picked.filter("put_off").isEmpty():
+            break
         grouped = partial_components(judged.filter("linked").select("a", "b"))
 
         # Only bands that different components share can still lead to a link that matters.
-        placed = (shared.join(weights, "rep").join(grouped.withColumnRenamed("id", "rep"), "rep", "left")
-                  .select("band", "rep", F.coalesce("component", "rep").alias("component"), "weight"))
+        placed = (shared.join(grouped.withColumnRenamed("id", "rep"), "rep", "left")
+                  .select("band", "rep", F.coalesce("component", "rep").alias("component")))
         split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         open_rows = placed.join(split.select("band"), "band")
         turn += 1
